@@ -16,13 +16,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; when none is named, a folder under the output root.
+
+    The output root is the shared warehouse folder of the cluster (or ``blotter.output.dir``), never
+    a machine-local temporary folder.
+    """
     found = checkpoint_dir(spark)
-    if not found:
-        raise RuntimeError(
-            "Set spark.checkpoint.dir to a shared folder; iterative jobs cut their lineage there."
-        )
-    return found
+    if found:
+        return found
+    folder = f"{output_root(spark)}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir() or folder
 
 
 def output_root(spark: SparkSession) -> str:
