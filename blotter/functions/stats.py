@@ -8,14 +8,20 @@ row per tested group.
 
 from __future__ import annotations
 
+import sys
+
 import math
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Python workers receive this module's functions by value, so executors need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _TINY = 1e-300
 _EPS = 1e-15
 _MAX_ITER = 500

@@ -8,12 +8,18 @@ are kept.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Python workers receive this module's functions by value, so executors need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _local_running(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     frames = list(batches)
