@@ -64,9 +64,11 @@ def test_offense_code_verdicts_rules(spark):
         values["ky_cd"], values["pd_cd"] = ky, pd
         return tuple(values[c] for c in COMPLAINT_COLUMNS)
 
+    from blotter.sources.complaints import RAW_SCHEMA
+
     df = spark.createDataFrame(
         [row("101", None), row("101", "999"), row("105", "361"), row("106", "361"), row("", "361"), row("1050", "361")],
-        COMPLAINT_COLUMNS,
+        RAW_SCHEMA,
     )
     pairs = spark.createDataFrame([(105, 361, 7)], "offense_code int, detail_code int, n long")
     rules = [r for r in complaint_rules() if r.column in ("ky_cd", "pd_cd")]
