@@ -71,16 +71,29 @@ def make_real_date(month: Column, day: Column, year: Column) -> Column:
     return F.when(year.between(1, 9999), F.to_date(ts))
 
 
+PADDED_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+SHORT_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+
+
+def _fast_date(c: Column, shape: str, fmt: str, general: Column) -> Column:
+    """Plainly formatted text goes through one ``try_to_date``; anything else (spaces, signs, odd
+    widths) takes the exact general parse. Both give the same date for plain text."""
+    plain = c.rlike(shape)
+    return F.when(plain, F.when(~c.endswith("/0000"), F.try_to_date(c, fmt))).otherwise(general)
+
+
 def fixed_real_date(c: Column | str) -> Column:
     """Date from the fixed-position parse, NULL unless it is a real calendar day."""
+    c = col_of(c)
     m, d, y = fixed_date_parts(c)
-    return make_real_date(m, d, y)
+    return _fast_date(c, PADDED_DATE, "MM/dd/yyyy", make_real_date(m, d, y))
 
 
 def split_real_date(c: Column | str) -> Column:
     """Date from the '/'-split parse (unpadded parts allowed), NULL unless it is a real day."""
+    c = col_of(c)
     m, d, y = split_date_parts(c)
-    return make_real_date(m, d, y)
+    return _fast_date(c, SHORT_DATE, "M/d/yyyy", make_real_date(m, d, y))
 
 
 def fixed_year(c: Column | str) -> Column:

@@ -61,9 +61,8 @@ def check_id(c: Column | str, width: int = 9) -> Column:
 def check_date(c: Column | str, first_year: int, last_year: int) -> Column:
     """Fixed-position MM/DD/YYYY forming a real day with its year in the inclusive range."""
     c = P.col_of(c)
-    m, d, y = P.fixed_date_parts(c)
-    date = P.make_real_date(m, d, y)
-    return _verdict(c, date.isNotNull() & y.between(first_year, last_year))
+    date = P.fixed_real_date(c)
+    return _verdict(c, date.isNotNull() & F.year(date).between(first_year, last_year))
 
 
 def check_time(c: Column | str) -> Column:

@@ -10,7 +10,7 @@ from blotter.operators.codes import (
 )
 from blotter.functions.parse import to_int
 from blotter.plans.sql import CLEAN, sql_int
-from blotter.session import output_path
+from blotter.session import output_path, stage
 from blotter.sources.complaints import complaints
 
 
@@ -39,9 +39,9 @@ def code_pair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     those counts and joined back to them, so the facts are read once.
     """
     df = complaints(spark, data_dir)
-    raw = df.groupBy(
+    raw = stage(df.groupBy(
         to_int("ky_cd").alias("offense_code"), to_int("pd_cd").alias("detail_code")
-    ).agg(F.count(F.lit(1)).cast("long").alias("n"))
+    ).agg(F.count(F.lit(1)).cast("long").alias("n")), "code_pair_rows")
     pairs = raw.filter(F.col("offense_code").isNotNull() & F.col("detail_code").isNotNull())
     kept = prune_code_pairs(pairs).select("offense_code", "detail_code", F.lit(True).alias("_kept"))
     marked = raw.join(kept, ["offense_code", "detail_code"], "left")

@@ -16,6 +16,7 @@ from blotter.operators.cohorts import (
     calendar_arms, calendar_pairs, dst_pairs, dst_study_arm, paired_differences,
 )
 from blotter.operators.stats import one_sample_t_test
+from blotter.session import stage
 from blotter.sources.complaints import complaints, table
 
 TZ, STD = presets.TIME_ZONE, presets.STANDARD_OFFSET_MINUTES
@@ -127,7 +128,7 @@ def paired_daily_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     daylight design are the start dates seen in the five boroughs.
     """
     df = complaints(spark, data_dir)
-    daily = _daily_borough(df)
+    daily = stage(_daily_borough(df), "daily_borough")
     events = calendar_pairs(table(spark, data_dir, "event_calendar"), presets.RACE_EVENTS)
     dst = dst_pairs(daily.select("date"), TZ, STD, "2006-01-01")
     pairs = events.select(F.lit("events").alias("design"), "*").unionByName(
@@ -152,7 +153,7 @@ def paired_hourly_differences(spark: SparkSession, data_dir: str) -> DataFrame:
         pairs.select(F.col("control_date").alias("date"))
     ).distinct()
     pre = _by_date(df, "boro_nm", with_hour=True).join(pair_dates, "date", "left_semi")
-    pre = pre.withColumn("hour", F.coalesce(P.to_int("h"), F.lit(99)))
+    pre = stage(pre.withColumn("hour", F.coalesce(P.to_int("h"), F.lit(99))), "pair_day_hours")
     hours_on = pre.select("date", "hour").distinct()
     counts = pre.filter(F.col("k").isin(presets.BOROUGHS)).groupBy(
         F.col("k").alias("borough"), "date", "hour"

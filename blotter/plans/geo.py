@@ -14,20 +14,25 @@ from blotter.functions import parse as P
 from blotter.operators import spatial as G
 from blotter.operators.counts import count_by
 from blotter.operators.zones import locate_points
-from blotter.session import ensure_checkpoint_dir, output_path
+from blotter.session import output_path, stage
 from blotter.sources.complaints import complaints, table
 from blotter.sources.zones import write_zones
 
 ZONINGS = {"postal": ("postal_zone", presets.POSTAL_NOT_FOUND), "tract": ("tract", presets.TRACT_NOT_FOUND)}
 
 
-def distinct_points(df: DataFrame) -> DataFrame:
-    """Rows per point text that holds two numbers '(lat, lon)', with the parsed point."""
-    counts = count_by(df, {"lat_lon": P.blank_to_null("lat_lon")}).filter(F.col("lat_lon").isNotNull())
+def points_of(counts: DataFrame) -> DataFrame:
+    """Parses (lat_lon, n) rows into points, keeping texts that hold two numbers '(lat, lon)'."""
+    counts = counts.filter(F.col("lat_lon").isNotNull())
     parsed = counts.select("lat_lon", P.point_lat("lat_lon").alias("lat"), P.point_lon("lat_lon").alias("lon"), "n")
     return parsed.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
+def distinct_points(df: DataFrame) -> DataFrame:
+    """Rows per point text that holds two numbers '(lat, lon)', with the parsed point."""
+    return points_of(count_by(df, {"lat_lon": P.blank_to_null("lat_lon")}))
+
+
 def point_density(spark: SparkSession, data_dir: str, cap: int = 75) -> DataFrame:
     """Complaints per map point with intensity capped at ``cap``, for heat maps."""
     pts = distinct_points(complaints(spark, data_dir))
@@ -58,8 +63,7 @@ def _units(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = zone_totals(spark, data_dir)
     zones = table(spark, data_dir, "zones")
     units = zones.join(totals, ["zoning", "zone_id"], "inner").withColumnRenamed("incidents", "value")
-    ensure_checkpoint_dir(spark)
-    return units.select("zoning", "feature_no", "zone_id", "borough", "geometry", "value").checkpoint()
+    return stage(units.select("zoning", "feature_no", "zone_id", "borough", "geometry", "value"), "zone_units")
 
 
 def zone_layer_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,7 +75,7 @@ def zone_layer_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _weights(units: DataFrame) -> DataFrame:
-    return G.row_standardize(G.queen_neighbors(units))
+    return stage(G.row_standardize(G.queen_neighbors(units)), "queen_weights")
 
 
 def queen_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +129,7 @@ def local_moran_hot_spots(spark: SparkSession, data_dir: str, permutations: int
     units = _units(spark, data_dir)
     tested = G.local_moran_test(units.drop("geometry"), _weights(units), "value", permutations, seed)
     spots = G.hot_cold_spots(tested).select("zoning", "feature_no", "borough", "p_sim", "spot")
-    spots = spots.checkpoint()
+    spots = stage(spots, "local_moran_spots")
     counts = spots.groupBy("zoning", "borough", "spot").agg(F.count(F.lit(1)).cast("long").alias("n"))
     counts.write.mode("overwrite").parquet(out_dir or output_path(spark, "local_moran_spot_counts"))
     return spots

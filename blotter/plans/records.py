@@ -20,7 +20,7 @@ MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 def mdy_date(c) -> F.Column:
     """Date of MM/DD/YYYY text (month and day of 1-2 digits) that forms a real day, else NULL."""
     c = P.col_of(c)
-    return F.when(c.rlike(MDY_PATTERN), P.split_real_date(c))
+    return F.when(c.rlike(MDY_PATTERN), F.when(~c.endswith("/0000"), F.try_to_date(c, "M/d/yyyy")))
 
 
 def typed_complaints(df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from blotter.operators import series as S
 from blotter.operators.counts import count_by
 from blotter.operators.joins import small_side
 from blotter.plans.sql import CLEAN, sql_blank, sql_hour, sql_split_date
+from blotter.session import stage
 from blotter.sources.complaints import complaints, table
 
 
@@ -26,7 +27,8 @@ def _daily_counts(df: DataFrame, boroughs_only: bool = True) -> DataFrame:
 
 
 def _borough_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.fill_panel(_daily_counts(complaints(spark, data_dir)), presets.BOROUGHS)
+    daily = stage(_daily_counts(complaints(spark, data_dir)), "daily_borough")
+    return S.fill_panel(daily, presets.BOROUGHS)
 
 
 def daily_borough_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +96,7 @@ def extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = count_by(
         complaints(spark, data_dir), {"date": P.split_real_date("d")}, raw={"d": "cmplnt_fr_dt"}
     ).filter(F.col("date") >= F.lit("2006-01-01").cast("date"))
-    return S.extreme_days(daily, 10)
+    return S.extreme_days(stage(daily, "daily_total"), 10)
 
 
 EXTREME_DAYS_SQL = f"""WITH {CLEAN}, d AS (SELECT {_SD} AS date, count(*) AS n FROM c GROUP BY 1),

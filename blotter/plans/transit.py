@@ -12,7 +12,8 @@ from blotter.operators.series import period_change
 from blotter.operators.stats import linear_fit, pearson_test
 from blotter.operators.text import clean_count, fold_row_pairs, split_station_label
 from blotter.operators.zones import locate_points
-from blotter.plans.geo import zone_assignment
+from blotter.plans.geo import points_of
+from blotter.session import stage
 from blotter.sources.complaints import complaints, table
 
 YEARS = list(range(2010, 2016))
@@ -82,11 +83,15 @@ def zone_panel(spark: SparkSession, data_dir: str) -> DataFrame:
         "zone_id", "year"
     ).agg(F.sum("riders").cast("long").alias("riders"))
 
-    per_point_year = complaints(spark, data_dir).groupBy(
+    # One scan: rows per (point text, start year); the distinct points come from the same table.
+    per_point_year = stage(complaints(spark, data_dir).groupBy(
         P.blank_to_null("lat_lon").alias("lat_lon"), P.fixed_year("cmplnt_fr_dt").alias("year")
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    zones_of_points = zone_assignment(spark, data_dir).filter(F.col("postal_zone") != presets.POSTAL_NOT_FOUND)
-    incidents = per_point_year.join(zones_of_points.select("lat_lon", F.col("postal_zone").alias("zone_id")), "lat_lon") \
+    ).agg(F.count(F.lit(1)).alias("_n")), "point_year_rows")
+    points = points_of(per_point_year.groupBy("lat_lon").agg(F.sum("_n").cast("long").alias("n")))
+    postal = table(spark, data_dir, "zones").filter(F.col("zoning") == "postal")
+    located = locate_points(points, postal, "lat_lon", {"postal": ("zone_id", presets.POSTAL_NOT_FOUND)})
+    located = located.filter(F.col("zone_id") != presets.POSTAL_NOT_FOUND).select("lat_lon", "zone_id")
+    incidents = per_point_year.join(located, "lat_lon") \
         .groupBy("zone_id", "year").agg(F.sum("_n").cast("long").alias("incidents"))
 
     panel = riders.filter(F.col("riders").isNotNull() & F.col("year").between(YEARS[0], YEARS[-1])).join(
@@ -94,7 +99,10 @@ def zone_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("incidents", F.coalesce("incidents", F.lit(0)).cast("long"))
     panel = period_change(panel, "zone_id", "year", "riders", "rider_change")
     panel = period_change(panel, "zone_id", "year", "incidents", "incident_change")
-    return panel.select("zone_id", F.col("year").cast("int"), "riders", "incidents", "rider_change", "incident_change")
+    return stage(
+        panel.select("zone_id", F.col("year").cast("int"), "riders", "incidents", "rider_change", "incident_change"),
+        "zone_panel",
+    )
 
 
 def zone_ridership_incident_panel(spark: SparkSession, data_dir: str) -> DataFrame:

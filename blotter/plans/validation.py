@@ -12,6 +12,7 @@ from blotter.operators.validation import (
     annotate_cells, code_pair_flags, complaint_rules, precinct_ranges, profile_columns, verdict_rows,
 )
 from blotter.plans.sql import CLEAN, sql_fixed_parts, sql_int, sql_real_date
+from blotter.session import stage
 from blotter.sources.complaints import complaints, table
 
 
@@ -22,7 +23,7 @@ def _rules_for(df: DataFrame, columns: list[str]):
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaint rows with the code-pair and precinct-range columns the rules need."""
     df = complaints(spark, data_dir)
-    pairs = prune_code_pairs(code_pair_counts(df))
+    pairs = stage(prune_code_pairs(code_pair_counts(df)), "code_pairs")
     df = code_pair_flags(df, pairs)
     return precinct_ranges(df, table(spark, data_dir, "area_bounds"))
 
@@ -115,7 +116,7 @@ FROM c LEFT JOIN (SELECT * FROM area_bounds WHERE pct_min IS NOT NULL) b ON c.bo
 def offense_code_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts of offense and detail codes against the pruned code pairs of the same input."""
     df = complaints(spark, data_dir)
-    pairs = prune_code_pairs(code_pair_counts(df))
+    pairs = stage(prune_code_pairs(code_pair_counts(df)), "code_pairs")
     df = code_pair_flags(df, pairs)
     return verdict_rows(df, _rules_for(df, ["ky_cd", "pd_cd"]))
 

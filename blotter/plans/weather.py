@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter.operators.stats import spearman_test
 from blotter.operators.text import cell_after_label, latest_per_key, value_after_label
 from blotter.plans.series import daily_borough_panel
+from blotter.session import stage
 from blotter.sources.complaints import table
 
 # Page labels of the five daily measures.
@@ -47,5 +48,6 @@ def weather_count_correlation(
         "series", "date", F.col("n").cast("double").alias("x"),
         F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("y")) for m in measures])).alias("m"),
     ).select("series", "date", "x", "m.measure", "m.y")
+    long = stage(long, "series_weather")
     tested = spearman_test(long, "x", "y", ["series", "measure"])
     return tested.select("series", "measure", "n", "rho", "p_value")

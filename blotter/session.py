@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "blotter.output.dir"
 
@@ -40,3 +42,17 @@ def output_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Writes a small intermediate table once and reads it back.
+
+    Reports that join one aggregate several times would otherwise recompute it (and rescan the
+    facts) for every reference. The table goes to a new folder in the shared checkpoint folder, which
+    also cuts the lineage: a lost executor re-reads it instead of recomputing it.
+    """
+    spark = df.sparkSession
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{root}/staged/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
