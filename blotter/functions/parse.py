@@ -75,25 +75,49 @@ PADDED_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 SHORT_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
-def _fast_date(c: Column, shape: str, fmt: str, general: Column) -> Column:
-    """Plainly formatted text goes through one ``try_to_date``; anything else (spaces, signs, odd
-    widths) takes the exact general parse. Both give the same date for plain text."""
-    plain = c.rlike(shape)
-    return F.when(plain, F.when(~c.endswith("/0000"), F.try_to_date(c, fmt))).otherwise(general)
+def calendar_date(month: Column, day: Column, year: Column) -> Column:
+    """Date of integer parts when they form a real proleptic-Gregorian day of years 1-9999, else NULL.
+
+    Pure arithmetic: no formatter and no exception handling on the row path.
+    """
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    days = (
+        F.when(month == 2, F.when(leap, 29).otherwise(28))
+        .when(month.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
+    ok = year.between(1, 9999) & month.between(1, 12) & day.between(F.lit(1), days)
+    return F.when(ok, F.make_date(year, month, day))
+
+
+def _fast_date(c: Column, shape: str, parts: tuple[Column, Column, Column], general: Column) -> Column:
+    """Plainly formatted text (digits and slashes only) is checked arithmetically; anything else
+    (spaces, signs, odd widths) takes the exact general parse. Both agree on plain text."""
+    m, d, y = parts
+    return F.when(c.rlike(shape), calendar_date(m, d, y)).otherwise(general)
 
 
 def fixed_real_date(c: Column | str) -> Column:
     """Date from the fixed-position parse, NULL unless it is a real calendar day."""
     c = col_of(c)
     m, d, y = fixed_date_parts(c)
-    return _fast_date(c, PADDED_DATE, "MM/dd/yyyy", make_real_date(m, d, y))
+    plain = (
+        F.substring(c, 1, 2).try_cast("int"), F.substring(c, 4, 2).try_cast("int"),
+        F.substring(c, 7, 4).try_cast("int"),
+    )
+    return _fast_date(c, PADDED_DATE, plain, make_real_date(m, d, y))
 
 
 def split_real_date(c: Column | str) -> Column:
     """Date from the '/'-split parse (unpadded parts allowed), NULL unless it is a real day."""
     c = col_of(c)
     m, d, y = split_date_parts(c)
-    return _fast_date(c, SHORT_DATE, "M/d/yyyy", make_real_date(m, d, y))
+    plain = (
+        F.substring_index(c, "/", 1).try_cast("int"),
+        F.substring_index(F.substring_index(c, "/", 2), "/", -1).try_cast("int"),
+        F.substring_index(c, "/", -1).try_cast("int"),
+    )
+    return _fast_date(c, SHORT_DATE, plain, make_real_date(m, d, y))
 
 
 def fixed_year(c: Column | str) -> Column:
@@ -137,6 +161,14 @@ def dst_flag(date: Column | str, tz: str, standard_offset_minutes: int) -> Colum
 POINT_PATTERN = r"^\(\s*([^,()]+?)\s*,\s*([^,()]+?)\s*\)$"
 
 
+def point_parts(c: Column | str) -> tuple[Column, Column]:
+    """(lat, lon) from '(lat, lon)' text; both NULL unless both parts are numbers."""
+    c = col_of(c)
+    lat = to_double(F.regexp_extract(c, POINT_PATTERN, 1))
+    lon = to_double(F.regexp_extract(c, POINT_PATTERN, 2))
+    return lat, lon
+
+
 def point_lat(c: Column | str) -> Column:
     """Latitude from '(lat, lon)' text, NULL unless both parts are numbers."""
     c = col_of(c)

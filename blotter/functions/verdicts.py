@@ -15,6 +15,9 @@ from blotter.functions import parse as P
 from blotter.schema import INVALID, NULL, VALID
 
 
+PLAIN_TIME = r"^[0-9]{2}.[0-9]{2}.[0-9]{2}"
+
+
 def is_blank(c: Column, blanks: Sequence[str] = ("",)) -> Column:
     return c.isNull() | c.isin(list(blanks))
 
@@ -61,15 +64,19 @@ def check_id(c: Column | str, width: int = 9) -> Column:
 def check_date(c: Column | str, first_year: int, last_year: int) -> Column:
     """Fixed-position MM/DD/YYYY forming a real day with its year in the inclusive range."""
     c = P.col_of(c)
-    date = P.fixed_real_date(c)
-    return _verdict(c, date.isNotNull() & F.year(date).between(first_year, last_year))
+    # One evaluation of the date: a NULL date gives a NULL year, which is not in the range.
+    in_range = F.year(P.fixed_real_date(c)).isin(list(range(first_year, last_year + 1)))
+    return _verdict(c, in_range)
 
 
 def check_time(c: Column | str) -> Column:
     """HH:MM:SS by position with hour 0-23 and minute, second 0-59; '24:00:00' is invalid."""
     c = P.col_of(c)
     h, mi, s = P.hour_of(c), P.minute_of(c), P.second_of(c)
-    return _verdict(c, h.between(0, 23) & mi.between(0, 59) & s.between(0, 59))
+    general = h.between(0, 23) & mi.between(0, 59) & s.between(0, 59)
+    ph, pm, ps = (F.substring(c, i, 2).try_cast("int") for i in (1, 4, 7))
+    plain = ph.between(0, 23) & pm.between(0, 59) & ps.between(0, 59)
+    return _verdict(c, F.when(c.rlike(PLAIN_TIME), plain).otherwise(general))
 
 
 def check_range(c: Column | str, low: Column, high: Column) -> Column:

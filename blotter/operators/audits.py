@@ -46,12 +46,14 @@ def date_order_flag(
     Both dates use the fixed-position parse and must be real days; the year of ``range_col``
     (and of the other column when ``both_in_range``) must lie in the inclusive range, else 'N'.
     """
+    years = list(range(first_year, last_year + 1))
     d_early = P.fixed_real_date(earlier)
     d_late = P.fixed_real_date(later)
-    ok = d_early.isNotNull() & d_late.isNotNull()
-    ok = ok & F.year(P.fixed_real_date(range_col)).between(first_year, last_year)
+    # A NULL date makes the comparison NULL, which counts as 'N'.
+    ok = F.year(P.fixed_real_date(range_col)).isin(years)
     if both_in_range:
-        ok = ok & F.year(d_early).between(first_year, last_year) & F.year(d_late).between(first_year, last_year)
+        other = earlier if range_col == later else later
+        ok = ok & F.year(P.fixed_real_date(other)).isin(years)
     return F.when(ok & (d_early < d_late), F.lit("Y")).otherwise(F.lit("N"))
 
 

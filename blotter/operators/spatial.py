@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.session import ensure_checkpoint_dir
+from blotter.operators.joins import small_side
+from blotter.session import stage
 
 
 def unit_vertices(units: DataFrame) -> DataFrame:
@@ -102,7 +103,8 @@ def global_moran_test(units: DataFrame, weights: DataFrame, value: str,
     shuffled = source.join(dest, ["zoning", "pos"]).select("zoning", "perm", "unit", F.col("z").alias("pz"))
     zs = shuffled.select("zoning", "perm", F.col("unit").alias("src"), F.col("pz").alias("z_src"))
     zd = shuffled.select("zoning", "perm", F.col("unit").alias("dst"), F.col("pz").alias("z_dst"))
-    per_perm = weights.join(zs, ["zoning", "src"]).join(zd, ["zoning", "perm", "dst"]).groupBy("zoning", "perm").agg(
+    edges = small_side(weights.select("zoning", "src", "dst", "w"))
+    per_perm = zs.join(edges, ["zoning", "src"]).join(zd, ["zoning", "perm", "dst"]).groupBy("zoning", "perm").agg(
         F.sum(F.col("w") * F.col("z_src") * F.col("z_dst")).alias("_num")
     )
     ss = c.groupBy("zoning").agg(F.first("ss").alias("_ss"), F.first("n").alias("_n"))
@@ -176,29 +178,28 @@ def hot_cold_spots(tested: DataFrame, alpha: float = 0.01) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Component label (smallest node id) of each (zoning, node) under undirected ``edges``.
 
-    Min-label propagation with pointer jumping; lineage is cut with ``checkpoint`` each round
-    (the session's ``spark.checkpoint.dir``).
+    Each round takes the smallest label among a node's neighbours, then jumps twice to the label of
+    the current label. The round's labels are written once to the checkpoint folder (``stage``), which
+    cuts the lineage, and carry a flag telling whether anything changed.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select("zoning", "node", F.col("node").alias("label"))
     und = edges.select("zoning", "src", "dst").unionByName(
         edges.select("zoning", F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct()
+    und = stage(und, "component_edges")
     for _ in range(max_rounds):
         nb = und.join(labels.select("zoning", F.col("node").alias("dst"), F.col("label").alias("nl")), ["zoning", "dst"])
         best = nb.groupBy("zoning", F.col("src").alias("node")).agg(F.min("nl").alias("nl"))
         step = labels.join(best, ["zoning", "node"], "left").select(
-            "zoning", "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+            "zoning", "node", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")
         )
-        # Pointer jumping: adopt the label of the current label.
-        jump = step.alias("a").join(
-            step.select("zoning", F.col("node").alias("label"), F.col("label").alias("ll")), ["zoning", "label"], "left"
-        ).select("zoning", "node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jump = jump.checkpoint()
-        changed = jump.join(labels.withColumnRenamed("label", "old"), ["zoning", "node"]).filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jump
-        if changed == 0:
+        for _ in range(2):
+            target = step.select("zoning", F.col("node").alias("label"), F.col("label").alias("ll"))
+            step = step.join(target, ["zoning", "label"], "left").select(
+                "zoning", "node", "old", F.least("label", F.coalesce("ll", "label")).alias("label")
+            )
+        staged = stage(step.withColumn("changed", F.col("label") != F.col("old")), "component_labels")
+        labels = staged.select("zoning", "node", "label")
+        if staged.filter("changed").limit(1).count() == 0:
             break
     return labels

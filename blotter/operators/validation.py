@@ -106,14 +106,16 @@ def verdict_rows(df: DataFrame, rules: Sequence[Rule], id_col: str = "cmplnt_num
 def profile_columns(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Counts per column of each base type, semantic type and verdict, from one aggregation.
 
-    Every verdict becomes a conditional count in a single global aggregate, so the table is read
-    once and only one partial row per task is shuffled.
+    Every verdict becomes three conditional counts in a single global aggregate, so the table is
+    read once and only one partial row per task is shuffled.
     """
+    # Each verdict is projected once, then counted three ways from the projected column.
+    verdicts = df.select(*[r.verdict.alias(f"_v{i}") for i, r in enumerate(rules)])
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, r in enumerate(rules):
+    for i, _ in enumerate(rules):
         for j, v in enumerate((VALID, NULL, INVALID)):
-            aggs.append(F.count_if(r.verdict == F.lit(v)).alias(f"_c{i}_{j}"))
-    wide = df.agg(*aggs)
+            aggs.append(F.count_if(F.col(f"_v{i}") == F.lit(v)).alias(f"_c{i}_{j}"))
+    wide = verdicts.agg(*aggs)
     entries = []
     for i, r in enumerate(rules):
         entries.append(F.struct(F.lit(r.column), F.lit("data_type"), F.lit(r.base_type), F.col("_rows")))

@@ -14,25 +14,31 @@ from pyspark.sql import functions as F
 from blotter.functions.geometry import in_part, ring_bounds
 from blotter.operators.joins import small_side
 
-DEFAULT_CELL_DEGREES = 0.01
+DEFAULT_CELL_DEGREES = 0.0025
 
 
-def part_cells(zones: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """(zoning, feature_no, zone_id, part, box, cx, cy) for every grid cell a part's outer box touches.
-
-    Parts are indexed separately, so a feature with a distant second part does not cover the
-    cells in between.
-    """
-    parts = zones.select("zoning", "feature_no", "zone_id", F.explode("geometry").alias("part"))
+def zone_parts(zones: DataFrame) -> DataFrame:
+    """One row per polygon part: (zoning, feature_no, zone_id, part_no, part, outer-ring box)."""
+    parts = zones.select("zoning", "feature_no", "zone_id", F.posexplode("geometry").alias("part_no", "part"))
     x0, x1, y0, y1 = ring_bounds(F.col("part")[0])
-    boxed = parts.select(
-        "zoning", "feature_no", "zone_id", "part",
+    return parts.select(
+        "zoning", "feature_no", "zone_id", "part_no", "part",
         x0.alias("x_min"), x1.alias("x_max"), y0.alias("y_min"), y1.alias("y_max"),
     ).filter(F.col("x_min").isNotNull())
-    with_x = boxed.withColumn("cx", F.explode(F.sequence(
+
+
+def part_cells(parts: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """(zoning, feature_no, part_no, cx, cy) for every grid cell a part's outer box touches.
+
+    Parts are indexed separately, so a feature with a distant second part does not cover the cells
+    in between. The index carries no geometry, so small cells stay cheap to broadcast.
+    """
+    keys = parts.select("zoning", "feature_no", "part_no", "x_min", "x_max", "y_min", "y_max")
+    with_x = keys.withColumn("cx", F.explode(F.sequence(
         F.floor(F.col("x_min") / cell).cast("long"), F.floor(F.col("x_max") / cell).cast("long"))))
-    return with_x.withColumn("cy", F.explode(F.sequence(
+    with_xy = with_x.withColumn("cy", F.explode(F.sequence(
         F.floor(F.col("y_min") / cell).cast("long"), F.floor(F.col("y_max") / cell).cast("long"))))
+    return with_xy.select("cx", "cy", "zoning", "feature_no", "part_no")
 
 
 def locate_points(
@@ -43,15 +49,18 @@ def locate_points(
 
     ``zonings`` maps a zoning to (output column, not-found label). Among the features of a zoning
     that contain the point, the lowest ``feature_no`` wins. ``key`` identifies a point row.
+    Both zone-side tables follow the zone layer, not the data; they are broadcast behind a size check.
     """
-    cells = small_side(part_cells(zones, cell), 5_000_000)
+    parts = zone_parts(zones)
+    cells = small_side(part_cells(parts, cell), 20_000_000)
+    shapes = small_side(parts, 1_000_000)
     # The ring test is compute-heavy per row while point rows are small, so adaptive execution would
     # pack them into few tasks; spread them evenly over the configured shuffle partitions instead.
-    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = points.repartition(parts).withColumn("cx", F.floor(F.col(x) / cell).cast("long")).withColumn(
+    n_parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = points.repartition(n_parts).withColumn("cx", F.floor(F.col(x) / cell).cast("long")).withColumn(
         "cy", F.floor(F.col(y) / cell).cast("long")
     )
-    cand = keyed.join(cells, ["cx", "cy"], "left")
+    cand = keyed.join(cells, ["cx", "cy"], "left").join(shapes, ["zoning", "feature_no", "part_no"], "left")
     px, py = F.col(x), F.col(y)
     # A cheap box test (inside whole-stage codegen) guards the exact ring test.
     in_box = (px > F.col("x_min")) & (px < F.col("x_max")) & (py > F.col("y_min")) & (py < F.col("y_max"))

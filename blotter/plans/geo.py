@@ -23,14 +23,23 @@ ZONINGS = {"postal": ("postal_zone", presets.POSTAL_NOT_FOUND), "tract": ("tract
 
 def points_of(counts: DataFrame) -> DataFrame:
     """Parses (lat_lon, n) rows into points, keeping texts that hold two numbers '(lat, lon)'."""
-    counts = counts.filter(F.col("lat_lon").isNotNull())
-    parsed = counts.select("lat_lon", P.point_lat("lat_lon").alias("lat"), P.point_lon("lat_lon").alias("lon"), "n")
+    lat, lon = P.point_parts("lat_lon")
+    parsed = counts.filter(F.col("lat_lon").isNotNull()).select("lat_lon", lat.alias("lat"), lon.alias("lon"), "n")
     return parsed.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
 def distinct_points(df: DataFrame) -> DataFrame:
-    """Rows per point text that holds two numbers '(lat, lon)', with the parsed point."""
-    return points_of(count_by(df, {"lat_lon": P.blank_to_null("lat_lon")}))
+    """Rows per point text that holds two numbers '(lat, lon)', with the parsed point.
+
+    The text to parse is taken from an aggregate output (``first``), not from the grouping key:
+    a filter on the key would be pushed below the aggregation and parse every row instead of every
+    distinct text.
+    """
+    text = P.blank_to_null("lat_lon")
+    counts = df.groupBy(text.alias("_key")).agg(
+        F.first(text).alias("lat_lon"), F.count(F.lit(1)).cast("long").alias("n")
+    )
+    return points_of(counts.drop("_key"))
 
 
 def point_density(spark: SparkSession, data_dir: str, cap: int = 75) -> DataFrame:
@@ -49,12 +58,14 @@ def zone_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaint totals per (zoning, zone_id); unmatched points are dropped."""
     za = zone_assignment(spark, data_dir)
-    parts = [
-        za.filter(F.col(col) != missing).groupBy(F.lit(zoning).alias("zoning"), F.col(col).alias("zone_id"))
-        .agg(F.sum("n").cast("long").alias("incidents"))
+    # One pass over the assignment: each point contributes one (zoning, zone) entry per zoning.
+    entries = F.array(*[
+        F.struct(F.lit(zoning).alias("zoning"), F.col(col).alias("zone_id"), F.lit(missing).alias("missing"))
         for zoning, (col, missing) in ZONINGS.items()
-    ]
-    return parts[0].unionByName(parts[1]).filter(F.col("incidents") > 0)
+    ])
+    long = za.select("n", F.inline(entries)).filter(F.col("zone_id") != F.col("missing"))
+    totals = long.groupBy("zoning", "zone_id").agg(F.sum("n").cast("long").alias("incidents"))
+    return totals.filter(F.col("incidents") > 0)
 
 
 def _units(spark: SparkSession, data_dir: str) -> DataFrame:

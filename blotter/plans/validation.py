@@ -13,7 +13,7 @@ from blotter.operators.validation import (
 )
 from blotter.plans.sql import CLEAN, sql_fixed_parts, sql_int, sql_real_date
 from blotter.session import stage
-from blotter.sources.complaints import complaints, table
+from blotter.sources.complaints import complaints, spread, table
 
 
 def _rules_for(df: DataFrame, columns: list[str]):
@@ -24,7 +24,7 @@ def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaint rows with the code-pair and precinct-range columns the rules need."""
     df = complaints(spark, data_dir)
     pairs = stage(prune_code_pairs(code_pair_counts(df)), "code_pairs")
-    df = code_pair_flags(df, pairs)
+    df = code_pair_flags(spread(df), pairs)
     return precinct_ranges(df, table(spark, data_dir, "area_bounds"))
 
 
@@ -48,7 +48,7 @@ THEN 'VALID' ELSE 'INVALID/OUTLIER' END AS verdict FROM c"""
 
 
 def _rows_for(spark, data_dir, columns):
-    df = complaints(spark, data_dir)
+    df = spread(complaints(spark, data_dir))
     return verdict_rows(df, _rules_for(df, columns))
 
 
@@ -103,7 +103,7 @@ UNION ALL SELECT cmplnt_num, 'boro_nm', boro_nm, {_sql_verdict('boro_nm', 'boro_
 
 def precinct_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of each precinct against its borough's inclusive precinct range."""
-    df = precinct_ranges(complaints(spark, data_dir), table(spark, data_dir, "area_bounds"))
+    df = precinct_ranges(spread(complaints(spark, data_dir)), table(spark, data_dir, "area_bounds"))
     return verdict_rows(df, _rules_for(df, ["addr_pct_cd"]))
 
 
@@ -117,7 +117,7 @@ def offense_code_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts of offense and detail codes against the pruned code pairs of the same input."""
     df = complaints(spark, data_dir)
     pairs = stage(prune_code_pairs(code_pair_counts(df)), "code_pairs")
-    df = code_pair_flags(df, pairs)
+    df = code_pair_flags(spread(df), pairs)
     return verdict_rows(df, _rules_for(df, ["ky_cd", "pd_cd"]))
 
 

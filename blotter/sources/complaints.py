@@ -54,3 +54,16 @@ def complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A side table of a data folder by name."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition when the input has fewer partitions than the cluster has cores.
+
+    Per-row work that is CPU-heavy (validators on every cell) is bound by the number of input
+    splits; a few large row groups would leave most cores idle. On inputs with enough splits this
+    returns ``df`` unchanged, so large tables are not shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
