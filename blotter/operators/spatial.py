@@ -83,7 +83,8 @@ def _permutation_positions(units: DataFrame, permutations: int, seed: int) -> Da
     perms = units.select("zoning", "feature_no", F.explode(F.sequence(F.lit(1), F.lit(permutations))).alias("perm"))
     key = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("zoning"), F.col("perm"), F.col("feature_no")))
     w = Window.partitionBy("zoning", "perm").orderBy(key, F.col("feature_no"))
-    return perms.withColumn("pos", F.row_number().over(w) - 1)
+    # Written once: the tests read the orderings several times.
+    return stage(perms.withColumn("pos", F.row_number().over(w) - 1), "permutation_positions")
 
 
 def _pseudo_p(greater_equal: F.Column, permutations: int) -> F.Column:
@@ -94,7 +95,7 @@ def global_moran_test(units: DataFrame, weights: DataFrame, value: str,
                       permutations: int = 999, seed: int = 12345) -> DataFrame:
     """Permutation test of global Moran's I: values are reallocated among units, weights fixed."""
     observed = global_moran(units, weights, value)
-    c = centered(units, value)
+    c = stage(centered(units, value), "centered_units")
     idx = c.withColumn("idx", F.row_number().over(Window.partitionBy("zoning").orderBy("feature_no")) - 1)
     pos = _permutation_positions(idx.select("zoning", "feature_no"), permutations, seed)
     # In permutation p the unit with index i receives the z of the unit drawn to position i.
@@ -141,7 +142,8 @@ def local_moran_test(units: DataFrame, weights: DataFrame, value: str,
     """
     lm = local_moran(units, weights, value)
     degree = weights.groupBy("zoning", F.col("src").alias("feature_no")).agg(F.count(F.lit(1)).alias("k"))
-    base = lm.join(degree, ["zoning", "feature_no"], "left").withColumn("k", F.coalesce("k", F.lit(0)))
+    base = stage(lm.join(degree, ["zoning", "feature_no"], "left").withColumn("k", F.coalesce("k", F.lit(0))),
+                 "local_moran_base")
     maxdeg = base.groupBy("zoning").agg(F.max("k").alias("_maxk"))
 
     pos = _permutation_positions(base.select("zoning", "feature_no"), permutations, seed)
