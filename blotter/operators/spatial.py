@@ -101,7 +101,8 @@ def global_moran_test(units: DataFrame, weights: DataFrame, value: str,
     # In permutation p the unit with index i receives the z of the unit drawn to position i.
     source = pos.join(idx.select("zoning", "feature_no", "z"), ["zoning", "feature_no"])
     dest = idx.select("zoning", F.col("feature_no").alias("unit"), F.col("idx").alias("pos"))
-    shuffled = source.join(dest, ["zoning", "pos"]).select("zoning", "perm", "unit", F.col("z").alias("pz"))
+    shuffled = stage(source.join(dest, ["zoning", "pos"]).select("zoning", "perm", "unit", F.col("z").alias("pz")),
+                     "shuffled_values")
     zs = shuffled.select("zoning", "perm", F.col("unit").alias("src"), F.col("pz").alias("z_src"))
     zd = shuffled.select("zoning", "perm", F.col("unit").alias("dst"), F.col("pz").alias("z_dst"))
     edges = small_side(weights.select("zoning", "src", "dst", "w"))
