@@ -10,6 +10,7 @@ from blotter.functions import parse as P
 from blotter.operators import series as S
 from blotter.operators.counts import count_by
 from blotter.operators.joins import small_side
+from blotter.operators.reshape import pivot_counts
 from blotter.plans.sql import CLEAN, sql_blank, sql_hour, sql_split_date
 from blotter.session import stage
 from blotter.sources.complaints import complaints, table
@@ -172,3 +173,36 @@ WHERE {_SD} IS NOT NULL AND {_H} BETWEEN 0 AND 23)
 SELECT how AS hour_of_week, count(*) FILTER (WHERE level = 'FELONY') AS felony,
 count(*) FILTER (WHERE level = 'MISDEMEANOR') AS misdemeanor, count(*) FILTER (WHERE level = 'VIOLATION') AS violation
 FROM k GROUP BY 1"""
+
+
+def borough_level_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints per borough (blank as NULL), one column per offense level."""
+    counts = count_by(complaints(spark, data_dir), {"borough": P.blank_to_null("boro_nm"), "level": F.col("law_cat_cd")})
+    wide = pivot_counts(counts, ["borough"], "level", presets.LEVELS)
+    return wide.select("borough", *[F.col(lv).cast("long").alias(lv.lower()) for lv in presets.LEVELS])
+
+
+BOROUGH_LEVEL_PIVOT_SQL = f"""WITH {CLEAN}
+SELECT {sql_blank('boro_nm')} AS borough, count(*) FILTER (WHERE law_cat_cd = 'FELONY') AS felony,
+count(*) FILTER (WHERE law_cat_cd = 'MISDEMEANOR') AS misdemeanor, count(*) FILTER (WHERE law_cat_cd = 'VIOLATION') AS violation
+FROM c GROUP BY 1"""
+
+
+def borough_hour_of_week_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each named borough's share of the complaints in each hour of the week (parsed dates, hours 0-23)."""
+    date = P.split_real_date("d")
+    hour = P.to_int("h")
+    df = complaints(spark, data_dir).filter(F.col("boro_nm").isin(presets.BOROUGHS))
+    counts = count_by(
+        df,
+        {"hour_of_week": 24 * P.weekday_of(date) + hour, "borough": F.col("b"),
+         "_ok": date.isNotNull() & hour.between(0, 23)},
+        raw={"d": "cmplnt_fr_dt", "h": F.substring("cmplnt_fr_tm", 1, 2), "b": "boro_nm"},
+    ).filter(F.col("_ok")).drop("_ok")
+    return S.share_within(counts, ["hour_of_week"]).select("hour_of_week", "borough", "n", "share")
+
+
+BOROUGH_HOUR_OF_WEEK_SHARES_SQL = f"""WITH {CLEAN}, k AS (SELECT (24 * (isodow({_SD}) - 1) + {_H})::INT AS hour_of_week,
+boro_nm AS borough FROM c WHERE boro_nm IN {_BOROUGH_IN} AND {_SD} IS NOT NULL AND {_H} BETWEEN 0 AND 23),
+g AS (SELECT hour_of_week, borough, count(*) AS n FROM k GROUP BY 1, 2)
+SELECT hour_of_week, borough, n, n / sum(n) OVER (PARTITION BY hour_of_week) AS share FROM g"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter import presets
 from blotter.functions import parse as P
+from blotter.operators.reshape import duplicate_keys
 from blotter.operators.series import period_change
 from blotter.operators.stats import linear_fit, pearson_test
 from blotter.operators.text import clean_count, fold_row_pairs, split_station_label
@@ -142,3 +143,17 @@ def ridership_incident_regression(
     )
     fit = linear_fit(models, "rider_change", "incident_change", ["model"]).drop("n")
     return corr.join(fit, "model", "left")
+
+
+def duplicate_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station names shared by several (station, line) pairs of the entrances.
+
+    Ridership rows with such names cannot be placed in one zone, so the panel leaves them out;
+    this lists them for review.
+    """
+    pairs = table(spark, data_dir, "entrances").select("station", "line").distinct()
+    return duplicate_keys(pairs, ["station"]).withColumnRenamed("n", "n_lines")
+
+
+DUPLICATE_STATION_NAMES_SQL = """SELECT station, count(*) AS n_lines FROM (SELECT DISTINCT station, line FROM entrances)
+GROUP BY 1 HAVING count(*) > 1"""

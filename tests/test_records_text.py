@@ -138,3 +138,10 @@ def test_ridership_parse_and_name_match(spark, odd):
     assert rp.count() == 6 * raw_pairs
     m = station_name_match(spark, odd)
     assert m.filter(~F.col("in_ridership") & ~F.col("in_entrances")).count() == 0
+
+
+def test_duplicate_station_names_match_sql(spark, odd):
+    from blotter.plans.transit import DUPLICATE_STATION_NAMES_SQL, duplicate_station_names
+    from oracle import assert_same
+
+    assert_same(duplicate_station_names(spark, odd), duck(odd), DUPLICATE_STATION_NAMES_SQL)

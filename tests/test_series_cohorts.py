@@ -15,6 +15,8 @@ CASES = [
     (S.borough_level_shares, S.BOROUGH_LEVEL_SHARES_SQL),
     (S.borough_per_capita, S.BOROUGH_PER_CAPITA_SQL),
     (S.hour_of_week_level_pivot, S.HOUR_OF_WEEK_LEVEL_PIVOT_SQL),
+    (S.borough_level_pivot, S.BOROUGH_LEVEL_PIVOT_SQL),
+    (S.borough_hour_of_week_shares, S.BOROUGH_HOUR_OF_WEEK_SHARES_SQL),
 ]
 
 
