@@ -151,7 +151,7 @@ def high_high_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     units = _units(spark, data_dir)
     weights = _weights(units)
     lm = G.local_moran(units.drop("geometry"), weights, "value")
-    hh = lm.filter(F.col("quadrant") == 1).select("zoning", F.col("feature_no").alias("node"))
+    hh = stage(lm.filter(F.col("quadrant") == 1).select("zoning", F.col("feature_no").alias("node")), "high_high_units")
     edges = weights.join(hh.withColumnRenamed("node", "src"), ["zoning", "src"], "left_semi").join(
         hh.withColumnRenamed("node", "dst"), ["zoning", "dst"], "left_semi"
     )

@@ -11,11 +11,14 @@ OUTPUT_DIR_KEY = "blotter.output.dir"
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         spark.sparkContext.setCheckpointDir(value)
-        return value
-    return spark.sparkContext.getCheckpointDir()
+        return spark.sparkContext.getCheckpointDir() or value
+    return None
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
