@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.operators.joins import small_side
 from blotter.schema import COMPLAINT_COLUMNS
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in COMPLAINT_COLUMNS])
@@ -32,6 +33,12 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
 
     ``fmt`` is ``parquet`` for staged exports or ``csv`` for the quoted text export; CSV is read
     with an explicit all-text schema, so nothing is inferred.
+
+    For Parquet, header rows are located by a separate filtered scan and removed with an anti-join
+    on their file position (``_metadata.file_path``, ``_metadata.row_index``). The equality filters
+    reach the Parquet reader, whose statistics skip every row group without a header line (lowercase
+    names sort after the stored values), and the main scan then reads only the columns a report
+    uses. The header positions are broadcast when a bounded count shows they are few.
     """
     if fmt == "csv":
         df = (
@@ -41,9 +48,14 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
             .option("multiLine", False)
             .csv(path)
         )
-    else:
-        df = spark.read.parquet(path)
-    return drop_header_rows(df.select(*COMPLAINT_COLUMNS))
+        return drop_header_rows(df.select(*COMPLAINT_COLUMNS))
+    base = spark.read.parquet(path).select(
+        *COMPLAINT_COLUMNS,
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+    )
+    headers = small_side(base.filter(is_header_row(COMPLAINT_COLUMNS)).select("_file", "_row"), 1_000_000)
+    return base.join(headers, ["_file", "_row"], "left_anti").drop("_file", "_row")
 
 
 def complaints(spark: SparkSession, data_dir: str) -> DataFrame:

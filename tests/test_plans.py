@@ -40,4 +40,31 @@ def test_profile_reads_the_complaints_once(spark, sf001):
     from blotter.plans.validation import column_profile
 
     plan = _plan(column_profile(spark, sf001))
-    assert plan.count("complaints.parquet") == 1
+    # One scan for the rows plus the broadcast scan that locates repeated header lines.
+    assert plan.count("complaints.parquet") == 2
+
+
+def test_count_scan_reads_only_needed_columns(spark, sf001):
+    from blotter.plans.counts import borough_level_counts
+
+    plan = borough_level_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    schemas = [line for line in plan.split("\n") if "complaints.parquet" in line]
+    main = [line for line in schemas if "cmplnt_fr_tm" not in line]
+    assert main, "the row scan should not read every column"
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+def test_parquet_header_lines_removed_by_position(spark, scratch_dir):
+    from blotter.schema import COMPLAINT_COLUMNS
+    from blotter.sources.complaints import read_raw
+
+    header = tuple(COMPLAINT_COLUMNS)
+    data = tuple("x" for _ in COMPLAINT_COLUMNS)
+    # Made-up rows: a header line, two identical data rows, and a row that only starts like a header.
+    partial = ("cmplnt_num",) + tuple("y" for _ in COMPLAINT_COLUMNS[1:])
+    rows = [data, header, data, partial, header]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in COMPLAINT_COLUMNS)).coalesce(1).write.parquet(
+        f"{scratch_dir}/c.parquet")
+    out = read_raw(spark, f"{scratch_dir}/c.parquet")
+    assert out.count() == 3
+    assert out.filter("cmplnt_num = 'cmplnt_num'").count() == 1
