@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators.joins import small_side
+from blotter.session import stage
 from blotter.schema import COMPLAINT_COLUMNS
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in COMPLAINT_COLUMNS])
@@ -54,7 +55,9 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
-    headers = small_side(base.filter(is_header_row(COMPLAINT_COLUMNS)).select("_file", "_row"), 1_000_000)
+    # Written once, so the size check and the broadcast do not scan the export twice.
+    headers = stage(base.filter(is_header_row(COMPLAINT_COLUMNS)).select("_file", "_row"), "header_lines")
+    headers = small_side(headers, 1_000_000)
     return base.join(headers, ["_file", "_row"], "left_anti").drop("_file", "_row")
 
 
