@@ -40,8 +40,8 @@ def test_profile_reads_the_complaints_once(spark, sf001):
     from blotter.plans.validation import column_profile
 
     plan = _plan(column_profile(spark, sf001))
-    # One scan for the rows plus the broadcast scan that locates repeated header lines.
-    assert plan.count("complaints.parquet") == 2
+    # Header-line positions come from a staged table, so the plan scans the export once.
+    assert plan.count("complaints.parquet") == 1
 
 
 def test_count_scan_reads_only_needed_columns(spark, sf001):
