@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from blotter import presets
 from blotter.functions import parse as P
 from blotter.operators import spatial as G
-from blotter.operators.counts import count_by
 from blotter.operators.zones import locate_points
 from blotter.session import output_path, stage
 from blotter.sources.complaints import complaints, table

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from blotter.operators import prepare as PR
 from blotter.operators import reshape as RS
