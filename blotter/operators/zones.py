@@ -52,8 +52,9 @@ def locate_points(
     Both zone-side tables follow the zone layer, not the data; they are broadcast behind a size check.
     """
     parts = zone_parts(zones)
-    cells = small_side(part_cells(parts, cell), 20_000_000)
-    shapes = small_side(parts, 1_000_000)
+    # Bounds keep each broadcast near 200 MB: a cell row is a few longs, a part row carries its rings.
+    cells = small_side(part_cells(parts, cell), 5_000_000)
+    shapes = small_side(parts, 200_000)
     # The ring test is compute-heavy per row while point rows are small, so adaptive execution would
     # pack them into few tasks; spread them evenly over the configured shuffle partitions instead.
     n_parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
