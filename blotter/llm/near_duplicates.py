@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.components import components
-from blotter.llm.words import Block, WordRule, mix, run_hashes, split_words, text_blocks
+from blotter.llm.words import LETTERS_AND_DIGITS, Block, mix, run_hashes, split_words, text_blocks
 from blotter.llm.workers import ship_package
 from blotter.session import stage
 
@@ -32,7 +32,6 @@ FREQUENCY_BITS = 18
 #: Comparisons with one document that a task makes together.
 GROUP_MEMBERS = 256
 
-LETTERS_AND_DIGITS = WordRule.make([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)], fold_case=True)
 _CHUNKS = 64
 _TABLE = 1 << 16
 

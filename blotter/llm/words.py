@@ -42,6 +42,12 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
+def word_hash(word: str, rule: WordRule) -> int:
+    """Hash of one word, as ``split_words`` gives it."""
+    values = rule.values[np.frombuffer(word.encode(), np.uint8)]
+    return int(run_hashes(values, np.array([0]), np.array([len(values)]))[0])
+
+
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each run ``values[start:end]``; equal runs get equal hashes wherever they stand."""
     up, down = powers(len(values) + 1)
@@ -68,6 +74,8 @@ class WordRule:
 
 
 SPACED = WordRule.make(WHITESPACE)
+#: Everything but ASCII punctuation, white space and control characters, without regard to ASCII case.
+LETTERS_AND_DIGITS = WordRule.make([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)], fold_case=True)
 
 
 @dataclass
