@@ -48,12 +48,20 @@ def word_hash(word: str, rule: WordRule) -> int:
     return int(run_hashes(values, np.array([0]), np.array([len(values)]))[0])
 
 
+def running_hash(values: np.ndarray) -> np.ndarray:
+    """Prefix sums from which ``span_hashes`` gets the hash of any run of ``values``."""
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(len(values) + 1)[0][: len(values)], out=total[1:])
+    return total
+
+
+def span_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return mix((total[ends] - total[starts]) * powers(len(total))[1][starts])
+
+
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each run ``values[start:end]``; equal runs get equal hashes wherever they stand."""
-    up, down = powers(len(values) + 1)
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    return span_hashes(running_hash(values), starts, ends)
 
 
 @dataclass(frozen=True)
