@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from blotter.llm.words import Block, Words, WordRule, split_words
 
-MAX_HELD_PARTS = 1_500_000
+MAX_HELD_PARTS = 600_000
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
