@@ -110,7 +110,7 @@ def _to_compare(block: int, words: Words, keys: np.ndarray, hashes: np.ndarray,
     ends = [*cuts[1:], len(hashes)]
     n = len(names)
     return pa.RecordBatch.from_arrays([
-        pa.array([*names.tolist(), block % buckets], pa.int64()), pa.array([block] * (n + 1), pa.int64()),
+        pa.array([*names.tolist(), (block + (block >> 32)) % buckets], pa.int64()), pa.array([block] * (n + 1), pa.int64()),
         pa.array([*(hashes[a:b].tobytes() for a, b in zip(cuts, ends)), b""], pa.binary()),
         pa.array([*(where[a:b].tobytes() for a, b in zip(cuts, ends)), b""], pa.binary()),
         pa.array([*[None] * n, decided.tobytes()], pa.binary()),
