@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +37,17 @@ def components(links: DataFrame) -> DataFrame:
         stars = stage(small.filter("a != b").distinct(), "stars")
     centres = stars.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(centres)
+
+
+def stars(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For nodes ``left`` and ``right`` with a matrix of links between them, the smallest node that each reaches.
+
+    A task that compares many nodes can so return one link for each node instead of all it found.
+    """
+    from_left, from_right, far = left.copy(), right.copy(), np.iinfo(np.int64).max
+    while True:
+        one = np.minimum(from_left, np.where(linked, from_right[None, :], far).min(1))
+        two = np.minimum(from_right, np.where(linked, one[:, None], far).min(0))
+        if (one == from_left).all() and (two == from_right).all():
+            return one, two
+        from_left, from_right = one, two

@@ -4,7 +4,7 @@ A document is a weighted set of five-word shingles: how often each occurs, times
 frequency. Improved consistent weighted sampling draws a signature from each set, in which two
 documents agree as often as they are similar. Documents that agree on a whole band of a signature are
 compared by exact weighted Jaccard similarity, first with one document of the band's bucket; then
-those still in different groups are compared with the others of the bucket. Groups are the connected
+those still outside the bucket's main group are compared with all others of the bucket. Groups are the connected
 components of the links found.
 """
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.components import components
+from blotter.llm.components import components, stars
 from blotter.llm.words import LETTERS_AND_DIGITS, Block, mix, run_hashes, split_words, text_blocks
 from blotter.llm.workers import ship_package
 from blotter.session import stage
@@ -31,6 +31,9 @@ BAND_ROWS = 4
 FREQUENCY_BITS = 18
 #: Comparisons with one document that a task makes together.
 GROUP_MEMBERS = 256
+#: Members of a bucket in one share, and shared shingles that a task multiplies at a time.
+SHARE_MEMBERS = 512
+FEATURES = 4096
 
 _CHUNKS = 64
 _TABLE = 1 << 16
@@ -153,14 +156,8 @@ def _compare(idf: np.ndarray, similarity: float):
     return compare
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, idf, size: int, similarity: float) -> DataFrame:
-    """Those of ``pairs`` (centre, key) that are similar enough, as links (a, b)."""
-    pairs = stage(pairs.distinct(), "pairs")
-    members = pairs.groupBy("centre").count()
-    salted = pairs.join(members, "centre").select(
-        "centre", "key", F.pmod(F.xxhash64("key"), F.ceil(F.col("count") / GROUP_MEMBERS)).alias("share"))
-    salted = salted.union(salted.select("centre", F.col("centre").alias("key"), "share").distinct())
-    wanted = pairs.select("key").union(pairs.select("centre")).distinct()
+def _shingle_sets(texts: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """The shingles of the texts with one of ``keys``, sorted, each as often as it occurs."""
 
     def name_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +170,18 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf, size: int, similarity: fl
                     pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(edges), data]),
                 ], names=["key", "names"])
 
-    sets = stage(texts.join(wanted, "key").dropDuplicates(["key"]).mapInArrow(name_shingles, "key long, names binary"), "sets")
+    # The keys grow with the corpus, so they are merged and never broadcast.
+    wanted = texts.select("key", "text").join(keys.distinct().hint("merge"), "key").dropDuplicates(["key"])
+    return stage(wanted.mapInArrow(name_shingles, "key long, names binary"), "sets")
+
+
+def _links_to_centres(pairs: DataFrame, sets: DataFrame, idf, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (centre, key) that are similar enough, as links (a, b)."""
+    pairs = stage(pairs.distinct(), "pairs")
+    members = pairs.groupBy("centre").count()
+    salted = pairs.join(members, "centre").select(
+        "centre", "key", F.pmod(F.xxhash64("key"), F.ceil(F.col("count") / GROUP_MEMBERS)).alias("share"))
+    salted = salted.union(salted.select("centre", F.col("centre").alias("key"), "share").distinct())
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         return _compare(idf.value, similarity)(rows)
@@ -181,15 +189,65 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf, size: int, similarity: fl
     return salted.join(sets, "key").groupBy("centre", "share").applyInPandas(compare, "a long, b long")
 
 
-def _agreements(x: str, y: str) -> F.Column:
-    """In how many samples two packed signatures agree; 16 samples of four bits a number."""
-    total = F.lit(0)
-    for k in range(BANDS * BAND_ROWS // 16):
-        differ = F.col(f"{x}.brief")[k].bitwiseXOR(F.col(f"{y}.brief")[k])
-        differ = differ.bitwiseOR(F.shiftrightunsigned(differ, 1))
-        differ = differ.bitwiseOR(F.shiftrightunsigned(differ, 2)).bitwiseAND(F.lit(0x1111111111111111))
-        total = total + 16 - F.bit_count(differ)
-    return total
+def _features(names: np.ndarray) -> np.ndarray:
+    """Sorted shingles, each occurrence numbered, so that common features count the smaller of two counts."""
+    opens = np.ones(len(names), bool)
+    opens[1:] = names[1:] != names[:-1]
+    begins = np.flatnonzero(opens)
+    nth = np.arange(len(names)) - np.repeat(begins, np.diff(np.append(begins, len(names))))
+    return names.astype(np.uint64) << np.uint64(32) | nth.astype(np.uint64)
+
+
+def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], idf: np.ndarray, similarity: float) -> np.ndarray:
+    """Which sets of ``left`` and ``right`` (sorted shingles) are similar enough, as a matrix of flags."""
+    both = [_features(x) for x in (*left, *right)]
+    names, column = np.unique(np.concatenate(both), return_inverse=True)
+    row = np.repeat(np.arange(len(both)), [len(x) for x in both])
+    weight = idf[frequency_class((names >> np.uint64(32)).astype(np.uint32))]
+    total = np.bincount(row, weight[column], len(both))
+    shared = np.zeros((len(left), len(right)), np.float32)
+    # Only features of several sets matter; they are multiplied in groups of columns, to bound memory.
+    common = np.flatnonzero(np.bincount(column) > 1)
+    place = np.full(len(names), -1)
+    place[common] = np.arange(len(common))
+    at = place[column]
+    order = np.argsort(at, kind="stable")
+    cuts = np.searchsorted(at[order], np.arange(0, len(common) + FEATURES, FEATURES))
+    for k, (begin, end) in enumerate(zip(cuts, cuts[1:])):
+        own = order[begin:end]
+        has = np.zeros((len(both), FEATURES), np.float32)
+        has[row[own], at[own] - k * FEATURES] = np.sqrt(weight[column[own]])
+        shared += has[: len(left)] @ has[len(left):].T
+    return shared * (1 + similarity) >= similarity * (total[: len(left), None] + total[None, len(left):]) * (1 - 1e-6)
+
+
+def _links_apart(apart: DataFrame, sets: DataFrame, idf, similarity: float) -> DataFrame:
+    """Links within buckets whose members are in several groups yet.
+
+    Members outside a bucket's main group are compared with all its members. Both are dealt to shares, and
+    a task compares two shares; it returns one link a member at most.
+    """
+    sizes = apart.groupBy("band", "bucket").agg(
+        F.ceil(F.count_if(F.col("component") != F.col("main")) / SHARE_MEMBERS).alias("few"),
+        F.ceil(F.count("*") / SHARE_MEMBERS).alias("all"))
+    rows = apart.join(sizes, ["band", "bucket"])
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("key"), F.col(n))
+    few = rows.filter("component != main").select("band", "bucket", "key", "component", F.lit(True).alias("few_side"), own("few").alias("one"), every("all").alias("two"))
+    most = rows.select("band", "bucket", "key", "component", F.lit(False), every("few").alias("one"), own("all").alias("two"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        left, right = rows[rows["few_side"]], rows[~rows["few_side"]]
+        if not len(left) or not len(right):
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        read = lambda frame: [np.frombuffer(x, np.uint32) for x in frame["names"]]
+        linked = similar_pairs(read(left), read(right), idf.value, similarity)
+        linked &= left["component"].to_numpy()[:, None] != right["component"].to_numpy()[None, :]
+        nodes = np.concatenate([left["key"].to_numpy(), right["key"].to_numpy()])
+        reached = np.concatenate(stars(linked, left["key"].to_numpy(), right["key"].to_numpy()))
+        return pd.DataFrame({"a": nodes, "b": reached})[nodes != reached]
+
+    return few.union(most).join(sets, "key").groupBy("band", "bucket", "one", "two").applyInPandas(compare, "a long, b long")
 
 
 def similar_texts(texts: DataFrame, size: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -212,44 +270,28 @@ def similar_texts(texts: DataFrame, size: int = SHINGLE_WORDS, similarity: float
                 drawn = signatures(names, idf.value[frequency_class(names)] * count, first, samples)
                 bands = run_hashes(drawn.ravel().astype(np.uint64) + np.uint64(1), np.arange(0, drawn.size, BAND_ROWS),
                                    np.arange(BAND_ROWS, drawn.size + 1, BAND_ROWS))
-                nibbles = (mix(drawn.astype(np.uint64)) & np.uint64(15)).reshape(len(rows), -1, 16)
-                brief = (nibbles << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(2, dtype=np.uint64)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(keys[block.first_row + rows]),
                     pa.array(list(bands.view(np.int64).reshape(len(rows), BANDS)), pa.list_(pa.int64())),
-                    pa.array(list(brief.view(np.int64)), pa.list_(pa.int64())),
-                ], names=["key", "bands", "brief"])
+                ], names=["key", "bands"])
 
-    signed = stage(texts.select("key", "text").mapInArrow(sign, "key long, bands array<long>, brief array<long>"), "signatures")
+    signed = stage(texts.select("key", "text").mapInArrow(sign, "key long, bands array<long>"), "signatures")
     signed = signed.dropDuplicates(["key"])
-    members = signed.select("key", "brief", F.posexplode("bands").alias("band", "bucket"))
+    members = signed.select("key", F.posexplode("bands").alias("band", "bucket"))
     # Each band has its own order of texts, so a group's texts meet several centres.
     order = F.struct(F.xxhash64("key", "band").alias("rank"), "key")
     buckets = members.groupBy("band", "bucket").agg(F.count("*").alias("n"), F.min(order)["key"].alias("centre")).filter("n > 1")
     members = stage(members.join(buckets, ["band", "bucket"]), "members")
-    links = stage(_verified(members.filter("key != centre").select("centre", "key"), texts, idf, size, similarity), "links")
+    sets = _shingle_sets(texts, members.select("key"), size)
+    links = stage(_links_to_centres(members.filter("key != centre").select("centre", "key"), sets, idf, similarity), "links")
 
     group = F.coalesce("component", "key").alias("component")
-    grouped = members.join(components(links), F.col("key") == F.col("node"), "left").select("band", "bucket", "key", "brief", group)
+    grouped = members.join(components(links), F.col("key") == F.col("node"), "left").select("band", "bucket", "key", group)
     parts = grouped.groupBy("band", "bucket", "component").count()
     main = parts.groupBy("band", "bucket").agg(
         F.count("*").alias("parts"), F.max(F.struct("count", "component"))["component"].alias("main")).filter("parts > 1")
     apart = stage(grouped.join(main, ["band", "bucket"]), "apart")
-    # A pair of the same band whose signatures agree this rarely is not similar, to four standard deviations.
-    least = int(samples * similarity - 4 * (samples * similarity * (1 - similarity)) ** 0.5)
-    x, y = apart.filter("component != main").alias("x"), apart.alias("y")
-    missed = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.bucket") == F.col("y.bucket"))
-                    & (F.col("x.component") != F.col("y.component"))
-                    & ((F.col("y.component") == F.col("y.main")) | (F.col("x.key") < F.col("y.key")))
-                    & (_agreements("x", "y") >= least))
-    tested = members.select("centre", "key")
-    missed = missed.select(F.col("x.key").alias("centre"), F.col("y.key").alias("key")).distinct()
-    missed = missed.join(tested, ["centre", "key"], "left_anti").join(
-        tested.select(F.col("centre").alias("key"), F.col("key").alias("centre")), ["centre", "key"], "left_anti")
-    missed = stage(missed, "missed")
-    if missed.isEmpty():
-        return components(links)
-    return components(links.union(_verified(missed, texts, idf, size, similarity)))
+    return components(links.union(_links_apart(apart, sets, idf, similarity)))
 
 
 def _keyed(docs: DataFrame, text_column: str) -> DataFrame:

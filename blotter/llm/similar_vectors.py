@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.components import components
+from blotter.llm.components import components, stars
 from blotter.llm.vectors import matrix, numbered
 from blotter.llm.workers import ship_package
 from blotter.session import stage
@@ -52,16 +52,7 @@ def _compare(cosine: float, shared: int):
         left, right = one["row"].to_numpy(), two["row"].to_numpy()
         if low == high:
             linked &= left[:, None] != right[None, :]
-        # Stars: every vector takes the smallest row number that links of this task lead to.
-        star, other, far = left.copy(), right.copy(), np.iinfo(np.int64).max
-        while True:
-            now = np.minimum(star, np.where(linked, other[None, :], far).min(1))
-            then = np.minimum(other, np.where(linked, now[:, None], far).min(0))
-            if low == high:
-                now = then = np.minimum(now, then)
-            if (now == star).all() and (then == other).all():
-                break
-            star, other = now, then
+        star, other = stars(linked, left, right)
         found = pd.DataFrame({"row": left, "links": linked.sum(1), "star": star})
         if low != high:
             found = pd.concat([found, pd.DataFrame({"row": right, "links": linked.sum(0), "star": other})])
