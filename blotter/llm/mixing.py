@@ -18,6 +18,8 @@ SHARE = 1.5
 MOST_PASSES = 2.0
 #: Documents in one range of keys, about.
 RANGE_ROWS = 50_000
+#: Most sources whose plan is sent to all tasks; a row is a name and six numbers.
+BROADCAST_SOURCES = 50_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -82,7 +84,11 @@ def _plan(sized: DataFrame, weights: tuple[float, ...], share: float, most_passe
     cut = crossing(near, "key", ["source"]).select(
         F.col("source").alias("name"), F.col("key").alias("cut"),
         F.floor((F.col("rest") - F.col("before")) / F.col("copies")).alias("cut_words"))
-    return targets.join(cut, same, "left").select("source", "source_size", "target", "passes", "cut", "cut_words")
+    plan = targets.join(cut, same, "left").select(F.col("source").alias("name"), "source_size", "target", "passes", "cut", "cut_words")
+    plan = stage(plan, "plan")
+    # A source can hold a third of all documents. Sent to all tasks, the plan leaves them where they are;
+    # with very many sources, the join is left to the planner.
+    return F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
 
 
 def _last_pass() -> tuple[Column, Column]:
@@ -107,7 +113,7 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
     and are taken 0; a null source is a source of its own. Reruns give the same mix.
     """
     sized = stage(_sized(docs, id_column, text_column, source_column), "sizes")
-    plan = _plan(sized, weights, share, most_passes, range_rows).withColumnRenamed("source", "name")
+    plan = _plan(sized, weights, share, most_passes, range_rows)
     whole, words = _last_pass()
     return sized.join(plan, F.col("source").eqNullSafe(F.col("name"))).select(
         F.col("id").alias(id_column), "size", "source_size", "target",
@@ -123,7 +129,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     Documents without words cannot count towards a target and stay once.
     """
     sized = stage(_sized(docs, id_column, text_column, source_column), "sizes")
-    plan = _plan(sized, weights, share, most_passes, range_rows).withColumnRenamed("source", "name")
+    plan = _plan(sized, weights, share, most_passes, range_rows)
     rows = docs.select(F.struct("*").alias("row"), F.col(source_column).alias("source"), _key(id_column, text_column).alias("key"),
                        (~F.coalesce(F.col(text_column).cast("string").rlike(WORD), F.lit(False))).alias("wordless"))
     whole, words = _last_pass()

@@ -219,7 +219,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, text_c
     on the input. What stays of a text keeps its white space; a space stands where words went. Texts
     that lose nothing stay as they are, null ones included; columns already named ``n_words`` or
     ``n_removed`` are replaced. Words and windows are compared by 64-bit fingerprints.
+    A window has two words at least.
     """
+    if window < 2:
+        raise ValueError("a window has two words at least")
     ship_package(docs.sparkSession)
     others = [c for c in docs.columns if c not in (text_column, "n_words", "n_removed")]
     texts = docs.select(F.struct(*others, F.lit(0)).alias("others"), F.col(text_column).cast("string").alias("text"))

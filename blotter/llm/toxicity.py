@@ -139,13 +139,17 @@ def label_posteriors(votes: np.ndarray, label: np.ndarray, rounds: int = 10) ->
     The label does not follow from the text, so it keeps its whole say.
     """
     silent = votes.sum(1) == 0
-    everything = np.column_stack([votes, silent, label > 0, label <= 0]).astype(float)
+    everything = np.column_stack([votes, silent, label > 0, label <= 0]).astype(np.float32)
+    together = (everything.T @ everything).astype(float) / len(everything)
     belief = np.where(label > 0, 0.95, 0.05)
     for _ in range(rounds):
-        speaks = [(weight @ everything + 0.1) / (weight.sum() + 1) for weight in (1 - belief, belief)]
-        rest = everything - np.outer(1 - belief, speaks[0]) - np.outer(belief, speaks[1])
-        spread = rest.T @ rest / len(rest) + 1e-9 * np.eye(rest.shape[1])
-        deviation = np.sqrt(np.diag(spread))
+        classes = np.stack([1 - belief, belief], 1).astype(np.float32)
+        speaks = (classes.T @ everything + 0.1) / (classes.sum(0)[:, None] + 1)
+        # Covariance of what the classes leave unexplained, without building the residuals.
+        explained = (everything.T @ classes / len(everything)) @ speaks
+        spread = together - explained - explained.T + speaks.T @ (classes.T @ classes / len(everything)) @ speaks
+        spread += 1e-9 * np.eye(len(spread))
+        deviation = np.sqrt(np.maximum(np.diag(spread), 1e-9))
         related = spread / np.outer(deviation, deviation)
         say = 1 / np.maximum(np.where(related >= RELATED, related, 0).sum(1), 1)
         say[-3:] = 1
@@ -157,14 +161,18 @@ def label_posteriors(votes: np.ndarray, label: np.ndarray, rounds: int = 10) ->
 
 def fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds: int = 15) -> np.ndarray:
     """Weights of a logistic regression on probabilities, with a constant last, by Newton's method."""
-    x = np.column_stack([x, np.ones(len(x))])
+    x = np.column_stack([x, np.ones(len(x), np.float32)])
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-3
     weights = np.zeros(x.shape[1])
     for _ in range(rounds):
         guess = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (guess - target) + ridge * weights
-        bend = (x * np.maximum(guess * (1 - guess), 1e-6)[:, None]).T @ x + np.diag(ridge)
+        certain = np.maximum(guess * (1 - guess), 1e-6).astype(x.dtype)
+        bend = np.diag(ridge)
+        for part in range(0, len(x), 2048):
+            own = x[part: part + 2048]
+            bend = bend + (own * certain[part: part + 2048, None]).T @ own
         weights = weights - np.linalg.solve(bend, slope)
     return weights
 
@@ -188,7 +196,7 @@ def fit_toxicity(labelled: DataFrame) -> tuple[Voters, np.ndarray]:
     label = (rows["label"].to_numpy() > 0).astype(float)
     if len(np.unique(label)) < 2:
         return voters, np.append(np.full(voters.count, 3.0), [0, 0, -2.0])
-    x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), -1).astype(float)
+    x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), -1)
     return voters, fit_linear(x, label_posteriors(x[:, : voters.count], label))
 
 
