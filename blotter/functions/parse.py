@@ -146,15 +146,15 @@ def weekday_of(date: Column | str) -> Column:
 def dst_flag(date: Column | str, tz: str, standard_offset_minutes: int) -> Column:
     """1 when ``tz`` observes daylight time at local midnight of ``date``, else 0.
 
-    The UTC offset at midnight comes from ``convert_timezone``; a day whose offset differs from the
-    standard offset is in daylight time. Change-over happens after midnight, so the spring change
+    The UTC offset at midnight comes from ``convert_timezone``; a day whose offset is half an hour
+    or more ahead of standard time is in daylight time; local mean time of early years is not. Change-over happens after midnight, so the spring change
     day is 0 and the autumn change day is 1.
     """
     local = col_of(date).cast("timestamp_ntz")
     utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), local)
     offset = F.timestamp_diff("MINUTE", utc, local)
     return F.when(local.isNull(), None).otherwise(
-        F.when(offset != F.lit(standard_offset_minutes), 1).otherwise(0)
+        F.when(offset >= F.lit(standard_offset_minutes + 30), 1).otherwise(0)
     )
 
 

@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.session import stage
+
 # Python workers receive this module's functions by value, so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,12 +42,13 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
         F.count(F.lit(1)).alias("c")
     )
     ranged = vc.repartitionByRange(parts, "g", "v").withColumn("pid", F.spark_partition_id())
-    local = ranged.mapInPandas(_local_running, "g string, v double, c long, pid int, upto long")
+    # Written once: the plan reads it three times, and each reading must see the same partitions.
+    local = stage(ranged.mapInPandas(_local_running, "g string, v double, c long, pid int, upto long"), "running_counts")
     totals = local.groupBy("pid", "g").agg(F.sum("c").alias("t"))
     w = Window.partitionBy("g").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("off", F.coalesce(F.sum("t").over(w), F.lit(0))).select("pid", "g", "off")
     n = totals.groupBy("g").agg(F.sum("t").alias("n"))
-    ranked = local.join(F.broadcast(offsets), ["pid", "g"]).select(
+    ranked = local.join(offsets, ["pid", "g"]).select(
         "g", "v", (F.col("off") + F.col("upto") - F.col("c")).alias("first_rank"),
         (F.col("off") + F.col("upto") - 1).alias("last_rank"),
     )

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import small_side
 from blotter.session import stage
 
 
@@ -74,8 +73,9 @@ def global_moran(units: DataFrame, weights: DataFrame, value: str) -> DataFrame:
     )
     per = c.groupBy("zoning").agg(F.first("n").cast("long").alias("n"), F.first("ss").alias("_ss"))
     out = per.join(cross, "zoning", "left")
-    i = F.col("n") / F.col("s0") * F.col("_num") / F.col("_ss")
-    return out.select("zoning", "n", "s0", i.alias("moran_i"), (-1.0 / (F.col("n") - 1)).alias("expected"))
+    # NULL when all values are equal or no unit has a neighbour.
+    i = F.try_divide(F.col("n") * F.col("_num"), F.col("s0") * F.col("_ss"))
+    return out.select("zoning", "n", "s0", i.alias("moran_i"), F.try_divide(F.lit(-1.0), F.col("n") - 1).alias("expected"))
 
 
 def _permutation_positions(units: DataFrame, permutations: int, seed: int) -> DataFrame:
@@ -105,14 +105,14 @@ def global_moran_test(units: DataFrame, weights: DataFrame, value: str,
                      "shuffled_values")
     zs = shuffled.select("zoning", "perm", F.col("unit").alias("src"), F.col("pz").alias("z_src"))
     zd = shuffled.select("zoning", "perm", F.col("unit").alias("dst"), F.col("pz").alias("z_dst"))
-    edges = small_side(weights.select("zoning", "src", "dst", "w"))
+    edges = weights.select("zoning", "src", "dst", "w")
     per_perm = zs.join(edges, ["zoning", "src"]).join(zd, ["zoning", "perm", "dst"]).groupBy("zoning", "perm").agg(
         F.sum(F.col("w") * F.col("z_src") * F.col("z_dst")).alias("_num")
     )
     ss = c.groupBy("zoning").agg(F.first("ss").alias("_ss"), F.first("n").alias("_n"))
     s0 = weights.groupBy("zoning").agg(F.sum("w").alias("_s0"))
     sims = per_perm.join(ss, "zoning").join(s0, "zoning").withColumn(
-        "i_sim", F.col("_n") / F.col("_s0") * F.col("_num") / F.col("_ss")
+        "i_sim", F.try_divide(F.col("_n") * F.col("_num"), F.col("_s0") * F.col("_ss"))
     )
     cmp = sims.join(observed.select("zoning", "moran_i"), "zoning").groupBy("zoning", "moran_i").agg(
         F.count_if(F.col("i_sim") >= F.col("moran_i") - 1e-12).alias("_g")
@@ -124,7 +124,7 @@ def local_moran(units: DataFrame, weights: DataFrame, value: str) -> DataFrame:
     """I_i = (n - 1) * z_i * lag(z)_i / sum z^2, and the scatter-plot quadrant (1 HH, 2 LH, 3 LL, 4 HL)."""
     c = centered(units, value)
     lagged = spatial_lag(c, weights, "z", out="lag_z")
-    li = (F.col("n") - 1) * F.col("z") * F.col("lag_z") / F.col("ss")
+    li = F.try_divide((F.col("n") - 1) * F.col("z") * F.col("lag_z"), F.col("ss"))
     z, lz = F.col("z"), F.col("lag_z")
     quadrant = (
         F.when((z > 0) & (lz > 0), 1).when((z <= 0) & (lz > 0), 2).when((z <= 0) & (lz <= 0), 3).otherwise(4)
@@ -164,7 +164,7 @@ def local_moran_test(units: DataFrame, weights: DataFrame, value: str,
     draws = draws.join(pk, ["zoning", "perm", "k"])
     # First k positions hold the focal unit: take k + 1 positions and remove the focal value.
     drawn_sum = F.when(F.col("own_pos") < F.col("k"), F.col("s_k") + F.col("z_k") - F.col("z")).otherwise(F.col("s_k"))
-    sim = (F.col("n") - 1) * F.col("z") * (drawn_sum / F.col("k")) / F.col("ss")
+    sim = F.try_divide((F.col("n") - 1) * F.col("z") * (drawn_sum / F.col("k")), F.col("ss"))
     g = draws.groupBy("zoning", "feature_no").agg(F.count_if(sim >= F.col("local_i") - 1e-12).alias("_g"))
     out = base.join(g, ["zoning", "feature_no"], "left")
     p = F.when(F.col("k") > 0, _pseudo_p(F.coalesce(F.col("_g"), F.lit(0)), permutations))
@@ -178,19 +178,19 @@ def hot_cold_spots(tested: DataFrame, alpha: float = 0.01) -> DataFrame:
     return tested.withColumn("spot", spot)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label (smallest node id) of each (zoning, node) under undirected ``edges``.
 
     Each round takes the smallest label among a node's neighbours, then jumps twice to the label of
     the current label. The round's labels are written once to the checkpoint folder (``stage``), which
-    cuts the lineage, and carry a flag telling whether anything changed.
+    cuts the lineage, and carry a flag telling whether anything changed; rounds go on until nothing does.
     """
     labels = nodes.select("zoning", "node", F.col("node").alias("label"))
     und = edges.select("zoning", "src", "dst").unionByName(
         edges.select("zoning", F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct()
     und = stage(und, "component_edges")
-    for _ in range(max_rounds):
+    while True:
         nb = und.join(labels.select("zoning", F.col("node").alias("dst"), F.col("label").alias("nl")), ["zoning", "dst"])
         best = nb.groupBy("zoning", F.col("src").alias("node")).agg(F.min("nl").alias("nl"))
         step = labels.join(best, ["zoning", "node"], "left").select(

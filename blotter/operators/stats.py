@@ -74,7 +74,10 @@ def spearman_test(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame
 
 
 def linear_fit(df: DataFrame, y: str, x: str, by: Sequence[str]) -> DataFrame:
-    """Least squares y = intercept + slope * x per group, with standard errors, t, p, R^2 and F."""
+    """Least squares y = intercept + slope * x per group, with standard errors, t, p, R^2 and F.
+
+    On an exact line t, p and F are NULL, and with a constant x everything but n and df is.
+    """
     agg = df.groupBy(*by).agg(
         F.expr(f"regr_count({y}, {x})").cast("long").alias("n"),
         F.expr(f"regr_slope({y}, {x})").alias("slope"),
@@ -87,11 +90,11 @@ def linear_fit(df: DataFrame, y: str, x: str, by: Sequence[str]) -> DataFrame:
     n = F.col("n")
     sse = F.col("_syy") - F.col("slope") * F.col("slope") * F.col("_sxx")
     s2 = F.when(n > 2, F.greatest(sse, F.lit(0.0)) / (n - 2))
-    se_slope = F.sqrt(s2 / F.col("_sxx"))
-    se_int = F.sqrt(s2 * (1.0 / n + F.col("_mx") * F.col("_mx") / F.col("_sxx")))
+    se_slope = F.sqrt(F.try_divide(s2, "_sxx"))
+    se_int = F.sqrt(s2 * (F.try_divide(F.lit(1.0), n) + F.try_divide(F.col("_mx") * F.col("_mx"), "_sxx")))
     out = agg.withColumn("se_slope", se_slope).withColumn("se_intercept", se_int)
-    out = out.withColumn("t_slope", F.col("slope") / F.col("se_slope"))
-    out = out.withColumn("t_intercept", F.col("intercept") / F.col("se_intercept"))
+    out = out.withColumn("t_slope", F.try_divide("slope", "se_slope"))
+    out = out.withColumn("t_intercept", F.try_divide("intercept", "se_intercept"))
     out = out.withColumn("df", (n - 2).cast("long"))
     out = out.withColumn("p_slope", t_test_p_value(F.col("t_slope"), F.col("df")))
     out = out.withColumn("p_intercept", t_test_p_value(F.col("t_intercept"), F.col("df")))

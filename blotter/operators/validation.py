@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from blotter import presets
 from blotter.functions import parse as P
 from blotter.functions import verdicts as V
-from blotter.operators.joins import small_side
 from blotter.schema import INVALID, NULL, VALID
 
 
@@ -36,7 +35,7 @@ def code_pair_flags(df: DataFrame, pairs: DataFrame) -> DataFrame:
     listed = pairs.select(
         F.col("offense_code").alias("_ky"), F.col("detail_code").alias("_pd"), F.lit(True).alias("_listed")
     )
-    joined = keyed.join(small_side(listed), ["_ky", "_pd"], "left")
+    joined = keyed.join(listed, ["_ky", "_pd"], "left")
     flag = F.coalesce(F.col("_listed"), F.lit(False))
     return joined.withColumn("_parent_listed", flag).withColumn("_child_listed", flag).drop("_listed")
 
@@ -46,7 +45,7 @@ def precinct_ranges(df: DataFrame, bounds: DataFrame) -> DataFrame:
     ranges = bounds.filter(F.col("pct_min").isNotNull()).select(
         F.col("area").alias("_boro"), F.col("pct_min").alias("_pct_min"), F.col("pct_max").alias("_pct_max")
     )
-    return df.join(small_side(ranges), df["boro_nm"] == ranges["_boro"], "left").drop("_boro")
+    return df.join(ranges, df["boro_nm"] == ranges["_boro"], "left").drop("_boro")
 
 
 def complaint_rules() -> list[Rule]:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geometry import in_part, ring_bounds
-from blotter.operators.joins import small_side
 
 DEFAULT_CELL_DEGREES = 0.0025
 
@@ -53,8 +52,8 @@ def locate_points(
     """
     parts = zone_parts(zones)
     # Bounds keep each broadcast near 200 MB: a cell row is a few longs, a part row carries its rings.
-    cells = small_side(part_cells(parts, cell), 5_000_000)
-    shapes = small_side(parts, 200_000)
+    cells = part_cells(parts, cell)
+    shapes = parts
     # The ring test is compute-heavy per row while point rows are small, so adaptive execution would
     # pack them into few tasks; spread them evenly over the configured shuffle partitions instead.
     n_parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))

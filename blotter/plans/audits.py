@@ -14,7 +14,6 @@ from blotter import presets
 from blotter.functions import parse as P
 from blotter.operators.audits import area_box, date_order_flag
 from blotter.operators.counts import count_by
-from blotter.operators.joins import small_side
 from blotter.plans.sql import CLEAN, sql_blank, sql_double, sql_fixed_date
 from blotter.session import output_path
 from blotter.sources.complaints import complaints, table
@@ -111,7 +110,7 @@ def area_bounds_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     boroughs = bounds.filter(F.col("pct_min").isNotNull() & F.col("pct_max").isNotNull()).select(
         F.col("area").alias("boro_nm"), "lat_min", "lat_max", "lon_min", "lon_max"
     )
-    pts = _points(complaints(spark, data_dir), "boro_nm").join(small_side(boroughs), "boro_nm", "left")
+    pts = _points(complaints(spark, data_dir), "boro_nm").join(boroughs, "boro_nm", "left")
     lat, lon = F.col("lat"), F.col("lon")
     outside = (
         (lat <= F.col("lat_min")) | (lat >= F.col("lat_max"))

@@ -124,13 +124,14 @@ def paired_daily_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatment minus control complaints per borough for each matched pair of days.
 
     Design 'events' pairs each race calendar row; design 'dst' pairs every daylight day from 2006 on
-    with the standard-time day a week before (spring) or after (autumn). Candidate dates for the
-    daylight design are the start dates seen in the five boroughs.
+    with the standard-time day a week before (spring) or after (autumn). Every date up to the last
+    start date seen in the five boroughs can form a pair, also one without complaints.
     """
     df = complaints(spark, data_dir)
     daily = stage(_daily_borough(df), "daily_borough")
     events = calendar_pairs(table(spark, data_dir, "event_calendar"), presets.RACE_EVENTS)
-    dst = dst_pairs(daily.select("date"), TZ, STD, "2006-01-01")
+    calendar = daily.agg(F.explode(F.sequence(F.lit("2006-01-01").cast("date"), F.max("date"))).alias("date"))
+    dst = dst_pairs(calendar, TZ, STD, "2006-01-01")
     pairs = events.select(F.lit("events").alias("design"), "*").unionByName(
         dst.select(F.lit("dst").alias("design"), "*")
     )
@@ -153,7 +154,8 @@ def paired_hourly_differences(spark: SparkSession, data_dir: str) -> DataFrame:
         pairs.select(F.col("control_date").alias("date"))
     ).distinct()
     pre = _by_date(df, "boro_nm", with_hour=True).join(pair_dates, "date", "left_semi")
-    pre = stage(pre.withColumn("hour", F.coalesce(P.to_int("h"), F.lit(99))), "pair_day_hours")
+    pre = stage(pre.withColumn("hour", F.coalesce(P.to_int("h"), F.lit(99)))
+                .filter("hour BETWEEN 0 AND 24 OR hour = 99"), "pair_day_hours")
     hours_on = pre.select("date", "hour").distinct()
     counts = pre.filter(F.col("k").isin(presets.BOROUGHS)).groupBy(
         F.col("k").alias("borough"), "date", "hour"

@@ -43,12 +43,12 @@ def typed_complaints(df: DataFrame) -> DataFrame:
 
 def ingest_complaints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reads the raw export, drops repeated headers, types every column and writes the typed table
-    partitioned by report year. A rerun replaces the partitions it writes, so rows never double."""
+    partitioned by report year. Each run replaces the whole table, so it holds the rows of its own input."""
     target = out_dir or output_path(spark, "complaints_typed")
     typed = typed_complaints(complaints(spark, data_dir)).withColumn("report_year", F.year("rpt_dt"))
     (
         typed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("report_year")
         .parquet(target)
     )

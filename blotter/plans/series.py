@@ -9,7 +9,6 @@ from blotter import presets
 from blotter.functions import parse as P
 from blotter.operators import series as S
 from blotter.operators.counts import count_by
-from blotter.operators.joins import small_side
 from blotter.operators.reshape import pivot_counts
 from blotter.plans.sql import CLEAN, sql_blank, sql_hour, sql_split_date
 from blotter.session import stage
@@ -139,7 +138,7 @@ def borough_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     df = complaints(spark, data_dir)
     counts = count_by(df, {"borough": P.blank_to_null("boro_nm"), "level": F.col("law_cat_cd")})
     pop = table(spark, data_dir, "borough_population")
-    out = counts.join(small_side(pop), "borough", "left")
+    out = counts.join(pop, "borough", "left")
     return out.select("borough", "level", "n", F.try_divide(F.col("n").cast("double"), F.col("population")).alias("rate"))
 
 

@@ -14,7 +14,7 @@ from blotter.session import output_path
 from blotter.streaming.jobs import run_borough_day_counts, run_quarantine
 
 
-# Export files of the complaint table inside a data folder.
+# The complaint table inside a data folder: single export files, or folders of part files.
 EXPORT_FILES = "complaints*.parquet"
 
 
@@ -27,7 +27,7 @@ def streaming_borough_day_counts(spark: SparkSession, data_dir: str) -> DataFram
     """Running complaint counts per borough and report date as export files arrive."""
     root = _root(spark, "borough_day_counts", data_dir)
     return run_borough_day_counts(
-        spark, data_dir, f"{root}/table", f"{root}/checkpoint", file_pattern=EXPORT_FILES
+        spark, f"{data_dir.rstrip('/')}/{EXPORT_FILES}", f"{root}/table", f"{root}/checkpoint"
     )
 
 
@@ -35,5 +35,5 @@ def streaming_invalid_row_quarantine(spark: SparkSession, data_dir: str) -> Data
     """Rows with an invalid id, start date or report date, routed to quarantine as files arrive."""
     root = _root(spark, "quarantine", data_dir)
     return run_quarantine(
-        spark, data_dir, f"{root}/valid", f"{root}/quarantine", f"{root}/checkpoint", file_pattern=EXPORT_FILES
+        spark, f"{data_dir.rstrip('/')}/{EXPORT_FILES}", f"{root}/valid", f"{root}/quarantine", f"{root}/checkpoint"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; when none is named, a folder under the output root.
 
-    The output root is the shared warehouse folder of the cluster (or ``blotter.output.dir``), never
-    a machine-local temporary folder.
+    Raises RuntimeError on a cluster that names neither a checkpoint folder nor ``blotter.output.dir``,
+    as the default warehouse folder may be one that other machines cannot see.
     """
     found = checkpoint_dir(spark)
     if found:
         return found
+    if not re.match(r"local(\[|$)", spark.sparkContext.master) and not spark.conf.get(OUTPUT_DIR_KEY, None):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     folder = f"{output_root(spark)}/_checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir() or folder
@@ -52,10 +55,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
     Reports that join one aggregate several times would otherwise recompute it (and rescan the
     facts) for every reference. The table goes to a new folder in the shared checkpoint folder, which
-    also cuts the lineage: a lost executor re-reads it instead of recomputing it.
+    also cuts the lineage: a lost executor re-reads it instead of recomputing it. The folder goes when
+    the application ends.
     """
     spark = df.sparkSession
     root = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{root}/staged/{name}-{uuid.uuid4().hex}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     df.write.parquet(path)
     return spark.read.parquet(path)

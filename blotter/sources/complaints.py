@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.operators.joins import small_side
 from blotter.session import stage
 from blotter.schema import COMPLAINT_COLUMNS
 
@@ -39,7 +38,7 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     on their file position (``_metadata.file_path``, ``_metadata.row_index``). The equality filters
     reach the Parquet reader, whose statistics skip every row group without a header line (lowercase
     names sort after the stored values), and the main scan then reads only the columns a report
-    uses. The header positions are broadcast when a bounded count shows they are few.
+    uses. They are few, so their join needs no shuffle of the rows.
     """
     if fmt == "csv":
         df = (
@@ -55,9 +54,8 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
-    # Written once, so the size check and the broadcast do not scan the export twice.
+    # Written first, so the planner knows how small the table is.
     headers = stage(base.filter(is_header_row(COMPLAINT_COLUMNS)).select("_file", "_row"), "header_lines")
-    headers = small_side(headers, 1_000_000)
     return base.join(headers, ["_file", "_row"], "left_anti").drop("_file", "_row")
 
 
@@ -69,16 +67,3 @@ def complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A side table of a data folder by name."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition when the input has fewer partitions than the cluster has cores.
-
-    Per-row work that is CPU-heavy (validators on every cell) is bound by the number of input
-    splits; a few large row groups would leave most cores idle. On inputs with enough splits this
-    returns ``df`` unchanged, so large tables are not shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -1,7 +1,6 @@
 from pyspark.sql import functions as F
 
 from blotter.session import output_root, stage
-from blotter.sources.complaints import spread
 
 
 def test_stage_writes_once_and_reads_back(spark):
@@ -12,14 +11,6 @@ def test_stage_writes_once_and_reads_back(spark):
     assert "Range" not in plan  # the lineage is cut: the staged table is read, not recomputed
 
 
-def test_spread_only_when_input_has_few_partitions(spark):
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(1000).coalesce(1)
-    assert spread(few).rdd.getNumPartitions() == cores
-    many = spark.range(1000).repartition(cores * 2)
-    assert spread(many) is many
-
-
 def test_output_root_prefers_session_setting(spark, scratch_dir):
     spark.conf.set("blotter.output.dir", f"{scratch_dir}/out/")
     try:
