@@ -7,13 +7,16 @@ counts still sum to the input.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import presets
 from blotter.functions import parse as P
 from blotter.operators.cohorts import (
-    calendar_arms, calendar_pairs, dst_pairs, dst_study_arm, paired_differences,
+    calendar_arms, calendar_pairs, dst_pairs, dst_study_arm, paired_differences, paired_hour_differences,
+    shifted_pairs,
 )
 from blotter.operators.stats import one_sample_t_test
 from blotter.session import stage
@@ -120,73 +123,43 @@ def _daily_borough(df: DataFrame) -> DataFrame:
     )
 
 
+def _dst_study_pairs(spark: SparkSession) -> DataFrame:
+    first, last = (F.lit(day).cast("date") for day in presets.STUDY_DAYS)
+    return dst_pairs(spark.range(1).select(F.explode(F.sequence(first, last)).alias("date")), TZ, STD)
+
+
 def paired_daily_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatment minus control complaints per borough for each matched pair of days.
 
-    Design 'events' pairs each race calendar row; design 'dst' pairs every daylight day from 2006 on
-    with the standard-time day a week before (spring) or after (autumn). Every date up to the last
-    start date seen in the five boroughs can form a pair, also one without complaints.
+    Design 'events' pairs each race calendar row; design 'dst' pairs every daylight day of the study
+    years with the standard-time day a week before (spring) or after (autumn), also days without
+    complaints.
     """
-    df = complaints(spark, data_dir)
-    daily = stage(_daily_borough(df), "daily_borough")
-    events = calendar_pairs(table(spark, data_dir, "event_calendar"), presets.RACE_EVENTS)
-    calendar = daily.agg(F.explode(F.sequence(F.lit("2006-01-01").cast("date"), F.max("date"))).alias("date"))
-    dst = dst_pairs(calendar, TZ, STD, "2006-01-01")
-    pairs = events.select(F.lit("events").alias("design"), "*").unionByName(
-        dst.select(F.lit("dst").alias("design"), "*")
-    )
-    diffs = []
-    for design in ("events", "dst"):
-        p = pairs.filter(F.col("design") == design).drop("design")
-        diffs.append(paired_differences(p, daily, presets.BOROUGHS).select(F.lit(design).alias("design"), "*"))
+    daily = stage(_daily_borough(complaints(spark, data_dir)), "daily_borough")
+    designs = {"events": calendar_pairs(table(spark, data_dir, "event_calendar"), presets.RACE_EVENTS),
+               "dst": _dst_study_pairs(spark)}
+    diffs = [paired_differences(pairs, daily, presets.BOROUGHS).select(F.lit(design).alias("design"), "*")
+             for design, pairs in designs.items()]
     return diffs[0].unionByName(diffs[1])
 
 
+def _start_hour(text: str) -> F.Column:
+    """Start hour of a two-character text: 0 to 24, or 99 when it is no integer; other hours are NULL."""
+    hour = F.coalesce(P.to_int(text), F.lit(99))
+    return F.when(hour.between(0, 24) | (hour == 99), hour)
+
+
 def paired_hourly_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatment minus control complaints per borough and start hour for each race pair of days.
 
-    A pair covers the hours seen on either of its two dates. When an hour never occurs on any
-    treatment date, or on any control date, of a borough, its difference is 0 for that borough.
+    A pair covers the hours seen on either of its two dates, in any borough. An hour that only one of
+    the two dates has gives 0 for every borough.
     """
-    df = complaints(spark, data_dir)
     pairs = calendar_pairs(table(spark, data_dir, "event_calendar"), presets.RACE_EVENTS)
-    pair_dates = pairs.select(F.col("treatment_date").alias("date")).unionByName(
-        pairs.select(F.col("control_date").alias("date"))
-    ).distinct()
-    pre = _by_date(df, "boro_nm", with_hour=True).join(pair_dates, "date", "left_semi")
-    pre = stage(pre.withColumn("hour", F.coalesce(P.to_int("h"), F.lit(99)))
-                .filter("hour BETWEEN 0 AND 24 OR hour = 99"), "pair_day_hours")
-    hours_on = pre.select("date", "hour").distinct()
-    counts = pre.filter(F.col("k").isin(presets.BOROUGHS)).groupBy(
-        F.col("k").alias("borough"), "date", "hour"
-    ).agg(F.sum("_n").cast("long").alias("n"))
-
-    pair_hours = (
-        pairs.join(hours_on.withColumnRenamed("date", "treatment_date"), "treatment_date")
-        .select("treatment_date", "control_date", "hour")
-        .unionByName(
-            pairs.join(hours_on.withColumnRenamed("date", "control_date"), "control_date")
-            .select("treatment_date", "control_date", "hour")
-        )
-        .distinct()
-    )
-    grid = pair_hours.select("*", F.explode(F.array(*[F.lit(b) for b in presets.BOROUGHS])).alias("borough"))
-
-    t = counts.select("borough", F.col("date").alias("treatment_date"), "hour", F.col("n").alias("_t"))
-    c = counts.select("borough", F.col("date").alias("control_date"), "hour", F.col("n").alias("_c"))
-    in_t = counts.join(pairs.select(F.col("treatment_date").alias("date")).distinct(), "date", "left_semi") \
-        .select("borough", "hour").distinct().withColumn("_arm_t", F.lit(True))
-    in_c = counts.join(pairs.select(F.col("control_date").alias("date")).distinct(), "date", "left_semi") \
-        .select("borough", "hour").distinct().withColumn("_arm_c", F.lit(True))
-    out = (
-        grid.join(t, ["borough", "treatment_date", "hour"], "left")
-        .join(c, ["borough", "control_date", "hour"], "left")
-        .join(in_t, ["borough", "hour"], "left")
-        .join(in_c, ["borough", "hour"], "left")
-    )
-    both_arms = F.coalesce(F.col("_arm_t"), F.lit(False)) & F.coalesce(F.col("_arm_c"), F.lit(False))
-    diff = F.when(both_arms, F.coalesce(F.col("_t"), F.lit(0)) - F.coalesce(F.col("_c"), F.lit(0))).otherwise(0)
-    return out.select("borough", "treatment_date", "control_date", "hour", diff.cast("long").alias("diff"))
+    pre = _by_date(complaints(spark, data_dir), "boro_nm", with_hour=True).withColumn("hour", _start_hour("h"))
+    hourly = pre.filter("date IS NOT NULL AND hour IS NOT NULL").groupBy(F.col("k").alias("borough"), "date", "hour").agg(
+        F.sum("_n").alias("n"))
+    return paired_hour_differences(pairs, hourly, presets.BOROUGHS)
 
 
 def paired_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,3 +168,35 @@ def paired_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_sample_t_test(diffs, "diff", ["design", "borough"]).select(
         "design", "borough", "n", "mean_diff", "sd", "t", "df", "p_value"
     )
+
+
+def treatment_effect_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """t tests of treatment minus control complaints for every design, by borough and by offense level.
+
+    Designs are the daylight-time weeks ('dst'), the races ('races') and all events together
+    ('all_events'). Days are tested in every design, single hours in the races.
+    """
+    calendar = table(spark, data_dir, "event_calendar")
+    races = calendar_pairs(calendar, presets.RACE_EVENTS)
+    designs = {"dst": _dst_study_pairs(spark), "races": races, "all_events": shifted_pairs(calendar)}
+    dimensions = {"borough": presets.BOROUGHS, "level": presets.LEVELS}
+
+    raw = complaints(spark, data_dir).groupBy(
+        F.col("boro_nm").alias("borough"), F.col("law_cat_cd").alias("level"), F.col("cmplnt_fr_dt").alias("d"),
+        F.substring("cmplnt_fr_tm", 1, 2).alias("h"),
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    dated = raw.select("borough", "level", P.split_real_date("d").alias("date"), _start_hour("h").alias("hour"), "_n")
+    rows = stage(dated.filter("date IS NOT NULL").groupBy("borough", "level", "date", "hour").agg(F.sum("_n").alias("n")),
+                 "study_rows")
+
+    diffs = []
+    for dimension, groups in dimensions.items():
+        tag = lambda df, design, grain: df.select(
+            F.lit(design).alias("design"), F.lit(grain).alias("grain"), F.lit(dimension).alias("dimension"),
+            F.col(dimension).alias("grp"), "diff")
+        daily = rows.groupBy(dimension, "date").agg(F.sum("n").alias("n"))
+        diffs += [tag(paired_differences(pairs, daily, groups, dimension), design, "day") for design, pairs in designs.items()]
+        hourly = rows.filter("hour IS NOT NULL").groupBy(dimension, "date", "hour").agg(F.sum("n").alias("n"))
+        diffs.append(tag(paired_hour_differences(races, hourly, groups, dimension), "races", "hour"))
+    keys = ["design", "grain", "dimension", "grp"]
+    return one_sample_t_test(reduce(DataFrame.unionByName, diffs), "diff", keys).select(*keys, "n", "mean_diff", "t", "p_value")

@@ -7,17 +7,17 @@ stay in a sentinel bucket (0, 99, -9 or -99 as each report states) rather than b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter import presets
 from blotter.functions import parse as P
 from blotter.operators.counts import count_by, count_text, peak_and_trough, presence_counts
 from blotter.plans.sql import CLEAN, sql_blank, sql_fixed_parts, sql_hour, sql_int
-from blotter.sources.complaints import complaints
+from blotter.sources.complaints import complaints, table
 
 
-def _fixed_ymd(raw_date: str):
+def fixed_ymd(raw_date: str):
     """Fixed-position (year, month, day), all 0 when any part fails."""
     m, d, y = P.fixed_date_parts(raw_date)
     ok = P.all_present(m, d, y)
@@ -49,7 +49,7 @@ SELECT {sql_blank('boro_nm')} AS borough, law_cat_cd AS level, count(*) AS n FRO
 
 def year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per start year (fixed positions, 0 for failures), largest first."""
-    y, _, _ = _fixed_ymd("d")
+    y, _, _ = fixed_ymd("d")
     out = count_by(complaints(spark, data_dir), {"year": y}, raw={"d": "cmplnt_fr_dt"})
     return out.orderBy(F.desc("n"), F.asc("year"))
 
@@ -63,7 +63,7 @@ SELECT CASE WHEN {_FOK} THEN {_FY} ELSE 0 END AS year, count(*) AS n FROM c GROU
 
 def month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per start month of year (fixed positions, 0 for failures), largest first."""
-    _, m, _ = _fixed_ymd("d")
+    _, m, _ = fixed_ymd("d")
     out = count_by(complaints(spark, data_dir), {"month": m}, raw={"d": "cmplnt_fr_dt"})
     return out.orderBy(F.desc("n"), F.asc("month"))
 
@@ -74,7 +74,7 @@ SELECT CASE WHEN {_FOK} THEN {_FM} ELSE 0 END AS month, count(*) AS n FROM c GRO
 
 def year_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per start year and month with an unpadded 'year-month' label."""
-    y, m, _ = _fixed_ymd("d")
+    y, m, _ = fixed_ymd("d")
     out = count_by(complaints(spark, data_dir), {"year": y, "month": m}, raw={"d": "cmplnt_fr_dt"})
     return out.select(
         F.concat_ws("-", "year", "month").alias("label"), "year", "month", "n"
@@ -88,7 +88,7 @@ SELECT year || '-' || month AS label, year, month, count(*) AS n FROM k GROUP BY
 
 def day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per start (year, month, day) as parsed, with no calendar check."""
-    y, m, d = _fixed_ymd("d")
+    y, m, d = fixed_ymd("d")
     out = count_by(
         complaints(spark, data_dir), {"year": y, "month": m, "day": d}, raw={"d": "cmplnt_fr_dt"}
     )
@@ -380,7 +380,7 @@ WHERE year > 2009"""
 
 def season_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per meteorological season of the start month, plus their 'total'."""
-    _, m, _ = _fixed_ymd("d")
+    _, m, _ = fixed_ymd("d")
     season = F.lit(None).cast("string")
     for name, months in presets.SEASONS.items():
         season = F.when(m.isin(months), F.lit(name)).otherwise(season)
@@ -412,3 +412,51 @@ def heaped_date_share(spark: SparkSession, data_dir: str) -> DataFrame:
         ).cast("long").alias("n_jan1"),
     )
     return out.withColumn("share_first", F.col("n_first") / F.col("n"))
+
+
+def precinct_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints per precinct, start year and start month, with the borough whose range holds the precinct."""
+    y, m, _ = fixed_ymd("d")
+    counted = count_by(complaints(spark, data_dir), {"precinct": P.to_int("p"), "year": y, "month": m},
+                       raw={"p": "addr_pct_cd", "d": "cmplnt_fr_dt"})
+    ranges = table(spark, data_dir, "area_bounds").filter("pct_min <= pct_max")
+    precincts = ranges.select("area", F.explode(F.sequence("pct_min", "pct_max")).alias("precinct"))
+    boroughs = precincts.groupBy("precinct").agg(F.min("area").alias("borough"))
+    return counted.join(boroughs, "precinct", "left").select("precinct", "borough", "year", "month", "n")
+
+
+PRECINCT_MONTH_COUNTS_SQL = f"""WITH {CLEAN}, k AS (SELECT {sql_int('addr_pct_cd')} AS precinct,
+CASE WHEN {_FOK} THEN {_FY} ELSE 0 END AS year, CASE WHEN {_FOK} THEN {_FM} ELSE 0 END AS month, count(*) AS n
+FROM c GROUP BY ALL)
+SELECT precinct, (SELECT min(area) FROM area_bounds WHERE precinct BETWEEN pct_min AND pct_max) AS borough, year, month, n FROM k"""
+
+
+def monthly_level_trend(spark: SparkSession, data_dir: str, first_year: int = 2006) -> DataFrame:
+    """Complaints per offense level and month from ``first_year`` on, with the sum of twelve months and the
+    fractional change on the same month a year before.
+
+    Both are NULL while the months they need lie before ``first_year``.
+    """
+    y, m, _ = fixed_ymd("d")
+    counted = count_by(complaints(spark, data_dir).filter(F.col("law_cat_cd").isin(presets.LEVELS)),
+                       {"level": F.col("k"), "year": y, "month": m}, raw={"k": "law_cat_cd", "d": "cmplnt_fr_dt"})
+    counted = counted.filter(F.col("month").between(1, 12) & (F.col("year") >= first_year))
+    levels = [F.sum(F.when(F.col("level") == v, F.col("n"))).alias(v) for v in presets.LEVELS]
+    months = counted.groupBy("year", "month").agg(*levels)
+    rows = months.select("year", "month", F.inline(F.array(*[
+        F.struct(F.lit(v).alias("level"), F.coalesce(v, F.lit(0)).alias("n")) for v in presets.LEVELS])))
+    rows = rows.withColumn("at", F.col("year").cast("long") * 12 + F.col("month"))
+    by_month = Window.partitionBy("level").orderBy("at")
+    before = F.nullif(F.sum("n").over(by_month.rangeBetween(-12, -12)), F.lit(0))
+    year_sum = F.when(F.col("at") >= first_year * 12 + 12, F.sum("n").over(by_month.rangeBetween(-11, 0)))
+    return rows.select("level", "year", "month", "n", year_sum.alias("sum12"),
+                       F.try_divide((F.col("n") - before).cast("double"), before).alias("yoy"))
+
+
+MONTHLY_LEVEL_TREND_SQL = f"""WITH {CLEAN}, t AS (SELECT law_cat_cd AS level, {_FY} AS year, {_FM} AS month, count(*) AS n FROM c
+WHERE {_FOK} AND {_FM} BETWEEN 1 AND 12 AND {_FY} >= 2006 AND law_cat_cd IN ('FELONY', 'MISDEMEANOR', 'VIOLATION') GROUP BY ALL),
+g AS (SELECT l.level, d.year, d.month, coalesce(t.n, 0) AS n, d.year::BIGINT * 12 + d.month AS k
+FROM (SELECT DISTINCT year, month FROM t) d CROSS JOIN (SELECT unnest(['FELONY', 'MISDEMEANOR', 'VIOLATION']) AS level) l LEFT JOIN t USING (level, year, month))
+SELECT level, year, month, n,
+CASE WHEN a.k >= 2006 * 12 + 12 THEN (SELECT sum(b.n) FROM g b WHERE b.level = a.level AND b.k BETWEEN a.k - 11 AND a.k) END::BIGINT AS sum12,
+(SELECT (a.n - b.n) / b.n FROM g b WHERE b.level = a.level AND b.k = a.k - 12 AND b.n > 0) AS yoy FROM g a"""

@@ -6,13 +6,14 @@ Zone-level work runs on units: the features of each zoning that received complai
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import presets
 from blotter.functions import parse as P
 from blotter.operators import spatial as G
 from blotter.operators.zones import locate_points
+from blotter.plans.counts import fixed_ymd
 from blotter.session import output_path, stage
 from blotter.sources.complaints import complaints, table
 from blotter.sources.zones import write_zones
@@ -54,6 +55,31 @@ def zone_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("lat_lon", "lat", "lon", "n", "postal_zone", "tract")
 
 
+def postal_zone_years(spark: SparkSession, data_dir: str, year: Column) -> DataFrame:
+    """Complaints per postal zone and ``year``, an expression over the start date text ``d``.
+
+    The complaints are read once: the distinct points come from the same counts.
+    """
+    raw = complaints(spark, data_dir).groupBy(P.blank_to_null("lat_lon").alias("lat_lon"), F.col("cmplnt_fr_dt").alias("d")).agg(
+        F.count("*").alias("_n"))
+    rows = stage(raw.groupBy("lat_lon", year.alias("year")).agg(F.sum("_n").alias("_n")), "point_year_rows")
+    points = points_of(rows.groupBy("lat_lon").agg(F.sum("_n").alias("n")))
+    postal = table(spark, data_dir, "zones").filter(F.col("zoning") == "postal")
+    located = locate_points(points, postal, "lat_lon", {"postal": ("zone_id", presets.POSTAL_NOT_FOUND)})
+    located = located.filter(F.col("zone_id") != presets.POSTAL_NOT_FOUND).select("lat_lon", "zone_id")
+    return rows.join(located, "lat_lon").groupBy("zone_id", "year").agg(F.sum("_n").cast("long").alias("incidents"))
+
+
+def zone_incident_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints per resident for every postal zone and start year; the rate is NULL without residents."""
+    year, _, _ = fixed_ymd("d")
+    incidents = postal_zone_years(spark, data_dir, year).filter("year != 0")
+    residents = table(spark, data_dir, "zone_population").filter("zoning = 'postal'").groupBy("zone_id").agg(
+        F.max("population").alias("population"))
+    rate = F.when(F.col("population") > 0, F.try_divide(F.col("incidents").cast("double"), "population"))
+    return incidents.join(residents, "zone_id", "left").select("zone_id", "year", "incidents", "population", rate.alias("rate"))
+
+
 def zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaint totals per (zoning, zone_id); unmatched points are dropped."""
     za = zone_assignment(spark, data_dir)

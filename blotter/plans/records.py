@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions import parse as P
 from blotter.operators.quantiles import exact_quantiles
 from blotter.schema import COMPLAINT_COLUMNS
-from blotter.session import output_path
+from blotter.session import output_path, stage
 from blotter.sources.complaints import complaints
 
 INTEGER_COLUMNS = ["cmplnt_num", "ky_cd", "pd_cd", "addr_pct_cd", "x_coord_cd", "y_coord_cd"]
@@ -23,10 +23,11 @@ def mdy_date(c) -> F.Column:
     return F.when(c.rlike(MDY_PATTERN), P.split_real_date(c))
 
 
-def typed_complaints(df: DataFrame) -> DataFrame:
+def typed_complaints(df: DataFrame, *more: F.Column) -> DataFrame:
     """Raw text rows with ids, codes and coordinates as numbers and dates as dates.
 
-    Times stay text (hour 24 occurs); other text is kept byte for byte, empty strings as NULL.
+    Times stay text (hour 24 occurs); other text is kept byte for byte, empty strings as NULL. ``more``
+    are further columns to put first.
     """
     cols = []
     for c in COMPLAINT_COLUMNS:
@@ -38,7 +39,7 @@ def typed_complaints(df: DataFrame) -> DataFrame:
             cols.append(mdy_date(c).alias(c))
         else:
             cols.append(P.blank_to_null(c).alias(c))
-    return df.select(*cols)
+    return df.select(*more, *cols)
 
 
 def ingest_complaints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,29 +71,49 @@ def complaint_id_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
-    """One row per id: the version with the latest report date (unparseable dates are oldest)."""
-    rank = F.struct(mdy_date("rpt_dt").isNotNull(), mdy_date("rpt_dt"))
-    row = F.struct(*[F.col(c) for c in COMPLAINT_COLUMNS])
-    per_id = versions.groupBy("cmplnt_num").agg(
-        F.max_by(row, rank).alias("_latest"), F.count(F.lit(1)).cast("long").alias("n_versions")
-    )
+    """One row per id: the version with the latest report date (unparseable dates are oldest).
+
+    Versions of equal date are ordered by their values, so a rerun picks the same one.
+    """
+    newest = F.max(F.struct(mdy_date("rpt_dt").alias("_reported"), F.struct(*COMPLAINT_COLUMNS).alias("row")))
+    per_id = versions.groupBy("cmplnt_num").agg(newest["row"].alias("_latest"), F.count(F.lit(1)).cast("long").alias("n_versions"))
     return per_id.select("_latest.*", "n_versions")
 
 
-def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert by id: the union of a current table and new raw rows, reduced to the latest version."""
-    both = current.select(*COMPLAINT_COLUMNS).unionByName(incoming.select(*COMPLAINT_COLUMNS))
-    return latest_versions(_versions(both)).drop("n_versions")
+def _newest_typed(rows: DataFrame) -> DataFrame:
+    others = [c for c in COMPLAINT_COLUMNS if c != "rpt_dt"]
+    return rows.groupBy("id").agg(F.max(F.struct("rpt_dt", *others)).alias("_row"))
+
+
+def current_complaints(spark: SparkSession, path: str) -> DataFrame:
+    """Current rows of a table that ``upsert_complaints`` keeps: the latest version of each id."""
+    return _newest_typed(spark.read.parquet(path)).select("id", "_row.*").select("id", *COMPLAINT_COLUMNS)
+
+
+def upsert_complaints(raw: DataFrame, path: str) -> None:
+    """Merges raw rows, typed, into the table at ``path`` by id; the later report date wins.
+
+    Only rows that are new or newer than the table's are appended, and readers take the latest of each id,
+    so a merge rewrites nothing and repeating it adds nothing. ``id`` is the id's exact text, as some are no
+    numbers; rows without one are left out.
+    """
+    spark = raw.sparkSession
+    new = _newest_typed(typed_complaints(raw, P.blank_to_null("cmplnt_num").alias("id")).filter("id IS NOT NULL"))
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        known = _newest_typed(spark.read.parquet(path)).withColumnRenamed("_row", "_known")
+        new = new.join(known, "id", "left").filter("_known IS NULL OR _row > _known").drop("_known")
+        new = stage(new, "changed_complaints")
+    new.select("id", "_row.*").select("id", *COMPLAINT_COLUMNS).write.mode("append").parquet(path)
 
 
 def complaint_latest_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merges repeated and revised records into one current row per complaint id.
 
-    The current rows are written as the typed complaint table keyed by id.
+    The current rows are merged by id into the typed table of all complaints loaded so far.
     """
-    latest = latest_versions(_versions(complaints(spark, data_dir)))
-    target = out_dir or output_path(spark, "complaints_current")
-    typed_complaints(latest).write.mode("overwrite").parquet(target)
+    latest = stage(latest_versions(_versions(complaints(spark, data_dir))), "latest_versions")
+    upsert_complaints(latest, out_dir or output_path(spark, "complaints_current"))
     return latest.select("cmplnt_num", "rpt_dt", "n_versions")
 
 

@@ -3,6 +3,8 @@ zones, and relating ridership change to complaint change per zone."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,11 +15,13 @@ from blotter.operators.series import period_change
 from blotter.operators.stats import linear_fit, pearson_test
 from blotter.operators.text import clean_count, fold_row_pairs, split_station_label
 from blotter.operators.zones import locate_points
-from blotter.plans.geo import points_of
+from blotter.plans.counts import fixed_ymd
+from blotter.plans.geo import points_of, postal_zone_years
 from blotter.session import stage
 from blotter.sources.complaints import complaints, table
 
 YEARS = list(range(2010, 2016))
+EARTH_METRES = 6_371_000.0
 
 
 def parse_ridership(raw: DataFrame) -> DataFrame:
@@ -73,9 +77,16 @@ def station_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return locate_stations(table(spark, data_dir, "entrances"), table(spark, data_dir, "zones"))
 
 
-def zone_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints per postal zone and start year, for the years that ridership covers."""
+    years = postal_zone_years(spark, data_dir, P.fixed_year("d"))
+    return stage(years.filter(F.col("year").between(YEARS[0], YEARS[-1])), "zone_years")
+
+
+def zone_panel(spark: SparkSession, data_dir: str, incidents: DataFrame | None = None) -> DataFrame:
     """Per postal zone and year 2010-2015: riders of uniquely matched stations and complaint totals,
-    with their year-on-year fractional changes."""
+    with their year-on-year fractional changes. ``incidents`` are those of ``zone_years`` if at hand."""
+    incidents = incidents or zone_years(spark, data_dir)
     stations = station_zones(spark, data_dir)
     unique = stations.groupBy("station").agg(
         F.count(F.lit(1)).alias("_pairs"), F.first("zone_id").alias("zone_id")
@@ -84,17 +95,6 @@ def zone_panel(spark: SparkSession, data_dir: str) -> DataFrame:
         "zone_id", "year"
     ).agg(F.sum("riders").cast("long").alias("riders"))
 
-    # One scan: rows per (point text, start year); the distinct points come from the same table.
-    per_point_year = stage(complaints(spark, data_dir).groupBy(
-        P.blank_to_null("lat_lon").alias("lat_lon"), P.fixed_year("cmplnt_fr_dt").alias("year")
-    ).agg(F.count(F.lit(1)).alias("_n")), "point_year_rows")
-    points = points_of(per_point_year.groupBy("lat_lon").agg(F.sum("_n").cast("long").alias("n")))
-    postal = table(spark, data_dir, "zones").filter(F.col("zoning") == "postal")
-    located = locate_points(points, postal, "lat_lon", {"postal": ("zone_id", presets.POSTAL_NOT_FOUND)})
-    located = located.filter(F.col("zone_id") != presets.POSTAL_NOT_FOUND).select("lat_lon", "zone_id")
-    incidents = per_point_year.join(located, "lat_lon") \
-        .groupBy("zone_id", "year").agg(F.sum("_n").cast("long").alias("incidents"))
-
     panel = riders.filter(F.col("riders").isNotNull() & F.col("year").between(YEARS[0], YEARS[-1])).join(
         incidents, ["zone_id", "year"], "left"
     ).withColumn("incidents", F.coalesce("incidents", F.lit(0)).cast("long"))
@@ -145,6 +145,74 @@ def ridership_incident_regression(
     return corr.join(fit, "model", "left")
 
 
+def ridership_lead_lag_study(
+    spark: SparkSession, data_dir: str, min_totals: tuple[int, ...] = (0, 1000), lags: tuple[int, ...] = (-1, 0, 1), limit: float = 0.25,
+) -> DataFrame:
+    """Relates ridership change in a year to complaint change ``lag`` years later, per postal zone.
+
+    Each of ``min_totals`` keeps the zones with at least so many complaints in all years. Changes of
+    ``limit`` or more take no part. There is a row for each total and lag, also without pairs.
+    """
+    incidents = zone_years(spark, data_dir)
+    panel = zone_panel(spark, data_dir, incidents)
+    totals = incidents.groupBy("zone_id").agg(F.sum("incidents").alias("total"))
+    small = lambda df, c: df.filter(F.abs(c) < limit).select("zone_id", "year", c)
+    each = lambda values: F.explode(F.array(*[F.lit(v) for v in values]))
+    riders = small(panel, "rider_change").withColumn("lag", each(lags)).withColumn("year", F.col("year") + F.col("lag"))
+    pairs = riders.join(small(panel, "incident_change"), ["zone_id", "year"]).join(totals, "zone_id", "left").fillna(0, ["total"])
+    pairs = stage(pairs.withColumn("min_total", each(min_totals)).filter("total >= min_total"), "change_pairs")
+
+    keys = ["min_total", "lag"]
+    fit = linear_fit(pairs, "rider_change", "incident_change", keys).select(*keys, "slope", "intercept")
+    test = pearson_test(pairs, "incident_change", "rider_change", keys).select(*keys, "n", "r", "p_value")
+    rows = spark.range(1).select(each(min_totals).alias("min_total")).select("min_total", each(lags).alias("lag"))
+    out = rows.join(test, keys, "left").join(fit, keys, "left").fillna(0, ["n"])
+    return out.select(*keys, "n", "slope", "intercept", "r", "p_value")
+
+
+def near_stations(points: DataFrame, entrances: DataFrame, metres: float, cell: float = 0.0025) -> DataFrame:
+    """Distinct (station, lat_lon) of ``points`` (lat_lon, lat, lon) at most ``metres`` from an entrance.
+
+    Entrances list the grid cells that their circle can touch and points fall in one, so both meet in an
+    equi-join. Distances follow a sphere.
+    """
+    reach = math.degrees(metres / EARTH_METRES) * 1.001
+    # Meridians draw together towards the poles, so a circle spans more degrees of longitude there.
+    wide = F.least(F.lit(180.0), F.try_divide(F.lit(reach), F.cos(F.radians(F.least(F.abs("e_lat") + reach, F.lit(89.9))))))
+    cells = lambda c, r: F.explode(F.sequence(F.floor((F.col(c) - r) / cell).cast("long"), F.floor((F.col(c) + r) / cell).cast("long")))
+    doors = entrances.select("station", F.col("lat").alias("e_lat"), F.col("lon").alias("e_lon")).distinct()
+    doors = doors.withColumn("cx", cells("e_lon", wide)).withColumn("cy", cells("e_lat", F.lit(reach)))
+    placed = points.filter("abs(lat) <= 90 AND abs(lon) <= 180").select("lat_lon", "lat", "lon",
+        F.floor(F.col("lon") / cell).cast("long").alias("cx"), F.floor(F.col("lat") / cell).cast("long").alias("cy"))
+    half = lambda a, b: F.pow(F.sin(F.radians(F.col(a) - F.col(b)) / 2), 2)
+    chord = half("lat", "e_lat") + F.cos(F.radians("lat")) * F.cos(F.radians("e_lat")) * half("lon", "e_lon")
+    distance = 2 * EARTH_METRES * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    return placed.join(doors, ["cx", "cy"]).filter(distance <= metres).select("station", "lat_lon").distinct()
+
+
+def station_incident_rates(spark: SparkSession, data_dir: str, metres: float = 250.0) -> DataFrame:
+    """Complaints within ``metres`` of each station's entrances per year, and per million riders.
+
+    A complaint counts once for every station it is near. Riders are NULL for names that the ridership
+    table has not exactly once.
+    """
+    year, _, _ = fixed_ymd("d")
+    raw = complaints(spark, data_dir).groupBy(P.blank_to_null("lat_lon").alias("lat_lon"), F.col("cmplnt_fr_dt").alias("d")).agg(
+        F.count("*").alias("_n"))
+    rows = raw.groupBy("lat_lon", year.alias("year")).agg(F.sum("_n").alias("_n")).filter(F.col("year").between(YEARS[0], YEARS[-1]))
+    rows = stage(rows, "point_year_rows")
+    entrances = table(spark, data_dir, "entrances")
+    near = near_stations(points_of(rows.groupBy("lat_lon").agg(F.sum("_n").alias("n"))), entrances, metres)
+    incidents = near.join(rows, "lat_lon").groupBy("station", "year").agg(F.sum("_n").alias("incidents"))
+
+    riders = ridership_parse(spark, data_dir).groupBy("station", "year").agg(
+        F.count_distinct("station_no").alias("_stations"), F.max("riders").alias("riders")).filter("_stations = 1")
+    grid = entrances.select("station").distinct().select("station", F.explode(F.array(*[F.lit(y) for y in YEARS])).alias("year"))
+    out = grid.join(incidents, ["station", "year"], "left").join(riders, ["station", "year"], "left").fillna(0, ["incidents"])
+    rate = F.try_divide(1e6 * F.col("incidents"), F.col("riders"))
+    return out.select("station", "year", "incidents", "riders", rate.alias("per_million"))
+
+
 def duplicate_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station names shared by several (station, line) pairs of the entrances.
 

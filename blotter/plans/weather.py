@@ -51,3 +51,8 @@ def weather_count_correlation(
     long = stage(long, "series_weather")
     tested = spearman_test(long, "x", "y", ["series", "measure"])
     return tested.select("series", "measure", "n", "rho", "p_value")
+
+
+def snowfall_count_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman correlation of each daily complaint series with snowfall."""
+    return weather_count_correlation(spark, data_dir, ("snowfall",)).select("series", "n", "rho", "p_value")

@@ -24,6 +24,9 @@ REPORT_YEARS = (2006, 2015)
 RACE_EVENTS = ["harbor_marathon", "river_half"]
 ALL_EVENTS = ["harbor_marathon", "river_half", "march_parade", "veterans_parade"]
 
+# First and last day of the daylight-time study.
+STUDY_DAYS = ("2006-01-01", "2015-12-31")
+
 # Jurisdictions compared against all others.
 JURISDICTION_TARGETS = ["METRO NORTH", "STATN IS RAPID TRANS"]
 
