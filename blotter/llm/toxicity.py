@@ -130,6 +130,13 @@ def _distinct(row: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return row[new], hashes[new]
 
 
+def _parts(columns: list[np.ndarray], rows: int = 2048) -> Iterator[tuple[slice, np.ndarray]]:
+    """The matrix of ``columns`` as numbers, some rows at a time, so that the whole never stands in memory."""
+    for begin in range(0, len(columns[0]), rows):
+        part = slice(begin, begin + rows)
+        yield part, np.column_stack([c[part] for c in columns]).astype(np.float32)
+
+
 def label_posteriors(votes: np.ndarray, label: np.ndarray, rounds: int = 10) -> np.ndarray:
     """Probability that each labelled text is toxic, from a generative model of votes and label.
 
@@ -138,41 +145,41 @@ def label_posteriors(votes: np.ndarray, label: np.ndarray, rounds: int = 10) ->
     class explains share one voice: each one's say is divided by the sum of its correlations within classes.
     The label does not follow from the text, so it keeps its whole say.
     """
-    silent = votes.sum(1) == 0
-    everything = np.column_stack([votes, silent, label > 0, label <= 0]).astype(np.float32)
-    together = (everything.T @ everything).astype(float) / len(everything)
+    everything = [votes, ~votes.any(1), label > 0, label <= 0]
+    together = sum(x.T @ x for _, x in _parts(everything)).astype(float) / len(votes)
     belief = np.where(label > 0, 0.95, 0.05)
     for _ in range(rounds):
-        classes = np.stack([1 - belief, belief], 1).astype(np.float32)
-        speaks = (classes.T @ everything + 0.1) / (classes.sum(0)[:, None] + 1)
+        classes = np.stack([1 - belief, belief], 1)
+        spoken = sum(classes[part].T @ x for part, x in _parts(everything))
+        speaks = (spoken + 0.1) / (classes.sum(0)[:, None] + 1)
         # Covariance of what the classes leave unexplained, without building the residuals.
-        explained = (everything.T @ classes / len(everything)) @ speaks
-        spread = together - explained - explained.T + speaks.T @ (classes.T @ classes / len(everything)) @ speaks
+        explained = (spoken.T / len(votes)) @ speaks
+        spread = together - explained - explained.T + speaks.T @ (classes.T @ classes / len(votes)) @ speaks
         spread += 1e-9 * np.eye(len(spread))
         deviation = np.sqrt(np.maximum(np.diag(spread), 1e-9))
         related = spread / np.outer(deviation, deviation)
         say = 1 / np.maximum(np.where(related >= RELATED, related, 0).sum(1), 1)
         say[-3:] = 1
         prior = np.clip(belief.mean(), 1e-4, 1 - 1e-4)
-        logit = np.log(prior / (1 - prior)) + everything @ (say * np.log(speaks[1] / speaks[0]))
+        evidence = say * np.log(speaks[1] / speaks[0])
+        logit = np.log(prior / (1 - prior)) + np.concatenate([x @ evidence for _, x in _parts(everything)])
         belief = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return belief
 
 
-def fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds: int = 15) -> np.ndarray:
+def fit_linear(columns: list[np.ndarray], target: np.ndarray, penalty: float = 1.0, rounds: int = 15) -> np.ndarray:
     """Weights of a logistic regression on probabilities, with a constant last, by Newton's method."""
-    x = np.column_stack([x, np.ones(len(x), np.float32)])
-    ridge = np.full(x.shape[1], penalty)
+    columns = [*columns, np.ones(len(target), bool)]
+    ridge = np.full(sum(c.shape[1] if c.ndim > 1 else 1 for c in columns), penalty)
     ridge[-1] = 1e-3
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(len(ridge))
     for _ in range(rounds):
-        guess = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (guess - target) + ridge * weights
-        certain = np.maximum(guess * (1 - guess), 1e-6).astype(x.dtype)
-        bend = np.diag(ridge)
-        for part in range(0, len(x), 2048):
-            own = x[part: part + 2048]
-            bend = bend + (own * certain[part: part + 2048, None]).T @ own
+        slope, bend = ridge * weights, np.diag(ridge)
+        for part, x in _parts(columns):
+            guess = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            certain = np.maximum(guess * (1 - guess), 1e-6).astype(x.dtype)
+            slope = slope + x.T @ (guess - target[part])
+            bend = bend + (x * certain[:, None]).T @ x
         weights = weights - np.linalg.solve(bend, slope)
     return weights
 
@@ -187,17 +194,20 @@ def fit_toxicity(labelled: DataFrame) -> tuple[Voters, np.ndarray]:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(0)):
-                x = voters.features(block).astype(np.float32)
+                x = voters.features(block)
+                votes = np.packbits(x[:, : voters.count] > 0, axis=1)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([row.tobytes() for row in x], pa.binary()), batch.column(1).slice(block.first_row, len(block))],
-                    names=["x", "label"])
+                    pa.array([row.tobytes() for row in votes], pa.binary()), pa.array(x[:, -2]), pa.array(x[:, -1]),
+                    batch.column(1).slice(block.first_row, len(block))], names=["votes", "hits", "share", "label"])
 
-    rows: pd.DataFrame = labelled.select("text", "label").mapInArrow(measure, "x binary, label int").toPandas()
+    rows: pd.DataFrame = labelled.select("text", "label").mapInArrow(
+        measure, "votes binary, hits double, share double, label int").toPandas()
     label = (rows["label"].to_numpy() > 0).astype(float)
     if len(np.unique(label)) < 2:
         return voters, np.append(np.full(voters.count, 3.0), [0, 0, -2.0])
-    x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), -1)
-    return voters, fit_linear(x, label_posteriors(x[:, : voters.count], label))
+    packed = np.frombuffer(b"".join(rows["votes"]), np.uint8).reshape(len(rows), -1)
+    votes = np.unpackbits(packed, axis=1, count=voters.count).astype(bool)
+    return voters, fit_linear([votes, rows[["hits", "share"]].to_numpy()], label_posteriors(votes, label))
 
 
 def score_toxicity(docs: DataFrame, model: tuple[Voters, np.ndarray], text_column: str = "text",
