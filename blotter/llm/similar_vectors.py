@@ -25,6 +25,8 @@ COSINE = 0.93
 NEAREST = 4
 SHARED = 1
 MOST_PIVOTS = 4096
+#: No two pivots are more similar than this.
+APART = 0.8
 SHARE_ROWS = 1024
 
 
@@ -34,6 +36,20 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def spread_out(pivots: np.ndarray, apart: float = APART) -> np.ndarray:
+    """The unit vectors that are no closer than the cosine ``apart`` to an earlier one that stays.
+
+    A large group of similar vectors so has one pivot or few, which all its members are listed under. With
+    many pivots inside the group, two members could each have others as their nearest.
+    """
+    waiting, kept = np.ones(len(pivots), bool), []
+    for k, pivot in enumerate(pivots):
+        if waiting[k]:
+            kept.append(k)
+            waiting &= pivots @ pivot <= apart
+    return pivots[kept]
+
+
 def _compare(cosine: float, shared: int):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         pivot, low, high = (int(rows[c].iloc[0]) for c in ("pivot", "low", "high"))
@@ -72,7 +88,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE, nearest: int = N
     those that are null, zero, not finite or of another length than the pivots, link with nothing.
 
     The pivots are a random sample of about half the square root of the number of vectors, at most
-    ``MOST_PIVOTS``; all vectors are listed. Pairs that share fewer than ``shared`` of their ``nearest``
+    ``MOST_PIVOTS``, without those similar to others; all vectors are listed. Pairs that share fewer than ``shared`` of their ``nearest``
     pivots are missed, which is rare for similar ones; no link is wrong.
     """
     ship_package(vectors.sparkSession)
@@ -84,7 +100,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE, nearest: int = N
     found = held.select(F.lit(0).cast("long").alias("row"), F.lit(0).cast("long").alias("links"), F.lit(0).cast("long").alias("star")).limit(0)
     if len(sample):
         length = sample["vector"].map(len).mode()[0]
-        pivots = unit(matrix(sample["vector"][sample["vector"].map(len) == length]))
+        pivots = spread_out(unit(matrix(sample["vector"][sample["vector"].map(len) == length])))
         nearest = min(nearest, len(pivots))
         listed = listed.filter(F.size("vector") == int(length))
 

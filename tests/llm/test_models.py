@@ -37,6 +37,17 @@ def test_similar_vectors(table, vectors):
     assert similar_vectors.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_links_within_a_large_group(spark):
+    """Half of the vectors are slightly different copies of one."""
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(8000, 64))
+    x[::2] = x[0] + 0.25 * rng.normal(size=(4000, 64))
+    table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    links = similar_vectors.unit(x) @ similar_vectors.unit(x).T >= 0.93
+    found = similar_vectors.similar_vectors(table).agg({"n_links": "sum"}).first()[0]
+    assert 0.99 * (links.sum() - len(x)) <= found <= links.sum() - len(x)
+
+
 @pytest.mark.parametrize("shard_rows", [40, 1000])
 def test_highest_products(table, vectors, shard_rows):
     x = np.floor(256 * np.array([v for _, v, _ in vectors], np.float64))
