@@ -58,12 +58,13 @@ def _compare(cosine: float, shared: int):
         if not n or not m:
             return pd.DataFrame({"row": [], "links": [], "star": []}, dtype="int64")
         a, b = np.stack(one["nearest"].to_numpy()), np.stack(two["nearest"].to_numpy())
-        common, first = np.zeros((n, m), np.int8), np.full((n, m), MOST_PIVOTS, np.int32)
+        none = np.iinfo(np.int32).max
+        common, first = np.zeros((n, m), np.int8), np.full((n, m), none, np.int32)
         for i in range(a.shape[1]):
             for j in range(b.shape[1]):
                 same = a[:, i, None] == b[None, :, j]
                 common += same
-                np.minimum(first, np.where(same, a[:, i, None], MOST_PIVOTS), out=first)
+                np.minimum(first, np.where(same, a[:, i, None], none), out=first)
         linked = (common >= shared) & (first == pivot) & (unit(matrix(one["vector"])) @ unit(matrix(two["vector"])).T >= cosine)
         left, right = one["row"].to_numpy(), two["row"].to_numpy()
         if low == high:
@@ -82,33 +83,35 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE, nearest: int = N
                     label_column: str = "label") -> DataFrame:
     """One row per vector: its id, ``n_links``, ``component_id`` and ``kept``.
 
-    Vectors link when their labels are equal and their cosine, in double precision, is at least
+    Vectors link when their labels and lengths are equal and their cosine, in double precision, is at least
     ``cosine``. ``n_links`` counts the other rows a vector links with, ``component_id`` is the smallest id
     that links lead to, and ``kept`` tells whether that is the vector's own. Vectors with a null label, and
-    those that are null, zero, not finite or of another length than the pivots, link with nothing.
+    those that are null, zero or not finite, link with nothing.
 
-    The pivots are a random sample of about half the square root of the number of vectors, at most
-    ``MOST_PIVOTS``, without those similar to others; all vectors are listed. Pairs that share fewer than ``shared`` of their ``nearest``
-    pivots are missed, which is rare for similar ones; no link is wrong.
+    The pivots of each length are a random sample of about half the square root of the number of its
+    vectors, at most ``MOST_PIVOTS``, without those similar to others; all vectors are listed. Pairs that
+    share fewer than ``shared`` of their ``nearest`` pivots are missed, which is rare for similar ones; no
+    link is wrong.
     """
     ship_package(vectors.sparkSession)
     held = numbered(vectors, id_column, vector_column, F.col(label_column).alias("label"))
     listed = held.filter(F.col("vector").isNotNull() & F.col("label").isNotNull()
                          & F.exists("vector", lambda x: x != 0)).select("row", "label", "vector")
-    wanted = int(min(MOST_PIVOTS, max(nearest, round(listed.count() ** 0.5 / 2))))
-    sample = listed.orderBy(F.xxhash64("row")).limit(wanted).select("vector").toPandas()
+    # Pivots of all lengths are numbered on, so a list holds vectors of one length.
+    pivots, numbers = {}, 0
+    for length, n in listed.groupBy(F.size("vector")).count().collect():
+        wanted = int(min(MOST_PIVOTS, max(nearest, round(n ** 0.5 / 2))))
+        sample = listed.filter(F.size("vector") == length).orderBy(F.xxhash64("row")).limit(wanted).select("vector").toPandas()
+        pivots[length] = numbers, spread_out(unit(matrix(sample["vector"])))
+        numbers += len(pivots[length][1])
     found = held.select(F.lit(0).cast("long").alias("row"), F.lit(0).cast("long").alias("links"), F.lit(0).cast("long").alias("star")).limit(0)
-    if len(sample):
-        length = sample["vector"].map(len).mode()[0]
-        pivots = spread_out(unit(matrix(sample["vector"][sample["vector"].map(len) == length])))
-        nearest = min(nearest, len(pivots))
-        listed = listed.filter(F.size("vector") == int(length))
-
+    if pivots:
         def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                if len(frame):
-                    order = np.argsort(-(unit(matrix(frame["vector"])) @ pivots.T), 1, kind="stable")
-                    yield frame.assign(nearest=list(order[:, :nearest].astype(np.int32)))
+                for length, rows in frame.groupby(frame["vector"].map(len)):
+                    before, own = pivots[length]
+                    order = np.argsort(-(unit(matrix(rows["vector"])) @ own.T), 1, kind="stable")
+                    yield rows.assign(nearest=list((order[:, :nearest] + before).astype(np.int32)))
 
         schema = listed.withColumn("nearest", F.array(F.lit(0))).schema
         described = stage(listed.mapInPandas(describe, schema), "described")

@@ -37,6 +37,12 @@ def test_similar_vectors(table, vectors):
     assert similar_vectors.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_link(spark):
+    rows = [(k, [1.0, float(k % 2)] + [0.0] * (k % 3), 1) for k in range(24)]
+    found = similar_vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {tuple(r)[:3] for r in found.collect()} == {(k, 3, k % 6) for k in range(24)}
+
+
 def test_links_within_a_large_group(spark):
     """Half of the vectors are slightly different copies of one."""
     rng = np.random.default_rng(9)
