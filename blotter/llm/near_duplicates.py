@@ -1,11 +1,14 @@
 """Near duplicates among documents, by weighted similarity of their word shingles.
 
 A document is a weighted set of five-word shingles: how often each occurs, times its inverse document
-frequency. Improved consistent weighted sampling draws a signature from each set, in which two
+frequency among distinct texts. Improved consistent weighted sampling draws a signature from each set, in which two
 documents agree as often as they are similar. Documents that agree on a whole band of a signature are
 compared by exact weighted Jaccard similarity, first with one document of the band's bucket; then
 those still outside the bucket's main group are compared with all others of the bucket. Groups are the connected
 components of the links found.
+
+A large group of texts that all differ a little makes the shingles they share common, and so light. Pairs
+therefore also link when the plain Jaccard similarity of their distinct shingles suffices.
 """
 
 from __future__ import annotations
@@ -64,7 +67,9 @@ def frequency_class(names: np.ndarray) -> np.ndarray:
 
 
 def inverse_frequencies(texts: DataFrame, size: int) -> np.ndarray:
-    """Inverse document frequency of each class of shingles, over all rows of ``texts`` (text).
+    """Inverse document frequency of each class of shingles, over the distinct ``texts`` (key, text).
+
+    Copies do not count, or a text with many would lose the weight that tells it from others.
 
     Tasks send fixed-size counters, which are summed by part of the table; only the sums, whose number
     does not depend on the data, reach the driver.
@@ -95,7 +100,7 @@ def inverse_frequencies(texts: DataFrame, size: int) -> np.ndarray:
                                 "seen": [x[1].tobytes() for x in sums.values()]})
 
     schema = "part int, documents long, seen binary"
-    sums = texts.select("text").mapInArrow(count, schema).repartition("part").mapInPandas(add, schema).collect()
+    sums = texts.dropDuplicates(["key"]).select("text").mapInArrow(count, schema).repartition("part").mapInPandas(add, schema).collect()
     seen, documents = np.zeros((_CHUNKS, part)), 1
     for row in sums:
         seen[row["part"]], documents = np.frombuffer(row["seen"], np.int64), row["documents"]
@@ -132,7 +137,7 @@ def signatures(names: np.ndarray, weights: np.ndarray, first: np.ndarray, sample
 
 
 def _compare(idf: np.ndarray, similarity: float):
-    """Links between a group's centre and its members whose weighted Jaccard similarity suffices."""
+    """Links between a group's centre and its members whose weighted or plain Jaccard similarity suffices."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         centre = int(rows["centre"].iloc[0])
@@ -151,6 +156,8 @@ def _compare(idf: np.ndarray, similarity: float):
         shared = np.bincount(member, common * weight, len(sets))
         total = np.bincount(member, count * weight, len(sets)) + (own_count * idf[frequency_class(own)].astype(np.float64)).sum()
         alike = shared >= similarity * (total - shared)
+        shared = np.bincount(member, common > 0, len(sets))
+        alike |= shared >= similarity * (np.bincount(member, minlength=len(sets)) + len(own) - shared)
         return pd.DataFrame({"a": np.full(int(alike.sum()), centre), "b": others["key"].to_numpy()[alike]})
 
     return compare
@@ -241,7 +248,9 @@ def _links_apart(apart: DataFrame, sets: DataFrame, idf, similarity: float) -> D
         if not len(left) or not len(right):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         read = lambda frame: [np.frombuffer(x, np.uint32) for x in frame["names"]]
-        linked = similar_pairs(read(left), read(right), idf.value, similarity)
+        one, two = read(left), read(right)
+        linked = similar_pairs(one, two, idf.value, similarity)
+        linked |= similar_pairs([np.unique(x) for x in one], [np.unique(x) for x in two], np.ones_like(idf.value), similarity)
         linked &= left["component"].to_numpy()[:, None] != right["component"].to_numpy()[None, :]
         nodes = np.concatenate([left["key"].to_numpy(), right["key"].to_numpy()])
         reached = np.concatenate(stars(linked, left["key"].to_numpy(), right["key"].to_numpy()))
@@ -302,8 +311,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, similarity
                           id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: its id, ``key`` (equal for equal texts) and ``group_id``.
 
-    ``group_id`` is the smallest id among the documents that links of at least ``similarity`` connect,
-    itself included. Words are runs of letters and digits, without regard to case. Equal texts always
+    ``group_id`` is the smallest id among the documents that links of at least ``similarity``, weighted or
+    plain, connect, itself included. Words are runs of letters and digits, without regard to case. Equal texts always
     share a group; null texts and texts without words are in a group of their own kind only if equal.
     """
     texts = _keyed(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), "text")

@@ -145,6 +145,24 @@ def test_near_duplicates(docs, nothing, rows):
     assert near_duplicates.drop_near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("changed", [1, 200])
+def test_near_copies_of_a_frequent_text(spark, changed):
+    """A third of the documents are one text, of which some have another word in one place."""
+    common = words(5, 100)
+    texts = [" ".join([*common[:50], f"other{k}", *common[51:]] if k < changed else common) for k in range(200)]
+    texts += [" ".join(words(k, 100)) for k in range(100, 500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert groups == {k: 0 if k < 200 else k for k in range(600)}
+
+
+def test_copies_do_not_change_frequencies(spark):
+    texts = spark.createDataFrame([(k, " ".join(words(k, 50))) for k in range(20)], "key long, text string")
+    copies = texts.union(texts.filter("key < 3")).union(texts.filter("key = 1"))
+    found = [near_duplicates.inverse_frequencies(x, 5) for x in (texts, copies)]
+    assert (found[0] == found[1]).all()
+
+
 def test_block_comparison_is_weighted_jaccard():
     rng = np.random.default_rng(6)
     idf = rng.random(1 << near_duplicates.FREQUENCY_BITS, np.float32) + 0.5
