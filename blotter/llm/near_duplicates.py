@@ -309,9 +309,9 @@ def _keyed(docs: DataFrame, text_column: str) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: float = SIMILARITY,
                           id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: its id, ``key`` (equal for equal texts) and ``group_id``.
+    """One row per document: its id, ``key`` (equal for equal texts), ``component`` and ``group_id``.
 
-    ``group_id`` is the smallest id among the documents that links of at least ``similarity``, weighted or
+    ``component`` tells groups apart even where documents share an id or have none. ``group_id`` is the smallest id among the documents that links of at least ``similarity``, weighted or
     plain, connect, itself included. Words are runs of letters and digits, without regard to case. Equal texts always
     share a group; null texts and texts without words are in a group of their own kind only if equal.
     """
@@ -320,19 +320,21 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, similarity
     ids = texts.select("id", "key").join(groups, F.col("key") == F.col("node"), "left")
     ids = stage(ids.select("id", "key", F.coalesce("component", "key").alias("component")), "ids")
     least = ids.groupBy("component").agg(F.min("id").alias("group_id"))
-    return ids.join(least, "component").select(F.col("id").alias(id_column), "key", "group_id")
+    return ids.join(least, "component").select(F.col("id").alias(id_column), "key", "component", "group_id")
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: float = SIMILARITY,
                          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest id.
 
-    Of repeated rows with that id, one stays. Columns are those of ``docs``.
+    Documents without an id come last, and of repeated rows with that id one stays. Documents of different groups stay
+    even if they share an id. Columns are those of ``docs``.
     """
     groups = near_duplicate_groups(docs, size, similarity, id_column, text_column)
-    kept = groups.filter(F.col(id_column).eqNullSafe(F.col("group_id"))).groupBy("group_id").agg(F.min("key").alias("kept_key"))
+    first = F.min(F.struct(F.col(id_column).isNull(), F.col(id_column).alias("kept_id"), F.col("key").alias("kept_key")))
+    kept = groups.groupBy("component").agg(first.alias("first")).select("first.kept_id", "first.kept_key")
     whole = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.xxhash64(F.col(text_column).cast("string")).alias("key"))
-    joined = whole.join(kept, whole["id"].eqNullSafe(kept["group_id"]) & (whole["key"] == kept["kept_key"]))
+    joined = whole.join(kept, whole["id"].eqNullSafe(kept["kept_id"]) & (whole["key"] == kept["kept_key"]))
     first = Window.partitionBy("id", "key").orderBy("id", "key")
     return joined.withColumn("nth", F.row_number().over(first)).filter("nth = 1").select("row.*")
 

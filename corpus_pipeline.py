@@ -23,8 +23,8 @@ def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
     model = toxicity.fit_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = toxicity.score_toxicity(docs, model, score_column="toxicity_score")
-    return scored.filter("toxicity_score < 0.5").select(*docs.columns)
+    score = "_".join([*docs.columns, "toxicity"])  # a name that no column has
+    return toxicity.score_toxicity(docs, model, score_column=score).filter(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

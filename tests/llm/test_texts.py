@@ -145,6 +145,14 @@ def test_near_duplicates(docs, nothing, rows):
     assert near_duplicates.drop_near_duplicates(nothing).count() == 0
 
 
+def test_unrelated_documents_stay(spark):
+    """Also if they share an id or have none."""
+    rows = [(doc_id, " ".join(words(k, 50))) for k, doc_id in enumerate([None, None, 5, 5, 6])]
+    docs = spark.createDataFrame([*rows, *rows[1:4], (7, rows[0][1])], "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(7, rows[0][1]), *rows[1:]], key=str)
+
+
 @pytest.mark.parametrize("changed", [1, 200])
 def test_near_copies_of_a_frequent_text(spark, changed):
     """A third of the documents are one text, of which some have another word in one place."""
