@@ -25,7 +25,7 @@ from blotter.llm.workers import ship_package
 from blotter.session import stage
 
 #: Distinct words that a task counts before it hands their counts on.
-TASK_WORDS = 200_000
+TASK_WORDS = 50_000
 SHORTEST_WORD = 4
 #: From this length on, half a word is rare enough to be found by itself, and a prefix could have too many bigrams.
 LONG_WORD = 64

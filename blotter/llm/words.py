@@ -35,8 +35,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
     if len(_powers[0]) < n:
+        size = max(n, 2 * len(_powers[0]))
         for k, base in enumerate((_BASE, _BASE_INVERSE)):
-            steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
+            steps = np.full(size, base, np.uint64)
             steps[0] = 1
             _powers[k] = np.multiply.accumulate(steps)
     return _powers[0][:n], _powers[1][:n]
