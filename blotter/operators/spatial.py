@@ -1,8 +1,8 @@
 """Spatial weights and autocorrelation over zone units.
 
 Units are rows (zoning, feature_no, value). Weights are an edge table (zoning, src, dst, w). All
-statistics are joins and aggregations over those two tables; permutation tests generate their
-shuffles with a seeded hash, so results do not depend on partitioning and can be recomputed after
+statistics are joins and aggregations over those two tables; permutation tests compute their
+shuffles from a seed, so results do not depend on partitioning and can be recomputed after
 a lost executor.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.shuffle import shuffled_place
 from blotter.session import stage
 
 
@@ -78,13 +79,19 @@ def global_moran(units: DataFrame, weights: DataFrame, value: str) -> DataFrame:
     return out.select("zoning", "n", "s0", i.alias("moran_i"), F.try_divide(F.lit(-1.0), F.col("n") - 1).alias("expected"))
 
 
-def _permutation_positions(units: DataFrame, permutations: int, seed: int) -> DataFrame:
-    """(zoning, perm, feature_no, pos): a seeded random ordering of the units for each permutation."""
-    perms = units.select("zoning", "feature_no", F.explode(F.sequence(F.lit(1), F.lit(permutations))).alias("perm"))
-    key = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("zoning"), F.col("perm"), F.col("feature_no")))
-    w = Window.partitionBy("zoning", "perm").orderBy(key, F.col("feature_no"))
-    # Written once: the tests read the orderings several times.
-    return stage(perms.withColumn("pos", F.row_number().over(w) - 1), "permutation_positions")
+def _numbered(units: DataFrame) -> DataFrame:
+    """Adds ``place``, from 0 by feature number within a zoning."""
+    return units.withColumn("place", F.row_number().over(Window.partitionBy("zoning").orderBy("feature_no")).cast("long") - 1)
+
+
+def _every_permutation(df: DataFrame, permutations: int, seed: int) -> DataFrame:
+    """Repeats ``df`` for each permutation, with the ``key`` that names its shuffle.
+
+    The few rows there are at first would stay in few tasks, so they are dealt out again.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    every = df.withColumn("perm", F.explode(F.sequence(F.lit(1), F.lit(permutations)))).repartition(tasks, "zoning", "perm")
+    return every.withColumn("key", F.xxhash64(F.lit(seed), "zoning", "perm"))
 
 
 def _pseudo_p(greater_equal: F.Column, permutations: int) -> F.Column:
@@ -93,27 +100,25 @@ def _pseudo_p(greater_equal: F.Column, permutations: int) -> F.Column:
 
 def global_moran_test(units: DataFrame, weights: DataFrame, value: str,
                       permutations: int = 999, seed: int = 12345) -> DataFrame:
-    """Permutation test of global Moran's I: values are reallocated among units, weights fixed."""
+    """Permutation test of global Moran's I: values are reallocated among units, weights fixed.
+
+    The unit at a place gets the value from where the permutation puts that place, which is computed for
+    both ends of each pair of neighbours, so no ordering of the units is sorted, written or joined.
+    """
     observed = global_moran(units, weights, value)
-    c = stage(centered(units, value), "centered_units")
-    idx = c.withColumn("idx", F.row_number().over(Window.partitionBy("zoning").orderBy("feature_no")) - 1)
-    pos = _permutation_positions(idx.select("zoning", "feature_no"), permutations, seed)
-    # In permutation p the unit with index i receives the z of the unit drawn to position i.
-    source = pos.join(idx.select("zoning", "feature_no", "z"), ["zoning", "feature_no"])
-    dest = idx.select("zoning", F.col("feature_no").alias("unit"), F.col("idx").alias("pos"))
-    shuffled = stage(source.join(dest, ["zoning", "pos"]).select("zoning", "perm", "unit", F.col("z").alias("pz")),
-                     "shuffled_values")
-    zs = shuffled.select("zoning", "perm", F.col("unit").alias("src"), F.col("pz").alias("z_src"))
-    zd = shuffled.select("zoning", "perm", F.col("unit").alias("dst"), F.col("pz").alias("z_dst"))
-    edges = weights.select("zoning", "src", "dst", "w")
-    per_perm = zs.join(edges, ["zoning", "src"]).join(zd, ["zoning", "perm", "dst"]).groupBy("zoning", "perm").agg(
-        F.sum(F.col("w") * F.col("z_src") * F.col("z_dst")).alias("_num")
-    )
-    ss = c.groupBy("zoning").agg(F.first("ss").alias("_ss"), F.first("n").alias("_n"))
-    s0 = weights.groupBy("zoning").agg(F.sum("w").alias("_s0"))
-    sims = per_perm.join(ss, "zoning").join(s0, "zoning").withColumn(
-        "i_sim", F.try_divide(F.col("_n") * F.col("_num"), F.col("_s0") * F.col("_ss"))
-    )
+    c = stage(_numbered(centered(units, value)), "centered_units")
+    end = lambda column, name: c.select("zoning", F.col("feature_no").alias(column), F.col("place").alias(name))
+    # Both directions of an edge multiply the same two values.
+    pairs = weights.join(end("src", "i"), ["zoning", "src"]).join(end("dst", "j"), ["zoning", "dst"]).groupBy(
+        "zoning", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j")).agg(F.sum("w").alias("w"))
+    per = c.groupBy("zoning").agg(F.first("n").alias("n"), F.first("ss").alias("ss"))
+    drawn = _every_permutation(pairs.join(per.select("zoning", "n"), "zoning"), permutations, seed)
+    drawn = drawn.select("zoning", "perm", "w", *(shuffled_place(F.col(x), F.col("n"), F.col("key")).alias(x) for x in "ij"))
+    for x in "ij":
+        drawn = drawn.join(c.select("zoning", F.col("place").alias(x), F.col("z").alias(f"z_{x}")), ["zoning", x])
+    sims = drawn.groupBy("zoning", "perm").agg(F.sum(F.col("w") * F.col("z_i") * F.col("z_j")).alias("_num"))
+    s0 = weights.groupBy("zoning").agg(F.sum("w").alias("s0"))
+    sims = sims.join(per, "zoning").join(s0, "zoning").withColumn("i_sim", F.try_divide(F.col("n") * F.col("_num"), F.col("s0") * F.col("ss")))
     cmp = sims.join(observed.select("zoning", "moran_i"), "zoning").groupBy("zoning", "moran_i").agg(
         F.count_if(F.col("i_sim") >= F.col("moran_i") - 1e-12).alias("_g")
     )
@@ -138,37 +143,30 @@ def local_moran_test(units: DataFrame, weights: DataFrame, value: str,
 
     For each unit its value stays put and its k neighbours are drawn without replacement from the
     other n - 1 units. One random ordering of all units per permutation serves every unit: a unit
-    takes the first k units of the ordering, stepping over itself. Prefix sums of z along each
-    ordering give the drawn sums, so the cost is permutations x units, not permutations x pairs.
+    takes the first k units of the ordering, stepping over itself. So only as many units are drawn as
+    the largest number of neighbours takes, and one more; their running sums serve every unit.
+    A unit without neighbours draws what it has, so all its draws reach its own statistic.
     """
-    lm = local_moran(units, weights, value)
     degree = weights.groupBy("zoning", F.col("src").alias("feature_no")).agg(F.count(F.lit(1)).alias("k"))
-    base = stage(lm.join(degree, ["zoning", "feature_no"], "left").withColumn("k", F.coalesce("k", F.lit(0))),
-                 "local_moran_base")
-    maxdeg = base.groupBy("zoning").agg(F.max("k").alias("_maxk"))
-
-    pos = _permutation_positions(base.select("zoning", "feature_no"), permutations, seed)
-    pos = pos.join(base.select("zoning", "feature_no", "z"), ["zoning", "feature_no"])
-    w_prefix = Window.partitionBy("zoning", "perm").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = (
-        pos.join(maxdeg, "zoning")
-        .filter(F.col("pos") <= F.col("_maxk") + 1)
-        .withColumn("before", F.coalesce(F.sum("z").over(w_prefix), F.lit(0.0)))
-        .select("zoning", "perm", F.col("pos").alias("m"), "before", F.col("z").alias("z_at"))
-    )
-    own = pos.select("zoning", "perm", "feature_no", F.col("pos").alias("own_pos"))
-    focal = base.filter(F.col("k") > 0).select("zoning", "feature_no", "k", "z", "n", "ss", "local_i")
-    draws = own.join(focal, ["zoning", "feature_no"])
-    pk = prefix.select("zoning", "perm", F.col("m").alias("k"), F.col("before").alias("s_k"),
-                       F.col("z_at").alias("z_k"))
-    draws = draws.join(pk, ["zoning", "perm", "k"])
-    # First k positions hold the focal unit: take k + 1 positions and remove the focal value.
-    drawn_sum = F.when(F.col("own_pos") < F.col("k"), F.col("s_k") + F.col("z_k") - F.col("z")).otherwise(F.col("s_k"))
+    base = local_moran(units, weights, value).join(degree, ["zoning", "feature_no"], "left")
+    base = stage(_numbered(base.withColumn("k", F.coalesce("k", F.lit(0)))), "local_moran_base")
+
+    turns = base.groupBy("zoning", "n").agg(F.max("k").alias("most")).select("zoning", "n", F.explode(F.sequence(F.lit(0).cast("long"), "most")).alias("turn"))
+    drawn = _every_permutation(turns, permutations, seed).select(
+        "zoning", "perm", "turn", shuffled_place(F.col("turn"), F.col("n"), F.col("key")).alias("place"))
+    before = Window.partitionBy("zoning", "perm").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    drawn = drawn.join(base.select("zoning", "place", F.col("z").alias("z_at")), ["zoning", "place"])
+    drawn = stage(drawn.withColumn("sum_before", F.coalesce(F.sum("z_at").over(before), F.lit(0.0))), "drawn_units")
+
+    focal = base.filter("k > 0").select("zoning", "feature_no", "place", "k", "z", "n", "ss", "local_i")
+    sums = drawn.select("zoning", "perm", F.col("turn").alias("k"), "sum_before", "z_at")
+    draws = focal.join(sums, ["zoning", "k"]).join(drawn.select("zoning", "perm", "place", "turn"), ["zoning", "perm", "place"], "left")
+    # A unit among the first k draws takes one more and leaves itself out.
+    drawn_sum = F.when(F.col("turn") < F.col("k"), F.col("sum_before") + F.col("z_at") - F.col("z")).otherwise(F.col("sum_before"))
     sim = F.try_divide((F.col("n") - 1) * F.col("z") * (drawn_sum / F.col("k")), F.col("ss"))
-    g = draws.groupBy("zoning", "feature_no").agg(F.count_if(sim >= F.col("local_i") - 1e-12).alias("_g"))
-    out = base.join(g, ["zoning", "feature_no"], "left")
-    p = F.when(F.col("k") > 0, _pseudo_p(F.coalesce(F.col("_g"), F.lit(0)), permutations))
-    return out.withColumn("p_sim", p).drop("_g")
+    reached = draws.groupBy("zoning", "feature_no").agg(F.count_if(sim >= F.col("local_i") - 1e-12).alias("_g"))
+    out = base.join(reached, ["zoning", "feature_no"], "left")
+    return out.withColumn("p_sim", _pseudo_p(F.coalesce("_g", F.lit(permutations)), permutations)).drop("_g", "place")
 
 
 def hot_cold_spots(tested: DataFrame, alpha: float = 0.01) -> DataFrame:

@@ -1,6 +1,10 @@
+import itertools
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions.shuffle import shuffled
 from blotter.operators import spatial as G
 from blotter.operators.zones import locate_points
 
@@ -139,6 +143,44 @@ def test_permutation_tests_are_deterministic_and_bounded(spark):
     assert la == lb and all(0.01 <= p <= 0.5 for p in la.values())
 
 
+@pytest.mark.parametrize("size", [1, 2, 5, 9, 206])
+def test_shuffles_are_even_permutations_of_all_places(size):
+    keys = 3000
+    found = shuffled(np.tile(np.arange(size), keys), np.full(keys * size, size), np.repeat(np.arange(keys), size)).reshape(keys, size)
+    assert (np.sort(found, 1) == np.arange(size)).all()
+    counts = np.stack([np.bincount(found[:, k], minlength=size) for k in range(size)])
+    expected = keys / size
+    assert ((counts - expected) ** 2 / expected).sum() < (size - 1) ** 2 + 5 * size + 5
+
+
+def test_global_test_matches_numpy_over_the_same_shuffles(spark):
+    units, v = _grid_units(spark)
+    weights = G.row_standardize(G.queen_neighbors(units))
+    got = G.global_moran_test(units.drop("geometry"), weights, "value", permutations=199, seed=7).first()
+    keys = [r[0] for r in spark.range(1, 200).orderBy("id").select(F.xxhash64(F.lit(7), F.lit("g"), F.col("id").cast("int"))).collect()]
+    w, z = _dense_weights(), v - v.mean()
+    moran = lambda x: 9 / w.sum() * (x @ w @ x) / (x @ x)
+    sims = [moran(z[shuffled(np.arange(9), np.full(9, 9), np.full(9, key, np.int64))]) for key in keys]
+    reached = sum(s >= moran(z) - 1e-12 for s in sims)
+    assert got.p_sim == (min(reached, 199 - reached) + 1) / 200
+
+
+def test_local_test_is_near_the_exact_probabilities(spark):
+    """All ways to draw a unit's neighbours from the others, counted out; a unit far off has none."""
+    units, v = _grid_units(spark)
+    far = spark.createDataFrame([("g", 9, [[square(9.0, 9.0, 10.0, 10.0)]], 1)], units.schema)
+    units = units.union(far)
+    weights = G.row_standardize(G.queen_neighbors(units))
+    tested = {r.feature_no: r for r in G.hot_cold_spots(G.local_moran_test(units.drop("geometry"), weights, "value")).collect()}
+    z = np.append(v, 1) - np.append(v, 1).mean()
+    for unit, own in enumerate(_dense_weights() > 0):
+        others = np.delete(z, unit)
+        sums = np.array([sum(x) for x in itertools.combinations(others, int(own.sum()))]) * z[unit]
+        reached = (sums >= z[:9][own].sum() * z[unit] - 1e-9).mean()
+        assert abs(tested[unit].p_sim - min(reached, 1 - reached)) < 0.05
+    assert (tested[9].p_sim, tested[9].quadrant, tested[9].spot) == (0.001, 3, 2)
+
+
 def test_connected_components_match_union_find(spark):
     edges = [(1, 2), (2, 3), (5, 6), (7, 7), (9, 8), (3, 4), (10, 11), (11, 12), (12, 10)]
     nodes = sorted({n for e in edges for n in e} | {20})
