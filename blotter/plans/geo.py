@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from blotter import presets
 from blotter.functions import parse as P
 from blotter.operators import spatial as G
+from blotter.operators.nearest_zones import nearest_zones
+from blotter.operators.reshape import backfill_lookup
 from blotter.operators.zones import locate_points
 from blotter.plans.counts import fixed_ymd
 from blotter.session import output_path, stage
@@ -55,6 +57,37 @@ def zone_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("lat_lon", "lat", "lon", "n", "postal_zone", "tract")
 
 
+def _zone_entries() -> Column:
+    """One (zoning, zone_id, missing) entry per zoning of an assigned point, so that one pass serves all."""
+    return F.array(*[
+        F.struct(F.lit(zoning).alias("zoning"), F.col(col).alias("zone_id"), F.lit(missing).alias("missing"))
+        for zoning, (col, missing) in ZONINGS.items()
+    ])
+
+
+def unmatched_point_repair(spark: SparkSession, data_dir: str, limit: float = 1000.0, lookup_dir: str | None = None,
+                           totals_dir: str | None = None) -> DataFrame:
+    """The nearest zone of complaint points in no zone, if it is at most ``limit`` metres away.
+
+    Also writes the zones of all points with these labels in place, and the complaints per zone that follow.
+    """
+    assigned = stage(zone_assignment(spark, data_dir), "assigned_points")
+    unmatched = assigned.select("lat_lon", "lat", "lon", "n", F.inline(_zone_entries())).filter("zone_id = missing")
+    nearest = nearest_zones(unmatched, table(spark, data_dir, "zones"), "lat_lon").withColumnRenamed("zone_id", "nearest")
+    repaired = stage(unmatched.join(nearest, ["zoning", "lat_lon"]).select(
+        "zoning", "lat_lon", "n", F.when(F.col("distance") <= limit, F.col("nearest")).otherwise(F.col("missing")).alias("zone_id"),
+        F.floor("distance").alias("distance_m")), "repaired_points")
+
+    lookup = assigned
+    for zoning, (col, missing) in ZONINGS.items():
+        retry = repaired.filter(F.col("zoning") == zoning).select("lat_lon", F.col("zone_id").alias(col))
+        lookup = backfill_lookup(lookup, retry, ["lat_lon"], col, [missing])
+    lookup_dir = lookup_dir or output_path(spark, "point_zones")
+    lookup.write.mode("overwrite").parquet(lookup_dir)
+    assigned_totals(spark.read.parquet(lookup_dir)).write.mode("overwrite").parquet(totals_dir or output_path(spark, "repaired_zone_totals"))
+    return repaired
+
+
 def postal_zone_years(spark: SparkSession, data_dir: str, year: Column) -> DataFrame:
     """Complaints per postal zone and ``year``, an expression over the start date text ``d``.
 
@@ -80,19 +113,18 @@ def zone_incident_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.join(residents, "zone_id", "left").select("zone_id", "year", "incidents", "population", rate.alias("rate"))
 
 
-def zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complaint totals per (zoning, zone_id); unmatched points are dropped."""
-    za = zone_assignment(spark, data_dir)
-    # One pass over the assignment: each point contributes one (zoning, zone) entry per zoning.
-    entries = F.array(*[
-        F.struct(F.lit(zoning).alias("zoning"), F.col(col).alias("zone_id"), F.lit(missing).alias("missing"))
-        for zoning, (col, missing) in ZONINGS.items()
-    ])
-    long = za.select("n", F.inline(entries)).filter(F.col("zone_id") != F.col("missing"))
+def assigned_totals(assigned: DataFrame) -> DataFrame:
+    """Complaint totals per (zoning, zone_id) of assigned points; those in no zone are dropped."""
+    long = assigned.select("n", F.inline(_zone_entries())).filter(F.col("zone_id") != F.col("missing"))
     totals = long.groupBy("zoning", "zone_id").agg(F.sum("n").cast("long").alias("incidents"))
     return totals.filter(F.col("incidents") > 0)
 
 
+def zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaint totals per (zoning, zone_id); unmatched points are dropped."""
+    return assigned_totals(zone_assignment(spark, data_dir))
+
+
 def _units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone features of each zoning with a complaint total, as (zoning, feature_no, zone_id, borough,
     geometry, value). Materialised once, since every statistic joins it several times."""
