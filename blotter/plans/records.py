@@ -9,7 +9,8 @@ from blotter.functions import parse as P
 from blotter.operators.quantiles import exact_quantiles
 from blotter.schema import COMPLAINT_COLUMNS
 from blotter.session import output_path, stage
-from blotter.sources.complaints import complaints
+from blotter.sources.complaints import RAW_SCHEMA, complaints, is_header_row
+from blotter.sources.sinks import read_in_order, read_side_table, write_in_order
 
 INTEGER_COLUMNS = ["cmplnt_num", "ky_cd", "pd_cd", "addr_pct_cd", "x_coord_cd", "y_coord_cd"]
 DECIMAL_COLUMNS = ["latitude", "longitude"]
@@ -136,6 +137,20 @@ def describe_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("column_name", "count", "mean", "sd", "min", "q25", "median", "q75", "max")
 
 
+def ordered_complaint_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes all complaints as delimited text files in order of report date, and reads them back in order."""
+    target = out_dir or output_path(spark, "complaints_by_report_date")
+    rows = complaints(spark, data_dir).select(*(F.nullif(c, F.lit("")).alias(c) for c in COMPLAINT_COLUMNS))
+    write_in_order(rows, target, [mdy_date("rpt_dt").asc_nulls_first(), *(F.col(c).asc_nulls_first() for c in COMPLAINT_COLUMNS)])
+    return read_in_order(spark, target, RAW_SCHEMA)
+
+
+def import_complaint_files(spark: SparkSession, path: str) -> DataFrame:
+    """Complaints from comma-separated files; records without 24 fields are whole in ``broken_record``. Repeated header lines go."""
+    rows = read_side_table(spark, path, RAW_SCHEMA, broken="broken_record")
+    return rows.filter(~is_header_row(COMPLAINT_COLUMNS))
+
+
 def approx_distinct_points_by_precinct(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct point texts per precinct (HyperLogLog++, relative error ``rsd``)."""
     df = complaints(spark, data_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter import presets
 from blotter.functions import parse as P
+from blotter.operators.names import near_names, plain_name
 from blotter.operators.reshape import duplicate_keys
 from blotter.operators.series import period_change
 from blotter.operators.stats import linear_fit, pearson_test
@@ -77,6 +78,30 @@ def station_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return locate_stations(table(spark, data_dir, "entrances"), table(spark, data_dir, "zones"))
 
 
+def station_match_candidates(spark: SparkSession, data_dir: str, edits: int = 2) -> DataFrame:
+    """The station entrances that each ridership station most likely belongs to, despite spelling differences.
+
+    The best candidate has the fewest edits, then the most routes in common, then the first name and line.
+    """
+    stations = parse_ridership(table(spark, data_dir, "ridership_raw")).filter(F.col("year") == YEARS[0])
+    stations = stage(stations.select("station_no", "station", "routes", plain_name(F.col("station")).alias("name")), "ridership_stations")
+    entrances = table(spark, data_dir, "entrances")
+    # An entrance without routes still makes a candidate.
+    lines = entrances.groupBy("station", "line").agg(F.array_distinct(F.flatten(F.collect_list("routes"))).alias("line_routes"))
+    lines = stage(lines.select(F.col("station").alias("match_station"), F.col("line").alias("match_line"), "line_routes", plain_name(F.col("station")).alias("match_name")), "station_lines")
+
+    near = near_names(stations.select("name").filter("name IS NOT NULL"), lines.select(F.col("match_name").alias("name")), edits)
+    shared = F.size(F.array_remove(F.array_intersect("routes", "line_routes"), "0"))
+    pairs = stations.join(near, F.col("name") == F.col("left")).join(lines, F.col("right") == F.col("match_name"))
+    best = pairs.groupBy("station_no").agg(F.min(F.struct("edits", (-shared).alias("fewer"), "match_station", "match_line")).alias("best"))
+    zones = locate_stations(entrances, table(spark, data_dir, "zones")).select(
+        F.col("station").alias("match_station"), F.col("line").alias("match_line"), "zone_id")
+    matched = best.select("station_no", "best.match_station", "best.match_line", "best.edits", (-F.col("best.fewer")).alias("shared_routes"))
+    matched = matched.join(zones, ["match_station", "match_line"], "left")
+    return stations.select("station_no", "station").join(matched, "station_no", "left").select(
+        "station_no", "station", "match_station", "match_line", "edits", "shared_routes", "zone_id")
+
+
 def zone_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per postal zone and start year, for the years that ridership covers."""
     years = postal_zone_years(spark, data_dir, P.fixed_year("d"))

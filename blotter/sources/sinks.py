@@ -1,10 +1,11 @@
-"""Writing result tables."""
+"""Delimited text and Parquet tables: writing results, reading side tables and exports."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -26,11 +27,49 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", single_file: boo
         raise ValueError(f"fmt must be 'csv' or 'parquet', not {fmt!r}")
 
 
+#: Fields are quoted by double quotes, which are doubled inside; all else stands for itself.
+QUOTING = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_side_table(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = True,
-                    keep: Sequence[str] | None = None) -> DataFrame:
-    """Reads a delimited side table (covariates, saved counts) with an explicit schema.
+                    keep: Sequence[str] | None = None, broken: str | None = None) -> DataFrame:
+    """Reads delimited text (covariates, saved counts, exports) with an explicit schema.
+
+    ``keep`` names the columns to return, dropping junk columns such as an exported row index. Values can hold
+    line breaks, so each file is read by one task. With ``broken``, a record with too few or too many fields has its whole text
+    in that column and nulls in all others; the column is null for the rest. So has one with a value of another type
+    than its column, if the query uses that column.
+    """
+    schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    names = schema.names
+    reader = spark.read.options(header=header, multiLine=True, lineSep="\n", **QUOTING)
+    if broken:
+        # Without pruning, the fields of every record are counted, whichever columns a query uses.
+        reader = reader.options(columnNameOfCorruptRecord=broken, columnPruning=False)
+        schema = T.StructType([*schema.fields, T.StructField(broken, T.StringType())])
+    df = reader.schema(schema).csv(path)
+    if broken:
+        df = df.select(*(F.when(F.col(broken).isNull(), F.col(name)).alias(name) for name in names), broken)
+    return df.select(*keep, *([broken] if broken else [])) if keep else df
 
-    ``keep`` names the columns to return, dropping junk columns such as an exported row index.
+
+def write_in_order(df: DataFrame, path: str, order: Sequence[Column]) -> None:
+    """Writes delimited text files that follow one another in ``order`` by name, replacing earlier files.
+
+    Each task sorts and writes one range of the rows. Where many rows are equal, their position among the input
+    spreads them over several ranges.
     """
-    df = spark.read.schema(schema).option("header", header).csv(path)
-    return df.select(*keep) if keep else df
+    place = "_".join([*df.columns, "place"])  # a name that no column has
+    numbered = df.withColumn(place, F.monotonically_increasing_id())
+    numbered.orderBy(*order, place).drop(place).write.mode("overwrite").options(header=True, quoteAll=True, **QUOTING).csv(path)
+
+
+def read_in_order(spark: SparkSession, path: str, schema: T.StructType, number: str = "line_no") -> DataFrame:
+    """The rows of files written by ``write_in_order``, numbered from 1 through all files by name. Empty text is null."""
+    file, place = (f"{'_'.join(schema.names)}_{x}" for x in ("file", "place"))
+    rows = read_side_table(spark, path, schema).select(
+        *(F.nullif(name, F.lit("")).alias(name) for name in schema.names), F.col("_metadata.file_name").alias(file), F.monotonically_increasing_id().alias(place))
+    sizes = rows.groupBy(file).count()
+    before = F.coalesce(F.sum("count").over(Window.orderBy(file).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    within = F.row_number().over(Window.partitionBy(file).orderBy(place))
+    return rows.join(sizes.select(file, before.alias(number)), file).withColumn(number, F.col(number) + within).select(number, *schema.names)
