@@ -1,66 +1,67 @@
-"""Exact order statistics without gathering a column into one task.
+"""Exact order statistics without sorting or gathering a column.
 
-Values are first reduced to (group, value, count). Those rows are range-partitioned and sorted,
-each partition computes its local running counts in an Arrow batch, and a tiny table of
-per-partition totals turns local ranks into global ones. Only the rows that hold a wanted rank
-are kept.
+Values are first reduced to (group, value, count). The range of a group's values is cut into buckets, and the
+counts tell which bucket holds a wanted rank; only that bucket is cut again, until it has few enough distinct values
+to put in order.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Sequence
 
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.session import stage
 
-# Python workers receive this module's functions by value, so executors need no installed package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+BUCKETS = 4096
+#: Distinct values that one task puts in order.
+ORDERED_VALUES = 100_000
+
+
+def value_counts(df: DataFrame, group: str, value: str) -> DataFrame:
+    """(g, v, c): how often each value occurs per group, written once. NULL values are skipped."""
+    counts = df.filter(F.col(value).isNotNull()).groupBy(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
+    return stage(counts.agg(F.count(F.lit(1)).alias("c")), "value_counts")
 
 
-def _local_running(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    pdf = pdf.sort_values(["g", "v"], kind="mergesort")
-    pdf["upto"] = pdf.groupby("g", sort=False)["c"].cumsum()
-    yield pdf
+def _narrowed(counts: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` (g, rank, low, high, before, values) with the range cut to the bucket that holds the rank."""
+    ranges = targets.select("g", "low", "high", "before").distinct()
+    # Halves, as the width of the range itself can be beyond the largest number.
+    share = F.try_divide(F.col("v") / 2 - F.col("low") / 2, F.col("high") / 2 - F.col("low") / 2)
+    bucket = F.least(F.floor(F.coalesce(share, F.lit(0.0)) * BUCKETS), F.lit(BUCKETS - 1))
+    inside = counts.join(ranges, "g").filter("v BETWEEN low AND high").groupBy("g", "low", "before", bucket.alias("bucket")).agg(
+        F.sum("c").alias("c"), F.count("*").alias("values"), F.min("v").alias("first"), F.max("v").alias("last"))
+    upto = F.col("before") + F.sum("c").over(Window.partitionBy("g", "low", "before").orderBy("bucket"))
+    buckets = inside.withColumn("upto", upto).drop("before")
+    holds = (F.col("rank") < F.col("upto")) & (F.col("rank") >= F.col("upto") - F.col("c"))
+    return targets.select("g", "rank", "low").join(buckets, ["g", "low"]).filter(holds).select(
+        "g", "rank", F.col("first").alias("low"), F.col("last").alias("high"), (F.col("upto") - F.col("c")).alias("before"), "values")
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
     """(group, p, q): quantile ``p`` of ``value`` per group, linear interpolation between order
     statistics at position p * (count - 1). NULL values are skipped."""
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vc = df.filter(F.col(value).isNotNull()).groupBy(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    ranged = vc.repartitionByRange(parts, "g", "v").withColumn("pid", F.spark_partition_id())
-    # Written once: the plan reads it three times, and each reading must see the same partitions.
-    local = stage(ranged.mapInPandas(_local_running, "g string, v double, c long, pid int, upto long"), "running_counts")
-    totals = local.groupBy("pid", "g").agg(F.sum("c").alias("t"))
-    w = Window.partitionBy("g").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("off", F.coalesce(F.sum("t").over(w), F.lit(0))).select("pid", "g", "off")
-    n = totals.groupBy("g").agg(F.sum("t").alias("n"))
-    ranked = local.join(offsets, ["pid", "g"]).select(
-        "g", "v", (F.col("off") + F.col("upto") - F.col("c")).alias("first_rank"),
-        (F.col("off") + F.col("upto") - 1).alias("last_rank"),
-    )
-    wanted = n.select("g", "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-    wanted = wanted.withColumn("pos", F.col("p") * (F.col("n") - 1))
-    wanted = wanted.withColumn("lo", F.floor("pos").cast("long")).withColumn("hi", F.ceil("pos").cast("long"))
-    targets = wanted.select("g", "p", "pos", F.explode(F.array("lo", "hi")).alias("rank")).distinct()
-    hits = targets.join(
-        ranked, (targets["g"] == ranked["g"]) & (targets["rank"] >= ranked["first_rank"]) & (targets["rank"] <= ranked["last_rank"])
-    ).select(targets["g"], "p", "pos", "rank", "v")
-    lo = hits.select("g", "p", "pos", F.col("rank").alias("lo"), F.col("v").alias("v_lo"))
-    hi = hits.select("g", "p", F.col("rank").alias("hi"), F.col("v").alias("v_hi"))
-    both = wanted.join(lo, ["g", "p", "pos", "lo"]).join(hi, ["g", "p", "hi"])
+    return counted_quantiles(value_counts(df, group, value), group, probs)
+
+
+def counted_quantiles(counts: DataFrame, group: str, probs: Sequence[float]) -> DataFrame:
+    """``exact_quantiles`` of the values in ``counts``, which ``value_counts`` made."""
+    per = counts.groupBy("g").agg(F.sum("c").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"), F.count("*").alias("values"))
+    wanted = per.withColumn("p", F.explode(F.array(*map(F.lit, map(float, probs))))).withColumn("pos", F.col("p") * (F.col("n") - 1))
+    wanted = stage(wanted.withColumns({"lo": F.floor("pos"), "hi": F.ceil("pos")}), "wanted_ranks")
+    targets = wanted.select("g", F.explode(F.array("lo", "hi")).alias("rank"), "low", "high", F.lit(0).cast("long").alias("before"), "values").distinct()
+    while not targets.filter(F.col("values") > ORDERED_VALUES).isEmpty():
+        targets = stage(_narrowed(counts, targets), "rank_buckets")
+
+    ranges = targets.select("g", "low", "high", "before").distinct()
+    inside = counts.join(ranges, "g").filter("v BETWEEN low AND high")
+    upto = F.col("before") + F.sum("c").over(Window.partitionBy("g", "low", "before").orderBy("v"))
+    ordered = inside.select("g", "v", "c", "low", upto.alias("upto"))
+    holds = (F.col("rank") < F.col("upto")) & (F.col("rank") >= F.col("upto") - F.col("c"))
+    hits = targets.select("g", "rank", "low").join(ordered, ["g", "low"]).filter(holds).select("g", "rank", "v")
+    for end in ("lo", "hi"):
+        wanted = wanted.join(hits.select("g", F.col("rank").alias(end), F.col("v").alias(f"v_{end}")), ["g", end])
     q = F.col("v_lo") + (F.col("pos") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))
-    return both.select(F.col("g").alias(group), "p", q.alias("q"))
+    return wanted.select(F.col("g").alias(group), "p", q.alias("q"))

@@ -7,7 +7,7 @@ box, the island box and each borough's box from ``area_bounds``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import presets
@@ -24,9 +24,11 @@ def _date_audit(
     both_in_range: bool, name: str, listing_dir: str | None,
 ) -> DataFrame:
     years = presets.OCCURRENCE_YEARS
-    df = complaints(spark, data_dir)
     flag = date_order_flag(earlier, later, range_col, years[0], years[1], both_in_range)
-    listing = df.filter(flag == "Y").select(
+    # The flags are counted while the listing is written, so the complaints are read once.
+    counts = Observation()
+    flagged = complaints(spark, data_dir).withColumn("flag", flag).observe(counts, *(F.count_if(F.col("flag") == x).alias(x) for x in "NY"))
+    listing = flagged.filter("flag = 'Y'").select(
         "cmplnt_num",
         P.fixed_real_date(later).alias(f"{later}_date"),
         P.fixed_real_date(earlier).alias(f"{earlier}_date"),
@@ -34,11 +36,7 @@ def _date_audit(
         F.col(earlier).alias(earlier),
     )
     listing.write.mode("overwrite").parquet(listing_dir or output_path(spark, f"{name}_listing"))
-    # Flags depend only on the two date texts: count per distinct pair, then flag the pairs.
-    raw = {earlier: earlier, later: later}
-    if range_col not in raw:
-        raw[range_col] = range_col
-    return count_by(df, {"flag": flag}, raw=raw)
+    return spark.createDataFrame([(x, n) for x, n in counts.get.items() if n], "flag string, n long")
 
 
 def report_before_start_audit(spark: SparkSession, data_dir: str, listing_dir: str | None = None) -> DataFrame:

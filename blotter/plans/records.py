@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import parse as P
-from blotter.operators.quantiles import exact_quantiles
+from blotter.operators.quantiles import counted_quantiles, value_counts
 from blotter.schema import COMPLAINT_COLUMNS
 from blotter.session import output_path, stage
 from blotter.sources.complaints import RAW_SCHEMA, complaints, is_header_row
@@ -124,12 +124,16 @@ def describe_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     df = complaints(spark, data_dir)
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), P.to_double(c).alias("value")) for c in names
-    ])).alias("s")).select("s.*").filter(F.col("value").isNotNull())
-    moments = long.groupBy("column_name").agg(
-        F.count("value").cast("long").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("sd"), F.min("value").alias("min"), F.max("value").alias("max"),
+    ])).alias("s")).select("s.*")
+    counts = value_counts(long, "column_name", "value")
+    mean = F.sum(F.col("v") * F.col("c")) / F.sum("c")
+    means = counts.groupBy("g").agg(mean.alias("mean"))
+    squares = F.sum(F.col("c") * (F.col("v") - F.col("mean")) ** 2)
+    moments = counts.join(means, "g").groupBy(F.col("g").alias("column_name")).agg(
+        F.sum("c").alias("count"), F.first("mean").alias("mean"), F.sqrt(F.try_divide(squares, F.sum("c") - 1)).alias("sd"),
+        F.min("v").alias("min"), F.max("v").alias("max"),
     )
-    q = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75])
+    q = counted_quantiles(counts, "column_name", [0.25, 0.5, 0.75])
     wide = q.groupBy("column_name").pivot("p", [0.25, 0.5, 0.75]).agg(F.first("q"))
     wide = wide.select("column_name", F.col("`0.25`").alias("q25"), F.col("`0.5`").alias("median"),
                        F.col("`0.75`").alias("q75"))

@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions.parse import dst_flag
+from blotter.operators import quantiles
 from blotter.operators.quantiles import exact_quantiles
 from blotter.operators.spatial import connected_components, global_moran, local_moran
 from blotter.operators.stats import linear_fit
@@ -68,3 +71,17 @@ def test_stream_reads_a_folder_of_part_files(spark, odd, scratch_dir):
     written = spark.read.parquet(f"{scratch_dir}/complaints.parquet")
     headers = written.filter("cmplnt_num = 'cmplnt_num'").count()
     assert streaming_borough_day_counts(spark, scratch_dir).agg(F.sum("n")).first()[0] == written.count() - headers
+
+
+def test_quantiles_narrow_down_to_the_rank(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "ORDERED_VALUES", 3)
+    monkeypatch.setattr(quantiles, "BUCKETS", 4)
+    rng = np.random.default_rng(5)
+    groups = {"spread": np.append(rng.normal(size=300), [1e308, -1e308, 1e-300]), "equal": np.full(50, 2.5), "few": np.array([3.0, 1.0]),
+              "copies": np.append(np.repeat(7.0, 200), np.arange(90.0))}
+    df = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values] + [("none", None)], "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.9, 0.99]
+    found = {(r.g, r.p): r.q for r in quantiles.exact_quantiles(df, "g", "v", probs).collect()}
+    assert len(found) == len(groups) * len(probs)
+    for (g, p), q in found.items():
+        assert q == pytest.approx(np.quantile(groups[g], p), rel=1e-12, abs=1e-12)
