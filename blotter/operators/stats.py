@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,3 +103,39 @@ def linear_fit(df: DataFrame, y: str, x: str, by: Sequence[str]) -> DataFrame:
     out = out.withColumn("adj_r2", F.when(n > 2, 1 - (1 - F.col("r2")) * (n - 1) / (n - 2)))
     out = out.withColumn("f_stat", F.col("t_slope") * F.col("t_slope"))
     return out.drop("_sxx", "_syy", "_mx")
+
+
+def partial_effects(df: DataFrame, y: str, measures: Sequence[str], factors: Sequence[str], by: str) -> DataFrame:
+    """Least-squares effects of ``measures`` on ``y`` together, with a level of its own for each value of each factor.
+
+    Columns: ``by``, ``measure``, ``n``, ``effect``, ``std_error`` and ``df``, the degrees of freedom. An effect that the
+    rows do not determine is NULL, and so is a standard error without degrees of freedom. One task fits each value
+    of ``by``, so a group's rows must fit in its memory, such as one row a day.
+    """
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        levels = [rows[factor].to_numpy()[:, None] == np.unique(rows[factor]) for factor in factors]
+        fixed = np.concatenate([np.ones((len(rows), 1)), *levels], 1).astype(float)
+        free = lambda columns, x: x - columns @ np.linalg.lstsq(columns, x, rcond=None)[0]
+        # What the factors leave of each measure; one they explain whole has only rounding errors left.
+        centred = rows[list(measures)].to_numpy(float) - rows[list(measures)].to_numpy(float).mean(0)
+        left = free(fixed, centred)
+        scale = np.linalg.norm(centred, axis=0)
+        left = np.where(np.linalg.norm(left, axis=0) > 1e-9 * scale, left, 0) / np.where(scale > 0, scale, 1)
+        target = free(fixed, rows[y].to_numpy(float))
+        rank = np.linalg.matrix_rank(left, tol=1e-9)
+        degrees = len(rows) - np.linalg.matrix_rank(fixed) - rank
+        residual = free(left, target)
+        variance = residual @ residual / degrees if degrees > 0 else np.nan
+        out = []
+        for k, measure in enumerate(measures):
+            own = free(np.delete(left, k, 1), left[:, k]) if len(measures) > 1 else left[:, k]
+            size = own @ own
+            known = size > 1e-18
+            out.append((rows[by].iloc[0], measure, len(rows), own @ target / size / scale[k] if known else None,
+                        np.sqrt(variance / size) / scale[k] if known and degrees > 0 else None, int(degrees)))
+        return pd.DataFrame(out, columns=[by, "measure", "n", "effect", "std_error", "df"]).astype({"effect": float, "std_error": float})
+
+    whole = df.select(by, F.col(y).cast("double").alias(y), *measures, *factors).dropna()
+    fits = whole.groupBy(by).applyInPandas(fit, f"{by} string, measure string, n long, effect double, std_error double, df long")
+    return fits.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in ("effect", "std_error")})

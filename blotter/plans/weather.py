@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.stats import spearman_test
+from blotter.functions.stats import t_test_p_value
+from blotter.operators.stats import partial_effects, spearman_test
 from blotter.operators.text import cell_after_label, latest_per_key, value_after_label
 from blotter.plans.series import daily_borough_panel
 from blotter.session import stage
@@ -56,3 +57,14 @@ def weather_count_correlation(
 def snowfall_count_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman correlation of each daily complaint series with snowfall."""
     return weather_count_correlation(spark, data_dir, ("snowfall",)).select("series", "n", "rho", "p_value")
+
+
+def weather_effect_model(spark: SparkSession, data_dir: str, measures: tuple[str, ...] = ("temp", "humidity", "snowfall", "max_wind")) -> DataFrame:
+    """How many more complaints a day brings per unit of each weather measure, with weekday, month and year held fixed."""
+    panel = stage(daily_borough_panel(spark, data_dir), "daily_panel")
+    days = panel.join(weather_extract(spark, data_dir), "date").withColumns({"weekday": F.weekday("date"), "month": F.month("date"), "year": F.year("date")})
+    fits = partial_effects(days, "n", measures, ["weekday", "month", "year"], "series")
+    every = panel.select("series").distinct().withColumn("measure", F.explode(F.array(*map(F.lit, measures))))
+    t = F.try_divide("effect", "std_error")
+    return every.join(fits, ["series", "measure"], "left").select(
+        "series", "measure", F.coalesce("n", F.lit(0)).cast("long").alias("n_days"), "effect", "std_error", t.alias("t"), t_test_p_value(t, F.col("df")).alias("p_value"))
