@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter import presets
 from blotter.functions import parse as P
 from blotter.functions.verdicts import check_time
+from blotter.operators.crowding import crowded_areas
 from blotter.operators.forecast import forecast_days
 from blotter.operators.near_repeats import near_repeats
 from blotter.plans.records import mdy_date
@@ -55,6 +56,13 @@ def borough_day_forecast(spark: SparkSession, data_dir: str, year: int = 2015, f
     return ahead.join(forecast, ["series", "date"]).select(F.col("series").alias("borough"), "date", "n", "forecast")
 
 
+def hot_areas(spark: SparkSession, data_dir: str, feet: int = 500, one_in: int = 2000) -> DataFrame:
+    """Areas where complaints crowd together: within ``feet`` of each of their spots lies one in ``one_in`` complaints or more."""
+    raw = complaints(spark, data_dir).groupBy("x_coord_cd", "y_coord_cd").agg(F.count("*").alias("_n"))
+    spots = raw.groupBy(P.to_long("x_coord_cd").alias("x"), P.to_long("y_coord_cd").alias("y")).agg(F.sum("_n").alias("n"))
+    return crowded_areas(spots.dropna(), feet, one_in)
+
+
 def precinct_period_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per precinct and offense in the last week, four weeks and year to date, against a year earlier.
 
