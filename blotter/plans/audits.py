@@ -71,10 +71,9 @@ REPORT_BEFORE_END_AUDIT_SQL = _sql_order("rpt_dt", "cmplnt_to_dt", "cmplnt_to_dt
 END_BEFORE_START_AUDIT_SQL = _sql_order("cmplnt_to_dt", "cmplnt_fr_dt", "cmplnt_fr_dt", True)
 
 
-def _points(df: DataFrame, *extra: str) -> DataFrame:
-    """Rows per distinct (latitude, longitude, extra...) text, with the parsed point."""
-    pre = df.groupBy("latitude", "longitude", *extra).agg(F.count(F.lit(1)).alias("_n"))
-    return pre.withColumn("lat", P.to_double("latitude")).withColumn("lon", P.to_double("longitude"))
+def _points(df: DataFrame) -> DataFrame:
+    """Complaints with their point. Flags are counted as the rows are read, so no point is shuffled."""
+    return df.withColumn("lat", P.to_double("latitude")).withColumn("lon", P.to_double("longitude"))
 
 
 def city_bounds_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +86,7 @@ def city_bounds_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(city.contains(lat, lon), "NYC")
         .otherwise("NOT NYC")
     )
-    return pts.groupBy(flag.alias("flag")).agg(F.sum("_n").cast("long").alias("n"))
+    return pts.groupBy(flag.alias("flag")).agg(F.count("*").alias("n"))
 
 
 _LAT, _LON = sql_double("latitude"), sql_double("longitude")
@@ -108,7 +107,7 @@ def area_bounds_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     boroughs = bounds.filter(F.col("pct_min").isNotNull() & F.col("pct_max").isNotNull()).select(
         F.col("area").alias("boro_nm"), "lat_min", "lat_max", "lon_min", "lon_max"
     )
-    pts = _points(complaints(spark, data_dir), "boro_nm").join(boroughs, "boro_nm", "left")
+    pts = _points(complaints(spark, data_dir)).join(boroughs, "boro_nm", "left")
     lat, lon = F.col("lat"), F.col("lon")
     outside = (
         (lat <= F.col("lat_min")) | (lat >= F.col("lat_max"))
@@ -120,7 +119,7 @@ def area_bounds_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("lat_min").isNotNull() & outside, F.concat(F.lit("INVALID "), F.col("boro_nm")))
         .otherwise("VALID")
     )
-    return pts.groupBy(flag.alias("flag")).agg(F.sum("_n").cast("long").alias("n"))
+    return pts.groupBy(flag.alias("flag")).agg(F.count("*").alias("n"))
 
 
 AREA_BOUNDS_AUDIT_SQL = f"""WITH {CLEAN}, r AS (SELECT * FROM area_bounds WHERE area = 'RIKERS'),
@@ -136,7 +135,7 @@ FROM p CROSS JOIN r LEFT JOIN b ON p.boro_nm = b.area GROUP BY 1"""
 def rikers_precinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per precinct text, split into strictly inside the island box, other, and unparseable."""
     rikers = area_box(table(spark, data_dir, "area_bounds"), "RIKERS")
-    pts = _points(complaints(spark, data_dir), "addr_pct_cd")
+    pts = _points(complaints(spark, data_dir))
     lat, lon = F.col("lat"), F.col("lon")
     location = (
         F.when(lat.isNull() | lon.isNull(), "Other (Invalid)")
@@ -145,7 +144,7 @@ def rikers_precinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return pts.groupBy(
         location.alias("location"), P.blank_to_null("addr_pct_cd").alias("precinct")
-    ).agg(F.sum("_n").cast("long").alias("n"))
+    ).agg(F.count("*").alias("n"))
 
 
 RIKERS_PRECINCT_COUNTS_SQL = f"""WITH {CLEAN}, r AS (SELECT * FROM area_bounds WHERE area = 'RIKERS')

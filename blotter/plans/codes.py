@@ -16,7 +16,7 @@ from blotter.sources.complaints import complaints
 
 def offense_code_lookups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Detail codes per offense code and offense codes per detail code; also written as JSON objects."""
-    lookups = code_lookups(code_pair_counts(complaints(spark, data_dir)))
+    lookups = stage(code_lookups(code_pair_counts(complaints(spark, data_dir))), "code_lookups")
     target = out_dir or output_path(spark, "offense_code_lookups")
     lookup_json(lookups).write.mode("overwrite").partitionBy("direction").text(target)
     return lookups
