@@ -60,21 +60,9 @@ def in_part(part: Column, x: Column, y: Column) -> Column:
     return strictly_inside_ring(outer, x, y) & clear_of_holes
 
 
-def in_feature(geometry: Column, x: Column, y: Column) -> Column:
-    """True when (x, y) lies in some part of the feature."""
-    return F.exists(geometry, lambda part: in_part(part, x, y))
-
 
 def ring_bounds(ring: Column) -> tuple[Column, Column, Column, Column]:
     """(min x, max x, min y, max y) of one ring."""
     xs = F.transform(ring, lambda v: v[0])
     ys = F.transform(ring, lambda v: v[1])
     return F.array_min(xs), F.array_max(xs), F.array_min(ys), F.array_max(ys)
-
-
-def geometry_bounds(geometry: Column) -> tuple[Column, Column, Column, Column]:
-    """(min x, max x, min y, max y) over every vertex of every ring of every part."""
-    verts = F.flatten(F.flatten(geometry))
-    xs = F.transform(verts, lambda v: v[0])
-    ys = F.transform(verts, lambda v: v[1])
-    return F.array_min(xs), F.array_max(xs), F.array_min(ys), F.array_max(ys)

@@ -55,7 +55,3 @@ def date_order_flag(
         other = earlier if range_col == later else later
         ok = ok & F.year(P.fixed_real_date(other)).isin(years)
     return F.when(ok & (d_early < d_late), F.lit("Y")).otherwise(F.lit("N"))
-
-
-def parsed_point(df: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
-    return df.withColumn("_lat", P.to_double(lat)).withColumn("_lon", P.to_double(lon))
