@@ -5,6 +5,7 @@ import pytest
 
 from blotter.llm import nearest_vectors, quality, similar_vectors, toxicity
 from blotter.llm.components import components
+from blotter.llm.labelled import labelled_sample
 
 ODD = [(900, None, 1), (901, [0.0] * 8, 1), (902, [1.0, None] + [0.0] * 6, 1), (903, [float("nan")] * 8, 1), (904, [1.0, 2.0], 1),
        (None, [1.0] * 8, None)]
@@ -104,3 +105,10 @@ def test_classifiers_on_held_out_texts(spark):
         without = score(docs, fit(known.limit(0)))
         assert without.count() == len(texts)
         assert score(docs.limit(0), fit(known.limit(0))).count() == 0
+
+
+def test_repeated_ids_give_one_labelled_text(spark):
+    docs = spark.createDataFrame([(1, f"text {k}") for k in range(50)] + [(2, None), (3, "c"), (None, "d")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (3, None), (None, 1)], "doc_id long, toxic int")
+    found = labelled_sample(docs, labels, "toxic")
+    assert sorted(map(tuple, found.collect()), key=str) == [("text 0", 1), (None, 0)]
