@@ -113,16 +113,6 @@ def split_parts(block: Block) -> Words:
     return split_words(block, rule, _LETTERS, _MARKS)
 
 
-def count_pieces(block: Block, table: PieceTable) -> np.ndarray:
-    """Number of token ids of each text of a block; no text's ids are built."""
-    words = split_parts(block)
-    if not len(words.hashes):
-        return np.zeros(len(block), np.int64)
-    codes = table.codes(block, words)
-    total = np.concatenate([[0], np.cumsum(np.diff(table.bounds)[codes])])
-    return np.diff(total[words.first])
-
-
 def encode_texts(block: Block, table: PieceTable) -> tuple[np.ndarray, np.ndarray]:
     """All token ids of a block, and where each text's ids start."""
     words = split_parts(block)

@@ -1,7 +1,11 @@
 """Token counts of whole texts.
 
-Pieces are counted once per distinct pre-token and summed over each text's pre-token frequencies;
-no text's ids are built.
+Texts are cut into parts that a tokenizer encodes independently of each other. Each distinct part of the
+corpus is encoded once; the numbers of its pieces are joined to how often each document has the part. No
+text's ids are built.
+
+Documents are kept in blocks of a few megabytes of text. A block names each of its distinct parts once, so
+a frequent part meets the join once a block, not once a document.
 """
 
 from __future__ import annotations
@@ -11,13 +15,60 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.llm.pieces import count_pieces, default_tokenizer, piece_table, read_tokenizer
-from blotter.llm.words import text_blocks
+from blotter.llm.pieces import default_tokenizer, piece_table, read_tokenizer, split_parts
+from blotter.llm.words import Block, text_blocks
 from blotter.llm.workers import ship_package
+from blotter.session import stage
+
+
+def _lists(values: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values, pa.int32()))
+
+
+def part_frequencies(block: Block) -> tuple[list[bytes], pa.ListArray, pa.ListArray]:
+    """The distinct parts of a block, and for each text their places in that list and how often each occurs."""
+    words = split_parts(block)
+    encoded = pc.dictionary_encode(pa.array(words.hashes))
+    which = encoded.indices.to_numpy().astype(np.uint64)
+    sample = np.zeros(len(encoded.dictionary), np.int64)
+    sample[which[::-1].astype(np.int64)] = np.arange(len(which) - 1, -1, -1)
+    data = block.data.tobytes()
+    parts = [data[a:b] for a, b in zip(words.starts[sample].tolist(), words.ends[sample].tolist())]
+    text = np.repeat(np.arange(len(block), dtype=np.uint64), words.counts)
+    pairs, times = np.unique(text << np.uint64(32) | which, return_counts=True)
+    first = np.searchsorted(pairs >> np.uint64(32), np.arange(len(block) + 1, dtype=np.uint64))
+    return parts, _lists(pairs.astype(np.uint32), first), _lists(times, first)
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of documents with their block and part frequencies; the first row of a block holds its parts."""
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        sizes = pc.fill_null(pc.cast(pc.binary_length(batch.column(1)), pa.int64()), 0)
+        for block in text_blocks(batch.column(1)):
+            parts, places, times = part_frequencies(block)
+            n, own = len(block), slice(block.first_row, block.first_row + len(block))
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0)[own], sizes[own], pa.array([number] * n, pa.int64()), places, times,
+                pa.array([parts] + [None] * (n - 1), pa.list_(pa.binary())),
+            ], names=["id", "n_bytes", "block", "places", "times", "parts"])
+            number += 1
+
+
+def _add_up(docs: pa.Table, parts: pa.Table) -> pa.Table:
+    """Token counts of a block's documents, from the pieces of its parts."""
+    pieces = np.zeros(parts.num_rows, np.int64)
+    pieces[parts["place"].to_numpy()] = parts["pieces"].to_numpy()
+    places, times = docs["places"].combine_chunks(), docs["times"].combine_chunks()
+    tokens = pieces[places.flatten().to_numpy()] * times.flatten().to_numpy()
+    last = np.cumsum(pc.list_value_length(places).to_numpy())
+    total = np.concatenate([[0], np.cumsum(tokens)])[np.concatenate([[0], last])]
+    return pa.table({"id": docs["id"], "n_bytes": docs["n_bytes"], "n_tokens": np.diff(total)})
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str | None = None, limit: int = 2048,
@@ -30,20 +81,29 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None, limit: int
     ship_package(docs.sparkSession)
     definition = read_tokenizer(tokenizer_path or default_tokenizer())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = piece_table(definition)
+    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = piece_table(definition).tokenizer
         for batch in batches:
-            counts = [count_pieces(block, table) for block in text_blocks(batch.column(1))]
-            sizes = pc.fill_null(pc.cast(pc.binary_length(batch.column(1)), pa.int64()), 0)
-            tokens = pa.array(np.concatenate(counts) if counts else np.zeros(0, np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, tokens], names=["id", "n_bytes", "n_tokens"])
+            parts = [part.decode("utf-8", "replace") for part in batch.column(0).to_pylist()]
+            counts = [len(x.ids) for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], names=["part", "pieces"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    schema = T.StructType([
+    counted = T.StructType([
         T.StructField("id", rows.schema["id"].dataType), T.StructField("n_bytes", T.LongType()),
         T.StructField("n_tokens", T.LongType()),
     ])
-    return rows.mapInArrow(count, schema).select(
+    split = T.StructType([
+        *counted.fields[:2], T.StructField("block", T.LongType()), T.StructField("places", T.ArrayType(T.IntegerType())),
+        T.StructField("times", T.ArrayType(T.IntegerType())), T.StructField("parts", T.ArrayType(T.BinaryType())),
+    ])
+    blocks = stage(rows.mapInArrow(_split, split), "part_frequencies")
+    parts = blocks.select("block", F.posexplode("parts").alias("place", "part"))
+    # Distinct parts grow with the corpus, so they are merged and never broadcast.
+    pieces = parts.select("part").distinct().mapInArrow(count_pieces, "part binary, pieces long").hint("merge")
+    found = parts.join(pieces, "part").select(F.col("block").alias("own_block"), "place", "pieces")
+    totals = blocks.drop("parts").groupBy("block").cogroup(found.groupBy("own_block")).applyInArrow(_add_up, counted)
+    return totals.select(
         F.col("id").alias(id_column), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"),
     )
 
