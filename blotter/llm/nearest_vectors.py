@@ -1,14 +1,16 @@
 """Exact search for the vectors with the highest inner products, in k-d trees.
 
-Rows are dealt to shards. A task builds the tree of its shard by median splits, each node with the tight
-box around its vectors, and answers queries best-first: it opens the node whose box allows the highest
-product until no box can beat the k-th score found. Each query is first answered in one shard; the k-th
-score from there goes along to all others and closes most of their nodes at once.
+Rows are dealt to cells by their nearest reference vector, and large cells are cut into shards. A task builds
+the tree of a shard by median splits, each node with the tight box around its vectors, and answers queries
+best-first: it opens the node whose box allows the highest product until no box can beat the k-th score
+found. Each query is first answered in its own shard; the k-th score from there goes along to the cells
+whose box can still beat it.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,8 +22,15 @@ from blotter.llm.workers import ship_package
 from blotter.session import stage
 
 SHARD_ROWS = 20_000
-QUERY_ROWS = 2_000
 LEAF_ROWS = 128
+#: Cells for the vectors of one length. Their boxes go to every task; larger tables have more shards a cell.
+MOST_CELLS = 1024
+FOUND = "query long, row long, id long, named boolean, score long"
+
+
+def box_bounds(queries: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """For each query and box, the highest inner product that the box allows."""
+    return np.maximum(queries, 0) @ highs.T + np.minimum(queries, 0) @ lows.T
 
 
 class Tree:
@@ -51,10 +60,6 @@ class Tree:
         self.lows, self.highs = np.array(lows), np.array(highs)
         self.points = points[self.order]
 
-    def bounds(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and node, the highest inner product that the node's box allows."""
-        return np.maximum(queries, 0) @ self.highs.T + np.minimum(queries, 0) @ self.lows.T
-
     def best(self, query: np.ndarray, bounds: np.ndarray, k: int, ids: np.ndarray, own: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
         """Positions and scores of the ``k`` best rows that score ``least`` or more; ties go to the smaller of ``ids``.
 
@@ -82,29 +87,85 @@ class Tree:
         return at, scores
 
 
-def _search(k: int):
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        queries, own = rows[rows["asks"]], rows[~rows["asks"]]
-        out = {"query": [], "row": [], "id": [], "score": []}
-        if len(queries) and len(own):
-            own = own.sort_values("row")
-            points, asked = matrix(own["vector"]), matrix(queries["vector"])
-            tree, ids, numbers = Tree(points), own["id"].fillna(np.iinfo(np.int64).max).to_numpy(np.int64), own["row"].to_numpy()
-            bounds = tree.bounds(asked)
-            least = queries["least"].fillna(-np.inf).to_numpy()
-            for i, number in enumerate(queries["row"]):
-                at, scores = tree.best(asked[i], bounds[i], k, ids, numbers == number, least[i])
-                out["query"] += [number] * len(at)
-                out["row"] += numbers[at].tolist()
-                out["id"] += own["id"].to_numpy()[at].tolist()
-                out["score"] += scores.astype(np.int64).tolist()
-        return pd.DataFrame(out).astype({"query": "int64", "row": "int64", "score": "int64"})
+def _search(rows: DataFrame, k: int, scale: int, tasks: int) -> DataFrame:
+    """The ``k`` best rows of each shard for every query sent there.
 
-    return search
+    A shard's own rows come first and become a tree; its queries follow in batches, however many they are.
+    """
+    place = ["length", "cell", "shard"]
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, held, tree = None, [], None
+        for frame in frames:
+            for key, rows in frame.groupby(place):
+                if key != shard:
+                    shard, held, tree = key, [], None
+                if not rows["asks"].all():
+                    held.append(rows[~rows["asks"]])
+                queries = rows[rows["asks"]]
+                if not len(queries) or not held:
+                    continue
+                if tree is None:
+                    own = pd.concat(held).sort_values("row")
+                    tree = Tree(np.floor(matrix(own["vector"]) * scale))
+                    ids, numbers, named = (own[c].to_numpy() for c in ("id", "row", "named"))
+                    # Rows without an id lose ties.
+                    last = np.where(named, ids, np.iinfo(np.int64).max)
+                asked = np.floor(matrix(queries["vector"]) * scale)
+                bounds = box_bounds(asked, tree.lows, tree.highs)
+                for i, (number, least) in enumerate(zip(queries["row"], queries["least"].fillna(-np.inf))):
+                    at, scores = tree.best(asked[i], bounds[i], k, last, numbers == number, least)
+                    yield pd.DataFrame({"query": number, "row": numbers[at], "id": ids[at], "named": named[at],
+                                        "score": scores.astype(np.int64)})
+
+    return rows.repartition(tasks, *place).sortWithinPartitions(*place, "asks").mapInPandas(search, FOUND)
+
+
+def _deal(held: DataFrame, shard_rows: int) -> DataFrame:
+    """``held`` with the ``length`` of each vector and its ``cell``, that of the nearest reference vector.
+
+    References are a random sample of the vectors of each length, one for ``shard_rows`` rows and at most
+    ``MOST_CELLS``.
+    """
+    references = {}
+    for length, n in held.groupBy(F.size("vector")).count().collect():
+        wanted = min(MOST_CELLS, -(-n // shard_rows))
+        sample = held.filter(F.size("vector") == length).orderBy(F.xxhash64("row")).limit(wanted).select("vector").toPandas()
+        references[length] = matrix(sample["vector"])
+
+    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for length, rows in frame.groupby(frame["vector"].map(len)):
+                near = references[length]
+                cell = np.argmax(matrix(rows["vector"]) @ near.T - (near * near).sum(1) / 2, 1)
+                yield rows.assign(length=length, cell=cell)
+
+    schema = held.withColumns({"length": F.lit(0), "cell": F.lit(0)}).schema
+    return stage(held.mapInPandas(deal, schema), "cells")
+
+
+def _reachable_cells(queries: DataFrame, rows: DataFrame, scale: int) -> DataFrame:
+    """``queries`` with the ``cells`` whose box allows a product of ``least`` or more."""
+    sides = rows.select("length", "cell", F.posexplode("vector").alias("at", "x")).groupBy("length", "cell", "at").agg(
+        F.min("x").alias("low"), F.max("x").alias("high"))
+    boxes = {}
+    for length, sides in sides.toPandas().sort_values(["cell", "at"]).groupby("length"):
+        side = lambda name: np.floor(sides[name].to_numpy(np.float64).reshape(-1, length) * scale)
+        boxes[length] = sides["cell"].unique(), side("low"), side("high")
+
+    def reach(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for length, asked in frame.groupby("length"):
+                cells, lows, highs = boxes[length]
+                bounds = box_bounds(np.floor(matrix(asked["vector"]) * scale), lows, highs)
+                open_ = bounds >= asked["least"].fillna(-np.inf).to_numpy()[:, None]
+                yield asked.assign(cells=[cells[x] for x in open_])
+
+    return queries.mapInPandas(reach, queries.withColumn("cells", F.array(F.lit(0))).schema)
 
 
 def highest_products(vectors: DataFrame, queries: str, k: int = 5, scale: int = 256, shard_rows: int = SHARD_ROWS,
-                     query_rows: int = QUERY_ROWS, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+                     id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` other vectors with the highest inner product for every row that the condition ``queries`` selects.
 
     Components count as ``floor(scale * x)``, so scores are whole numbers, exact up to 2**53. Columns:
@@ -113,31 +174,30 @@ def highest_products(vectors: DataFrame, queries: str, k: int = 5, scale: int =
     non-finite components take no part; vectors of different lengths are not compared.
     """
     ship_package(vectors.sparkSession)
-    held = numbered(vectors, id_column, vector_column).filter("vector IS NOT NULL").select(
-        "row", "id", F.transform("vector", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("vector"))
-    held = held.withColumn("length", F.size("vector"))
-    asking = held.withColumnRenamed("id", id_column).filter(queries).withColumnRenamed(id_column, "id")
-    shards = max(1, -(-held.count() // shard_rows))
-    parts = max(1, -(-asking.count() // query_rows))
-    shard = F.pmod(F.xxhash64("row"), F.lit(shards))
-    part = F.pmod(F.xxhash64("row", F.lit(1)), F.lit(parts))
-    schema = "query long, row long, id long, score long"
-    no = F.lit(None).cast("double").alias("least")
-    everything = held.select("row", "id", "vector", "length", F.lit(False).alias("asks"), no, shard.alias("shard"))
-
-    home = everything.union(asking.select("row", "id", "vector", "length", F.lit(True), no, shard))
-    found = stage(home.groupBy("length", "shard").applyInPandas(_search(k), schema), "home_shard")
-    if shards > 1:
-        reached = found.groupBy("query").agg(F.when(F.count("*") >= k, F.min("score")).alias("reached"))
-        known = asking.join(reached, F.col("row") == F.col("query"), "left")
-        every_shard = F.explode(F.filter(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")), lambda s: s != shard))
-        known = known.select("row", "id", "vector", "length", F.lit(True), F.col("reached").cast("double"), every_shard.alias("shard"), part.alias("part"))
-        every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
-        blocks = everything.withColumn("part", every_part).union(known)
-        found = found.union(blocks.groupBy("length", "shard", "part").applyInPandas(_search(k), schema))
+    held = numbered(vectors, id_column, vector_column).filter("vector IS NOT NULL").withColumnRenamed("id", id_column)
+    # Ids stay whole numbers in pandas only where none is null.
+    rows = _deal(held.select(
+        "row", F.coalesce(id_column, F.lit(0)).cast("long").alias("id"), F.col(id_column).isNotNull().alias("named"),
+        F.coalesce(F.expr(queries), F.lit(False)).alias("asks"), "vector"), shard_rows)
+    sizes = stage(rows.groupBy("length", "cell").agg(F.ceil(F.count("*") / shard_rows).alias("shards")), "cell_sizes")
+    tasks = sizes.agg(F.sum("shards")).first()[0] or 1
+    rows = rows.join(F.broadcast(sizes), ["length", "cell"]).withColumn("shard", F.pmod(F.xxhash64("row"), "shards"))
+    columns = ["length", "cell", "shard", "row", "id", "named", "vector"]
+    asking = rows.filter("asks").select(*columns)
+    everything = rows.select(*columns, F.lit(False).alias("asks"), F.lit(None).cast("double").alias("least"))
+    found = stage(_search(everything.union(asking.select("*", F.lit(True), F.lit(None))), k, scale, tasks), "own_shard")
+    if tasks > 1:
+        reached = found.groupBy("query").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("least"))
+        known = asking.withColumnsRenamed({"cell": "own_cell", "shard": "own_shard"}).join(
+            reached, F.col("row") == F.col("query"), "left").drop("query")
+        sent = _reachable_cells(known, rows, scale).withColumn("cell", F.explode("cells")).join(F.broadcast(sizes), ["length", "cell"])
+        sent = sent.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
+        sent = sent.filter("cell != own_cell OR shard != own_shard").select(*columns, F.lit(True), "least")
+        found = found.union(_search(everything.union(sent), k, scale, tasks))
+    found = found.withColumn("id", F.when(F.col("named"), F.col("id")))
     order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("id"), "row")
     best = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-    names = asking.select(F.col("row").alias("query"), F.col("id").alias("query_id"))
+    names = asking.select(F.col("row").alias("query"), F.when(F.col("named"), F.col("id")).alias("query_id"))
     return best.join(names, "query").select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 

@@ -66,11 +66,18 @@ def test_highest_products(table, vectors, shard_rows):
         scores[query] = -np.inf
         for rank, at in enumerate(np.lexsort((np.arange(len(scores)), -scores))[:5]):
             expected.add((query, rank + 1, int(at) if at < len(x) else None, int(scores[at])))
-    found = nearest_vectors.highest_products(table, "vec_id % 50 = 0 AND vec_id < 900", shard_rows=shard_rows, query_rows=3)
+    found = nearest_vectors.highest_products(table, "vec_id % 50 = 0 AND vec_id < 900", shard_rows=shard_rows)
     assert set(map(tuple, found.collect())) == expected
     assert nearest_vectors.highest_products(table.limit(0), "vec_id % 50 = 0").count() == 0
 
 
+def test_large_ids_stay_exact_beside_missing_ones(spark):
+    big = 2**53 + 1
+    rows = [(big, [1.0, 0.0]), (None, [2.0, 0.0]), (big + 2, [3.0, 0.0])]
+    found = nearest_vectors.highest_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), f"vec_id = {big}")
+    assert set(map(tuple, found.collect())) == {(big, 1, big + 2, 768 * 256), (big, 2, None, 512 * 256)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 300).selectExpr("id AS a", "id - 1 AS b").union(spark.createDataFrame([(500, 501), (7, 7)], "a long, b long"))
     found = {r.node: r.component for r in components(links).collect()}
