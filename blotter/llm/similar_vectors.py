@@ -3,7 +3,8 @@
 Reference vectors, the pivots, are drawn from the table. Each vector is described by its nearest pivots
 in order and listed under each of them. Vectors with the same label that share enough pivots are compared
 exactly, at the first pivot they share, so no pair counts twice. Long lists are cut into shares, and a
-task compares two shares; it returns counts and small stars instead of pairs.
+task compares two shares; it returns counts and small stars instead of pairs. Equal vectors are compared
+as one with a count.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def _compare(cosine: float, shared: int):
         one, two = rows[rows["share"] == low], rows[rows["share"] == high]
         n, m = len(one), len(two)
         if not n or not m:
-            return pd.DataFrame({"row": [], "links": [], "star": []}, dtype="int64")
+            return pd.DataFrame({"key": [], "links": [], "star": []}, dtype="int64")
         a, b = np.stack(one["nearest"].to_numpy()), np.stack(two["nearest"].to_numpy())
         none = np.iinfo(np.int32).max
         common, first = np.zeros((n, m), np.int8), np.full((n, m), none, np.int32)
@@ -66,13 +67,13 @@ def _compare(cosine: float, shared: int):
                 common += same
                 np.minimum(first, np.where(same, a[:, i, None], none), out=first)
         linked = (common >= shared) & (first == pivot) & (unit(matrix(one["vector"])) @ unit(matrix(two["vector"])).T >= cosine)
-        left, right = one["row"].to_numpy(), two["row"].to_numpy()
+        left, right = one["key"].to_numpy(), two["key"].to_numpy()
         if low == high:
             linked &= left[:, None] != right[None, :]
         star, other = stars(linked, left, right)
-        found = pd.DataFrame({"row": left, "links": linked.sum(1), "star": star})
+        found = pd.DataFrame({"key": left, "links": linked @ two["copies"].to_numpy(), "star": star})
         if low != high:
-            found = pd.concat([found, pd.DataFrame({"row": right, "links": linked.sum(0), "star": other})])
+            found = pd.concat([found, pd.DataFrame({"key": right, "links": one["copies"].to_numpy() @ linked, "star": other})])
         return found[found["links"] > 0]
 
     return compare
@@ -95,16 +96,20 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE, nearest: int = N
     """
     ship_package(vectors.sparkSession)
     held = numbered(vectors, id_column, vector_column, F.col(label_column).alias("label"))
-    listed = held.filter(F.col("vector").isNotNull() & F.col("label").isNotNull()
-                         & F.exists("vector", lambda x: x != 0)).select("row", "label", "vector")
+    listed = F.col("vector").isNotNull() & F.col("label").isNotNull() & F.exists("vector", lambda x: x != 0)
+    held = held.withColumn("listed", F.coalesce(listed, F.lit(False)))
+    # Equal vectors of a label share a key. Others keep a key of their own, which spreads them over the joins.
+    held = held.withColumn("key", F.when(F.col("listed"), F.xxhash64("label", "vector")).otherwise(F.col("row")))
+    listed = stage(held.filter("listed").groupBy("key").agg(
+        F.first("label").alias("label"), F.first("vector").alias("vector"), F.count("*").alias("copies")), "distinct_vectors")
     # Pivots of all lengths are numbered on, so a list holds vectors of one length.
     pivots, numbers = {}, 0
     for length, n in listed.groupBy(F.size("vector")).count().collect():
         wanted = int(min(MOST_PIVOTS, max(nearest, round(n ** 0.5 / 2))))
-        sample = listed.filter(F.size("vector") == length).orderBy(F.xxhash64("row")).limit(wanted).select("vector").toPandas()
+        sample = listed.filter(F.size("vector") == length).orderBy(F.xxhash64("key")).limit(wanted).select("vector").toPandas()
         pivots[length] = numbers, spread_out(unit(matrix(sample["vector"])))
         numbers += len(pivots[length][1])
-    found = held.select(F.lit(0).cast("long").alias("row"), F.lit(0).cast("long").alias("links"), F.lit(0).cast("long").alias("star")).limit(0)
+    found = held.select(F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("links"), F.lit(0).cast("long").alias("star")).limit(0)
     if pivots:
         def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
@@ -117,19 +122,23 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE, nearest: int = N
         described = stage(listed.mapInPandas(describe, schema), "described")
         lists = described.select("*", F.explode("nearest").alias("pivot"))
         shares = lists.groupBy("label", "pivot").agg(F.ceil(F.count("*") / share_rows).alias("shares"))
-        lists = lists.join(shares, ["label", "pivot"]).withColumn("share", F.pmod(F.xxhash64("row"), "shares"))
+        lists = lists.join(shares, ["label", "pivot"]).withColumn("share", F.pmod(F.xxhash64("key"), "shares"))
         lists = lists.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
         lists = lists.withColumn("low", F.least("share", "with")).withColumn("high", F.greatest("share", "with"))
         found = stage(lists.groupBy("label", "pivot", "low", "high").applyInPandas(
-            _compare(cosine, shared), "row long, links long, star long"), "found")
-    links = found.groupBy("row").agg(F.sum("links").alias("n_links"))
-    groups = stage(components(found.select(F.col("row").alias("a"), F.col("star").alias("b"))), "groups")
-    rows = held.select("row", "id").join(links, "row", "left").join(groups, F.col("row") == F.col("node"), "left")
+            _compare(cosine, shared), "key long, links long, star long"), "found")
+    links = found.groupBy("key").agg(F.sum("links").alias("links"))
+    groups = stage(components(found.select(F.col("key").alias("a"), F.col("star").alias("b"))), "groups")
+    linked = listed.select("key", "copies").join(links, "key", "left").join(groups, F.col("key") == F.col("node"), "left")
+    linked = linked.filter("copies > 1 OR links > 0").select(
+        F.col("key").alias("node"), F.coalesce("component", "key").alias("component"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    rows = held.join(linked, F.col("listed") & (F.col("key") == F.col("node")), "left").select("row", "id", "component", "n_links")
+    least = rows.filter("n_links > 0").groupBy("component").agg(F.min("id").alias("least"))
     rows = rows.withColumn("component", F.coalesce("component", "row"))
-    least = rows.filter("node IS NOT NULL").groupBy("component").agg(F.min("id").alias("least"))
     return rows.join(least, "component", "left").select(
         F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("least", "id").alias("component_id"),
+        F.when(F.col("n_links") > 0, F.coalesce("least", "id")).otherwise(F.col("id")).alias("component_id"),
     ).withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id")))
 
 

@@ -55,6 +55,13 @@ def test_links_within_a_large_group(spark):
     assert 0.99 * (links.sum() - len(x)) <= found <= links.sum() - len(x)
 
 
+def test_links_of_equal_vectors(spark):
+    """Copies link with each other and with all copies of a similar vector, but not across labels."""
+    rows = [(k, [1.0, 0.0] if k % 3 else [1.0, 0.1], k % 2) for k in range(120)] + [(500, [0.0, 1.0], 0)]
+    found = similar_vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {tuple(r)[:3] for r in found.collect()} == {(k, 59, k % 2) for k in range(120)} | {(500, 0, 500)}
+
+
 @pytest.mark.parametrize("shard_rows", [40, 1000])
 def test_highest_products(table, vectors, shard_rows):
     x = np.floor(256 * np.array([v for _, v, _ in vectors], np.float64))
