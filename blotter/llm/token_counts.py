@@ -26,23 +26,50 @@ from blotter.llm.workers import ship_package
 from blotter.session import stage
 
 
-def _lists(values: np.ndarray, first: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values, pa.int32()))
-
-
-def part_frequencies(block: Block) -> tuple[list[bytes], pa.ListArray, pa.ListArray]:
-    """The distinct parts of a block, and for each text their places in that list and how often each occurs."""
+def pack_numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers below 2**28 in one to four bytes each, and where each ends. Only a number's last byte is below 128."""
+    sizes = 1 + sum((values >= 1 << bits).astype(np.int64) for bits in (7, 14, 21))
+    ends = np.cumsum(sizes)
+    data = np.zeros(sizes.sum(), np.uint8)
+    for k in range(4):
+        has = sizes > k
+        data[ends[has] - 1 - k] = (values[has] >> 7 * k) & 127 | (128 if k else 0)
+    return data, ends
+
+
+def unpack_numbers(data: np.ndarray) -> np.ndarray:
+    last = np.flatnonzero(data < 128)
+    sizes = np.diff(last, prepend=-1)
+    values = np.zeros(len(last), np.int64)
+    for k in range(4):
+        has = sizes > k
+        values[has] |= (data[last[has] - k].astype(np.int64) & 127) << 7 * k
+    return values
+
+
+def part_frequencies(block: Block) -> tuple[list[bytes], pa.Array]:
+    """The distinct parts of a block, most frequent first, and the sorted places in that list of each text's parts.
+
+    A place stands as often as the text has the part. Places are written as steps from one to the next, which
+    are mostly small.
+    """
     words = split_parts(block)
     encoded = pc.dictionary_encode(pa.array(words.hashes))
-    which = encoded.indices.to_numpy().astype(np.uint64)
-    sample = np.zeros(len(encoded.dictionary), np.int64)
-    sample[which[::-1].astype(np.int64)] = np.arange(len(which) - 1, -1, -1)
+    which = encoded.indices.to_numpy().astype(np.int64)
+    order = np.argsort(-np.bincount(which), kind="stable")
+    place, sample = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    sample[place[which]] = np.arange(len(which))
     data = block.data.tobytes()
     parts = [data[a:b] for a, b in zip(words.starts[sample].tolist(), words.ends[sample].tolist())]
-    text = np.repeat(np.arange(len(block), dtype=np.uint64), words.counts)
-    pairs, times = np.unique(text << np.uint64(32) | which, return_counts=True)
-    first = np.searchsorted(pairs >> np.uint64(32), np.arange(len(block) + 1, dtype=np.uint64))
-    return parts, _lists(pairs.astype(np.uint32), first), _lists(times, first)
+    text = np.repeat(np.arange(len(block)), words.counts)
+    places = np.sort(text << 32 | place[which]) & 0xFFFFFFFF
+    steps = np.diff(places, prepend=0)
+    opens = words.first[:-1][words.counts > 0]
+    steps[opens] = places[opens]
+    packed, ends = pack_numbers(steps)
+    edges = np.concatenate([[0], ends])[words.first].astype(np.int32)
+    return parts, pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(edges), pa.py_buffer(packed)])
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,12 +78,12 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.fill_null(pc.cast(pc.binary_length(batch.column(1)), pa.int64()), 0)
         for block in text_blocks(batch.column(1)):
-            parts, places, times = part_frequencies(block)
+            parts, places = part_frequencies(block)
             n, own = len(block), slice(block.first_row, block.first_row + len(block))
             yield pa.RecordBatch.from_arrays([
-                batch.column(0)[own], sizes[own], pa.array([number] * n, pa.int64()), places, times,
+                batch.column(0)[own], sizes[own], pa.array([number] * n, pa.int64()), places,
                 pa.array([parts] + [None] * (n - 1), pa.list_(pa.binary())),
-            ], names=["id", "n_bytes", "block", "places", "times", "parts"])
+            ], names=["id", "n_bytes", "block", "places", "parts"])
             number += 1
 
 
@@ -64,10 +91,13 @@ def _add_up(docs: pa.Table, parts: pa.Table) -> pa.Table:
     """Token counts of a block's documents, from the pieces of its parts."""
     pieces = np.zeros(parts.num_rows, np.int64)
     pieces[parts["place"].to_numpy()] = parts["pieces"].to_numpy()
-    places, times = docs["places"].combine_chunks(), docs["times"].combine_chunks()
-    tokens = pieces[places.flatten().to_numpy()] * times.flatten().to_numpy()
-    last = np.cumsum(pc.list_value_length(places).to_numpy())
-    total = np.concatenate([[0], np.cumsum(tokens)])[np.concatenate([[0], last])]
+    packed = docs["places"].to_pylist()
+    data = np.frombuffer(b"".join(packed), np.uint8)
+    edges = np.cumsum([0, *map(len, packed)])
+    first = np.concatenate([[0], np.cumsum(data < 128)])[edges]
+    reached = np.concatenate([[0], np.cumsum(unpack_numbers(data))])
+    places = reached[1:] - np.repeat(reached[first[:-1]], np.diff(first))
+    total = np.concatenate([[0], np.cumsum(pieces[places])])[first]
     return pa.table({"id": docs["id"], "n_bytes": docs["n_bytes"], "n_tokens": np.diff(total)})
 
 
@@ -84,9 +114,11 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None, limit: int
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = piece_table(definition).tokenizer
         for batch in batches:
-            parts = [part.decode("utf-8", "replace") for part in batch.column(0).to_pylist()]
-            counts = [len(x.ids) for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], names=["part", "pieces"])
+            distinct = pc.dictionary_encode(batch.column(2))
+            parts = [part.decode("utf-8", "replace") for part in distinct.dictionary.to_pylist()]
+            counts = np.array([len(x.ids) for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)], np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts[distinct.indices.to_numpy()])],
+                                             names=["block", "place", "pieces"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     counted = T.StructType([
@@ -94,15 +126,14 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None, limit: int
         T.StructField("n_tokens", T.LongType()),
     ])
     split = T.StructType([
-        *counted.fields[:2], T.StructField("block", T.LongType()), T.StructField("places", T.ArrayType(T.IntegerType())),
-        T.StructField("times", T.ArrayType(T.IntegerType())), T.StructField("parts", T.ArrayType(T.BinaryType())),
+        *counted.fields[:2], T.StructField("block", T.LongType()), T.StructField("places", T.BinaryType()),
+        T.StructField("parts", T.ArrayType(T.BinaryType())),
     ])
     blocks = stage(rows.mapInArrow(_split, split), "part_frequencies")
     parts = blocks.select("block", F.posexplode("parts").alias("place", "part"))
-    # Distinct parts grow with the corpus, so they are merged and never broadcast.
-    pieces = parts.select("part").distinct().mapInArrow(count_pieces, "part binary, pieces long").hint("merge")
-    found = parts.join(pieces, "part").select(F.col("block").alias("own_block"), "place", "pieces")
-    totals = blocks.drop("parts").groupBy("block").cogroup(found.groupBy("own_block")).applyInArrow(_add_up, counted)
+    # Equal parts of all blocks meet side by side, and are encoded together.
+    pieces = parts.repartition("part").sortWithinPartitions("part").mapInArrow(count_pieces, "block long, place int, pieces int")
+    totals = blocks.drop("parts").groupBy("block").cogroup(pieces.groupBy("block")).applyInArrow(_add_up, counted)
     return totals.select(
         F.col("id").alias(id_column), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"),
     )

@@ -61,6 +61,14 @@ def test_tokenizer_that_keeps_white_space_is_refused():
         read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def test_packed_numbers_round_trip():
+    values = np.array([0, 1, 127, 128, 16383, 16384, 2097151, 2097152, 2**28 - 1, 0, 5])
+    data, ends = token_counts.pack_numbers(values)
+    assert token_counts.unpack_numbers(data).tolist() == values.tolist()
+    assert ends.tolist() == np.cumsum([1, 1, 1, 2, 2, 3, 3, 4, 4, 1, 1]).tolist()
+    assert not len(token_counts.unpack_numbers(token_counts.pack_numbers(values[:0])[0]))
+
+
 def test_token_counts(docs, nothing, rows):
     real = Tokenizer.from_file(default_tokenizer())
     expected = Counter()
