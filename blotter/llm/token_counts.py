@@ -5,7 +5,8 @@ corpus is encoded once; the numbers of its pieces are joined to how often each d
 text's ids are built.
 
 Documents are kept in blocks of a few megabytes of text. A block names each of its distinct parts once, so
-a frequent part meets the join once a block, not once a document.
+a frequent part meets the join once a block, not once a document. Parts travel in lists, one for each bucket
+of their hashes, and their numbers of pieces return in lists of the same order.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ from blotter.llm.workers import ship_package
 from blotter.session import stage
 
 
+#: Lists that the distinct parts of a block are dealt to. Equal parts of all blocks are in the same bucket.
+BUCKETS = 512
+
+
 def pack_numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Numbers below 2**28 in one to four bytes each, and where each ends. Only a number's last byte is below 128."""
     sizes = 1 + sum((values >= 1 << bits).astype(np.int64) for bits in (7, 14, 21))
@@ -47,19 +52,21 @@ def unpack_numbers(data: np.ndarray) -> np.ndarray:
     return values
 
 
-def part_frequencies(block: Block) -> tuple[list[bytes], pa.Array]:
-    """The distinct parts of a block, most frequent first, and the sorted places in that list of each text's parts.
+def part_frequencies(block: Block) -> tuple[pa.ListArray, pa.Array]:
+    """The distinct parts of a block by bucket, and the sorted places in these lists of each text's parts.
 
-    A place stands as often as the text has the part. Places are written as steps from one to the next, which
-    are mostly small.
+    Places count on from one bucket to the next, and stand as often as the text has the part. They are written
+    as steps from one to the next, which are mostly small.
     """
     words = split_parts(block)
     encoded = pc.dictionary_encode(pa.array(words.hashes))
     which = encoded.indices.to_numpy().astype(np.int64)
-    order = np.argsort(-np.bincount(which), kind="stable")
+    bucket = (encoded.dictionary.to_numpy() % np.uint64(BUCKETS)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
     place, sample = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
     place[order] = np.arange(len(order))
     sample[place[which]] = np.arange(len(which))
+    cuts = np.searchsorted(bucket[order], np.arange(BUCKETS + 1))
     data = block.data.tobytes()
     parts = [data[a:b] for a, b in zip(words.starts[sample].tolist(), words.ends[sample].tolist())]
     text = np.repeat(np.arange(len(block)), words.counts)
@@ -69,7 +76,8 @@ def part_frequencies(block: Block) -> tuple[list[bytes], pa.Array]:
     steps[opens] = places[opens]
     packed, ends = pack_numbers(steps)
     edges = np.concatenate([[0], ends])[words.first].astype(np.int32)
-    return parts, pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(edges), pa.py_buffer(packed)])
+    lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(parts, pa.binary()))
+    return lists, pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(edges), pa.py_buffer(packed)])
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,15 +90,14 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n, own = len(block), slice(block.first_row, block.first_row + len(block))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0)[own], sizes[own], pa.array([number] * n, pa.int64()), places,
-                pa.array([parts] + [None] * (n - 1), pa.list_(pa.binary())),
+                pa.ListArray.from_arrays(pa.array([0] + [BUCKETS] * n, pa.int32()), parts),
             ], names=["id", "n_bytes", "block", "places", "parts"])
             number += 1
 
 
 def _add_up(docs: pa.Table, parts: pa.Table) -> pa.Table:
     """Token counts of a block's documents, from the pieces of its parts."""
-    pieces = np.zeros(parts.num_rows, np.int64)
-    pieces[parts["place"].to_numpy()] = parts["pieces"].to_numpy()
+    pieces = parts.sort_by("bucket")["pieces"].combine_chunks().flatten().to_numpy().astype(np.int64)
     packed = docs["places"].to_pylist()
     data = np.frombuffer(b"".join(packed), np.uint8)
     edges = np.cumsum([0, *map(len, packed)])
@@ -114,11 +121,13 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None, limit: int
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = piece_table(definition).tokenizer
         for batch in batches:
-            distinct = pc.dictionary_encode(batch.column(2))
+            lists = batch.column(2)
+            distinct = pc.dictionary_encode(lists.flatten())
             parts = [part.decode("utf-8", "replace") for part in distinct.dictionary.to_pylist()]
             counts = np.array([len(x.ids) for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)], np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts[distinct.indices.to_numpy()])],
-                                             names=["block", "place", "pieces"])
+            edges = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+            pieces = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(counts[distinct.indices.to_numpy()]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pieces], names=["block", "bucket", "pieces"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     counted = T.StructType([
@@ -127,12 +136,13 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None, limit: int
     ])
     split = T.StructType([
         *counted.fields[:2], T.StructField("block", T.LongType()), T.StructField("places", T.BinaryType()),
-        T.StructField("parts", T.ArrayType(T.BinaryType())),
+        T.StructField("parts", T.ArrayType(T.ArrayType(T.BinaryType()))),
     ])
     blocks = stage(rows.mapInArrow(_split, split), "part_frequencies")
-    parts = blocks.select("block", F.posexplode("parts").alias("place", "part"))
+    parts = blocks.select("block", F.posexplode("parts").alias("bucket", "parts")).filter(F.size("parts") > 0)
     # Equal parts of all blocks meet side by side, and are encoded together.
-    pieces = parts.repartition("part").sortWithinPartitions("part").mapInArrow(count_pieces, "block long, place int, pieces int")
+    pieces = parts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        count_pieces, "block long, bucket int, pieces array<int>")
     totals = blocks.drop("parts").groupBy("block").cogroup(pieces.groupBy("block")).applyInArrow(_add_up, counted)
     return totals.select(
         F.col("id").alias(id_column), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"),

@@ -79,6 +79,11 @@ def test_token_counts(docs, nothing, rows):
     assert token_counts.token_counts(nothing).count() == 0
 
 
+def test_token_counts_of_texts_without_words(spark):
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, " \n")], "doc_id long, text string").coalesce(1)
+    assert sorted(map(tuple, token_counts.token_counts(docs).collect())) == [(1, 0, 0, False), (2, 0, 0, False), (3, 2, 0, False)]
+
+
 def test_pieces_round_trip_and_fill_sequences(docs, nothing, rows):
     real = Tokenizer.from_file(default_tokenizer())
     packed = packing.pack(packing.cut_pieces(docs, capacity=512), capacity=512, partition_sequences=20).collect()
