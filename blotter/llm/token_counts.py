@@ -12,6 +12,7 @@ of their hashes, and their numbers of pieces return in lists of the same order.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ def unpack_numbers(data: np.ndarray) -> np.ndarray:
     return values
 
 
-def part_frequencies(block: Block) -> tuple[pa.ListArray, pa.Array]:
+def part_frequencies(block: Block) -> tuple[pa.Array, pa.Array]:
     """The distinct parts of a block by bucket, and the sorted places in these lists of each text's parts.
 
     Places count on from one bucket to the next, and stand as often as the text has the part. They are written
@@ -76,7 +77,8 @@ def part_frequencies(block: Block) -> tuple[pa.ListArray, pa.Array]:
     steps[opens] = places[opens]
     packed, ends = pack_numbers(steps)
     edges = np.concatenate([[0], ends])[words.first].astype(np.int32)
-    lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(parts, pa.binary()))
+    # No part holds a space.
+    lists = pa.array([b" ".join(parts[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())
     return lists, pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(edges), pa.py_buffer(packed)])
 
 
@@ -121,11 +123,11 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None, limit: int
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = piece_table(definition).tokenizer
         for batch in batches:
-            lists = batch.column(2)
-            distinct = pc.dictionary_encode(lists.flatten())
+            lists = [parts.split(b" ") for parts in batch.column(2).to_pylist()]
+            distinct = pc.dictionary_encode(pa.array(chain.from_iterable(lists), pa.binary()))
             parts = [part.decode("utf-8", "replace") for part in distinct.dictionary.to_pylist()]
             counts = np.array([len(x.ids) for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)], np.int32)
-            edges = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+            edges = np.concatenate([[0], np.cumsum([len(parts) for parts in lists])])
             pieces = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(counts[distinct.indices.to_numpy()]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pieces], names=["block", "bucket", "pieces"])
 
@@ -136,10 +138,10 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None, limit: int
     ])
     split = T.StructType([
         *counted.fields[:2], T.StructField("block", T.LongType()), T.StructField("places", T.BinaryType()),
-        T.StructField("parts", T.ArrayType(T.ArrayType(T.BinaryType()))),
+        T.StructField("parts", T.ArrayType(T.BinaryType())),
     ])
     blocks = stage(rows.mapInArrow(_split, split), "part_frequencies")
-    parts = blocks.select("block", F.posexplode("parts").alias("bucket", "parts")).filter(F.size("parts") > 0)
+    parts = blocks.select("block", F.posexplode("parts").alias("bucket", "parts")).filter(F.length("parts") > 0)
     # Equal parts of all blocks meet side by side, and are encoded together.
     pieces = parts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         count_pieces, "block long, bucket int, pieces array<int>")
