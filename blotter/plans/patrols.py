@@ -29,8 +29,7 @@ def near_repeat_rates(spark: SparkSession, data_dir: str, days: int = 14, feet:
     cases = raw.select(P.to_int("kind").alias("kind"), P.split_real_date("d").alias("date"),
                        P.to_long("x").alias("x"), P.to_long("y").alias("y"), "_n").dropna()
     cases = stage(cases.groupBy("kind", "date", "x", "y").agg(F.sum("_n").alias("n")), "cases")
-    flagged = cases.join(near_repeats(cases.drop("n"), days, feet), ["kind", "date", "x", "y"])
-    rates = flagged.groupBy(F.col("kind").alias("offense_code")).agg(
+    rates = near_repeats(cases, days, feet).groupBy(F.col("kind").alias("offense_code")).agg(
         F.sum("n").alias("n"), F.sum(F.when(F.col("repeat"), F.col("n")).otherwise(0)).alias("n_repeat"))
     return rates.withColumn("share", F.col("n_repeat") / F.col("n"))
 

@@ -38,6 +38,15 @@ def test_near_repeats_match_all_pairs(spark):
     assert want[(9, DAY + dt.timedelta(14), 600, 800)] and not want[(8, DAY + dt.timedelta(14), 601, 800)]
 
 
+def test_near_repeats_send_few_copies(spark, capsys):
+    """Events go to few blocks around them, not to every small cell in reach, and results are not joined back to them."""
+    events = spark.range(1000).selectExpr("1 AS kind", "date_add(DATE'2014-03-01', int(id)) AS date", "id * 37 AS x", "id * 91 AS y", "id AS n")
+    found = near_repeats(events, 14, 1000)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 3
+    assert found.columns == [*events.columns, "repeat"] and found.count() == 1000
+
+
 def test_near_stations_match_all_pairs(spark):
     draw = random.Random(6)
     doors = [(f"s{k % 7}", 40.7 + draw.uniform(-0.01, 0.01), -73.9 + draw.uniform(-0.01, 0.01)) for k in range(20)]
