@@ -57,10 +57,28 @@ def ingest_complaints(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(target).select(*COMPLAINT_COLUMNS)
 
 
+def _content() -> F.Column:
+    """128 bits that tell the versions of one id apart: two hashes of all columns, in either order.
+
+    Hashes pass over NULL, so which columns have none is hashed too.
+    """
+    missing = F.concat(*(F.when(F.col(c).isNull(), "-").otherwise("+") for c in COMPLAINT_COLUMNS))
+    return F.struct(F.xxhash64(missing, *COMPLAINT_COLUMNS).alias("one"), F.xxhash64(*reversed(COMPLAINT_COLUMNS), missing).alias("two"))
+
+
+def _with_id(df: DataFrame) -> DataFrame:
+    return df.filter(P.blank_to_null("cmplnt_num").isNotNull())
+
+
 def _versions(df: DataFrame) -> DataFrame:
-    """Distinct whole rows per non-blank id with how often each occurs (NULLs compare equal)."""
-    keyed = df.filter(P.blank_to_null("cmplnt_num").isNotNull())
-    return keyed.groupBy(*COMPLAINT_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
+    """Distinct whole rows per non-blank id with how often each occurs (NULLs compare equal).
+
+    Rows travel once, to the place of their id, where later groups by id find them too.
+    """
+    others = [c for c in COMPLAINT_COLUMNS if c != "cmplnt_num"]
+    each = _with_id(df).repartition("cmplnt_num").groupBy("cmplnt_num", _content().alias("_content")).agg(
+        F.first(F.struct(*others)).alias("_row"), F.count(F.lit(1)).alias("_rows"))
+    return each.select("cmplnt_num", "_row.*", "_rows")
 
 
 def complaint_id_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +99,12 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return per_id.select("_latest.*", "n_versions")
 
 
+def _by_report_date() -> F.Column:
+    return F.struct("rpt_dt", *(c for c in COMPLAINT_COLUMNS if c != "rpt_dt"))
+
+
 def _newest_typed(rows: DataFrame) -> DataFrame:
-    others = [c for c in COMPLAINT_COLUMNS if c != "rpt_dt"]
-    return rows.groupBy("id").agg(F.max(F.struct("rpt_dt", *others)).alias("_row"))
+    return rows.groupBy("id").agg(F.max(_by_report_date()).alias("_row"))
 
 
 def current_complaints(spark: SparkSession, path: str) -> DataFrame:
@@ -98,8 +119,16 @@ def upsert_complaints(raw: DataFrame, path: str) -> None:
     so a merge rewrites nothing and repeating it adds nothing. ``id`` is the id's exact text, as some are no
     numbers; rows without one are left out.
     """
-    spark = raw.sparkSession
-    new = _newest_typed(typed_complaints(raw, P.blank_to_null("cmplnt_num").alias("id")).filter("id IS NOT NULL"))
+    _merge(_newest_typed(_typed_by_id(raw)), path)
+
+
+def _typed_by_id(raw: DataFrame) -> DataFrame:
+    return typed_complaints(raw, P.blank_to_null("cmplnt_num").alias("id")).filter("id IS NOT NULL")
+
+
+def _merge(new: DataFrame, path: str) -> None:
+    """Appends those of ``new`` (``id``, ``_row``; each id once) that the table at ``path`` lacks or has an older version of."""
+    spark = new.sparkSession
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         known = _newest_typed(spark.read.parquet(path)).withColumnRenamed("_row", "_known")
@@ -114,7 +143,7 @@ def complaint_latest_versions(spark: SparkSession, data_dir: str, out_dir: str |
     The current rows are merged by id into the typed table of all complaints loaded so far.
     """
     latest = stage(latest_versions(_versions(complaints(spark, data_dir))), "latest_versions")
-    upsert_complaints(latest, out_dir or output_path(spark, "complaints_current"))
+    _merge(_typed_by_id(latest).select("id", _by_report_date().alias("_row")), out_dir or output_path(spark, "complaints_current"))
     return latest.select("cmplnt_num", "rpt_dt", "n_versions")
 
 

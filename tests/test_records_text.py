@@ -79,6 +79,22 @@ def test_latest_version_prefers_parseable_latest_report_date(spark):
     assert len(out) == 1 and out[0].ofns_desc == "c" and out[0].n_versions == 3
 
 
+def test_versions_differ_in_place_of_missing_values(spark):
+    from blotter.schema import COMPLAINT_COLUMNS
+    from blotter.sources.complaints import RAW_SCHEMA
+
+    row = lambda **values: tuple(({"cmplnt_num": "1"} | values).get(c) for c in COMPLAINT_COLUMNS)
+    rows = [row(ofns_desc="a"), row(pd_desc="a"), row(pd_desc="a", ofns_desc=""), row(ofns_desc="a"), row()]
+    assert sorted(r["_rows"] for r in R._versions(spark.createDataFrame(rows, RAW_SCHEMA)).collect()) == [1, 1, 1, 2]
+
+
+def test_rows_travel_once_to_find_latest_versions(spark, odd, capsys):
+    from blotter.sources.complaints import complaints
+
+    R.latest_versions(R._versions(complaints(spark, odd))).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_ingest_types_columns_and_rerun_replaces(spark, odd, scratch_dir):
     target = f"{scratch_dir}/typed"
     first = R.ingest_complaints(spark, odd, out_dir=target).count()
