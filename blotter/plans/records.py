@@ -83,7 +83,8 @@ def _versions(df: DataFrame) -> DataFrame:
 
 def complaint_id_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids on two or more rows, with their row count and number of distinct versions."""
-    per_id = _versions(complaints(spark, data_dir)).groupBy("cmplnt_num").agg(
+    versions = _with_id(complaints(spark, data_dir)).groupBy("cmplnt_num", _content().alias("_content")).agg(F.count(F.lit(1)).alias("_rows"))
+    per_id = versions.groupBy("cmplnt_num").agg(
         F.sum("_rows").cast("long").alias("n_rows"), F.count(F.lit(1)).cast("long").alias("n_versions")
     )
     return per_id.filter(F.col("n_rows") >= 2)

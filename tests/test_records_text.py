@@ -95,6 +95,14 @@ def test_rows_travel_once_to_find_latest_versions(spark, odd, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
 
 
+def test_duplicates_are_found_without_moving_whole_rows(spark, odd, capsys):
+    import re
+
+    R.complaint_id_duplicates(spark, odd).explain()
+    moved = re.findall(r"Exchange hashpartitioning\((.*)\)", capsys.readouterr().out)
+    assert moved and not any("ofns_desc" in keys for keys in moved)
+
+
 def test_ingest_types_columns_and_rerun_replaces(spark, odd, scratch_dir):
     target = f"{scratch_dir}/typed"
     first = R.ingest_complaints(spark, odd, out_dir=target).count()
