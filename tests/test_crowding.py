@@ -1,5 +1,7 @@
 """Crowded areas against distances between all spots."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -48,3 +50,12 @@ def test_complaints(spark, odd):
             spots[place] = spots.get(place, 0) + 1
     found = {tuple(r) for r in patrols.hot_areas(spark, odd).collect()}
     assert found and found == plain_areas(spots, 500, 2000)
+
+
+def test_many_spots_close_together(spark):
+    """Every spot of a full square is near most others; comparing them pair by pair would take minutes."""
+    side = 400
+    square = spark.range(side * side).selectExpr(f"id % {side} AS x", f"id div {side} AS y", "1L AS n")
+    began = time.monotonic()
+    assert [tuple(r) for r in crowded_areas(square, 300, 4).collect()] == [(0, 0, side * side, side * side)]
+    assert time.monotonic() - began < 60
