@@ -45,11 +45,14 @@ def typed_complaints(df: DataFrame, *more: F.Column) -> DataFrame:
 
 def ingest_complaints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reads the raw export, drops repeated headers, types every column and writes the typed table
-    partitioned by report year. Each run replaces the whole table, so it holds the rows of its own input."""
+    partitioned by report year. Each run replaces the whole table, so it holds the rows of its own input.
+
+    Rows are first dealt by year into tasks of even size, as each task sorts its rows to write them.
+    """
     target = out_dir or output_path(spark, "complaints_typed")
     typed = typed_complaints(complaints(spark, data_dir)).withColumn("report_year", F.year("rpt_dt"))
     (
-        typed.write.mode("overwrite")
+        typed.hint("rebalance", "report_year").write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("report_year")
         .parquet(target)

@@ -114,6 +114,16 @@ def test_ingest_types_columns_and_rerun_replaces(spark, odd, scratch_dir):
     assert again.filter(F.col("boro_nm") == "").count() == 0
 
 
+def test_ingest_gathers_years_before_writing(spark, odd, scratch_dir):
+    """Whatever the files of the input, rows of a year are written by few tasks, each with few rows to sort."""
+    from blotter.sources.complaints import complaints
+
+    complaints(spark, odd).repartition(6).write.parquet(f"{scratch_dir}/complaints.parquet")
+    typed = R.ingest_complaints(spark, scratch_dir, out_dir=f"{scratch_dir}/typed")
+    years = spark.read.parquet(f"{scratch_dir}/typed").select("report_year").distinct().count()
+    assert len(typed.inputFiles()) == years > 1
+
+
 # Made-up weather pages for the extraction rules.
 PAGE = (
     '<table><tr><td><span>Mean Temperature</span></td><td><span class="wx-data"><span class="wx-value">41</span></span></td></tr>'
