@@ -16,6 +16,10 @@ from blotter.schema import INVALID, NULL, VALID
 
 
 PLAIN_TIME = r"^[0-9]{2}.[0-9]{2}.[0-9]{2}"
+REAL_TIME = r"^(?:[01][0-9]|2[0-3]).[0-5][0-9].[0-5][0-9]"
+#: Month and day that every year has, so all but 29 February, then four digits.
+YEARLY_DAY = (r"^(?:(?:0[1-9]|1[0-2])/(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])/(?:29|30)|(?:0[13578]|1[02])/31)"
+              r"/[0-9]{4}$")
 
 
 def is_blank(c: Column, blanks: Sequence[str] = ("",)) -> Column:
@@ -66,7 +70,9 @@ def check_date(c: Column | str, first_year: int, last_year: int) -> Column:
     c = P.col_of(c)
     # One evaluation of the date: a NULL date gives a NULL year, which is not in the range.
     in_range = F.year(P.fixed_real_date(c)).isin(list(range(first_year, last_year + 1)))
-    return _verdict(c, in_range)
+    # Nearly all dates are settled by their text alone.
+    plain = F.substring(c, 7, 4).between(f"{first_year:04}", f"{last_year:04}")
+    return _verdict(c, F.when(c.rlike(YEARLY_DAY), plain).otherwise(in_range))
 
 
 def check_time(c: Column | str) -> Column:
@@ -76,7 +82,7 @@ def check_time(c: Column | str) -> Column:
     general = h.between(0, 23) & mi.between(0, 59) & s.between(0, 59)
     ph, pm, ps = (F.substring(c, i, 2).try_cast("int") for i in (1, 4, 7))
     plain = ph.between(0, 23) & pm.between(0, 59) & ps.between(0, 59)
-    return _verdict(c, F.when(c.rlike(PLAIN_TIME), plain).otherwise(general))
+    return _verdict(c, F.when(c.rlike(REAL_TIME), True).when(c.rlike(PLAIN_TIME), plain).otherwise(general))
 
 
 def check_range(c: Column | str, low: Column, high: Column) -> Column:

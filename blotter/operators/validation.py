@@ -83,18 +83,23 @@ def complaint_rules() -> list[Rule]:
 
 
 def annotate_cells(df: DataFrame, rules: Sequence[Rule], id_col: str = "cmplnt_num") -> DataFrame:
-    """One row per cell: id, column_name, value, base_type, semantic_type, verdict."""
-    cells = F.array(*[
+    """One row per cell: id, column_name, value, base_type, semantic_type, verdict.
+
+    All cells of a row are computed first, each as a column of its own, and only then become rows. Computed inside
+    the step that makes the rows, 24 rules are one piece of code too long for the JVM to compile.
+    """
+    cells = [
         F.struct(
             F.lit(r.column).alias("column_name"),
             F.col(r.column).alias("value"),
             F.lit(r.base_type).alias("base_type"),
             F.lit(r.semantic_type).alias("semantic_type"),
             r.verdict.alias("verdict"),
-        )
-        for r in rules
-    ])
-    return df.select(F.col(id_col).alias(id_col), F.inline(cells))
+        ).alias(f"_cell{i}")
+        for i, r in enumerate(rules)
+    ]
+    wide = df.select(F.col(id_col).alias(id_col), *cells)
+    return wide.select(id_col, F.inline(F.array(*(f"_cell{i}" for i in range(len(rules))))))
 
 
 def verdict_rows(df: DataFrame, rules: Sequence[Rule], id_col: str = "cmplnt_num") -> DataFrame:

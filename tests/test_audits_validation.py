@@ -1,6 +1,10 @@
+import calendar
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions import verdicts
 from blotter.plans import audits as A
 from blotter.plans import codes as C
 from blotter.plans import validation as V
@@ -93,3 +97,24 @@ def test_profile_is_consistent_with_cell_verdicts(spark, sf001):
     assert from_cells == from_prof
     rows = cells.select("cmplnt_num").count()
     assert rows == 24 * V.id_verdicts(spark, sf001).count()
+
+
+def test_cell_verdicts_are_compiled(spark, sf001, capsys):
+    """The JVM compiles no method of 8,000 bytes or more, and running one uncompiled takes several times as long."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        V.cell_verdicts(spark, sf001).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_dates_and_times_by_calendar(spark):
+    days = [(m, d, y) for y in (1899, 1900, 1964, 1965, 2000, 2014, 2015, 2016) for m in range(14) for d in range(33)]
+    real = lambda m, d, y: 1 <= m <= 12 and 1 <= d <= calendar.monthrange(y, m)[1]
+    dates = {f"{m:02}/{d:02}/{y}": real(m, d, y) and 1965 <= y <= 2015 for m, d, y in days}
+    times = {f"{h:02}:{m:02}:{s:02}": h < 24 and m < 60 and s < 60 for h in range(26) for m in (0, 59, 60) for s in (0, 9, 59, 60, 99)}
+    for values, check in ((dates, lambda c: verdicts.check_date(c, 1965, 2015)), (times, verdicts.check_time)):
+        found = spark.createDataFrame([(v,) for v in values], "v string").select("v", check("v").alias("verdict")).collect()
+        assert {r.v: r.verdict == "VALID" for r in found} == values
