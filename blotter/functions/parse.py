@@ -169,6 +169,11 @@ def point_parts(c: Column | str) -> tuple[Column, Column]:
     return lat, lon
 
 
+_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+#: Text for which both of ``point_parts`` are numbers; the groups hold them.
+POINT_NUMBERS = rf"^\(\s*({_NUMBER})\s*,\s*({_NUMBER})\s*\)$"
+
+
 def point_lat(c: Column | str) -> Column:
     """Latitude from '(lat, lon)' text, NULL unless both parts are numbers."""
     c = col_of(c)

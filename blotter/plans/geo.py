@@ -25,23 +25,19 @@ ZONINGS = {"postal": ("postal_zone", presets.POSTAL_NOT_FOUND), "tract": ("tract
 
 def points_of(counts: DataFrame) -> DataFrame:
     """Parses (lat_lon, n) rows into points, keeping texts that hold two numbers '(lat, lon)'."""
-    lat, lon = P.point_parts("lat_lon")
-    parsed = counts.filter(F.col("lat_lon").isNotNull()).select("lat_lon", lat.alias("lat"), lon.alias("lon"), "n")
-    return parsed.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    lat, lon = (F.regexp_extract("lat_lon", P.POINT_NUMBERS, i).try_cast("double") for i in (1, 2))
+    return counts.filter(F.col("lat_lon").rlike(P.POINT_NUMBERS)).select("lat_lon", lat.alias("lat"), lon.alias("lon"), "n")
 
 
 def distinct_points(df: DataFrame) -> DataFrame:
     """Rows per point text that holds two numbers '(lat, lon)', with the parsed point.
 
-    The text to parse is taken from an aggregate output (``first``), not from the grouping key:
-    a filter on the key would be pushed below the aggregation and parse every row instead of every
-    distinct text.
+    The text to parse depends on the count, which is never 0, and not on the grouping key alone: a filter
+    on the key would be pushed below the aggregation and parse every row instead of every distinct text.
+    The count is the only aggregate, so that rows are grouped by hash and not sorted.
     """
-    text = P.blank_to_null("lat_lon")
-    counts = df.groupBy(text.alias("_key")).agg(
-        F.first(text).alias("lat_lon"), F.count(F.lit(1)).cast("long").alias("n")
-    )
-    return points_of(counts.drop("_key"))
+    counts = df.groupBy(P.blank_to_null("lat_lon").alias("_key")).agg(F.count(F.lit(1)).cast("long").alias("n"))
+    return points_of(counts.select(F.when(F.col("n") > 0, F.col("_key")).alias("lat_lon"), "n"))
 
 
 def point_density(spark: SparkSession, data_dir: str, cap: int = 75) -> DataFrame:

@@ -213,3 +213,18 @@ def test_spatial_reports_are_consistent(spark, sf001):
     assigned = za.filter(F.col("postal_zone") != "ZIP_NOT_FOUND").agg(F.sum("n")).first()[0]
     tracts = za.filter(F.col("tract") != "CT_NOT_FOUND").agg(F.sum("n")).first()[0]
     assert totals == assigned + tracts
+
+
+def test_points_are_grouped_by_hash_and_parsed_once(spark):
+    """Made-up point texts, plain and odd; those that are no two numbers are left out."""
+    from blotter.functions import parse
+    from blotter.plans.geo import distinct_points
+
+    texts = ["(40.5, -73.9)", "(40.5,-73.9)", "( +.5e1 ,\t7. )", "(1, 2)\n", "(1, 2", "(1, 2, 3)", "(a, 2)", "(1, )", "(NaN, 1)", "((1), 2)", "(1e999, 2)", "", None]
+    rows = spark.createDataFrame([(x,) for x in texts * 2], "lat_lon string")
+    points = distinct_points(rows)
+    lat, lon = parse.point_parts("lat_lon")
+    expected = {(r.lat_lon, r.lat, r.lon, 2) for r in rows.select("lat_lon", lat.alias("lat"), lon.alias("lon")).collect() if None not in (r.lat, r.lon)}
+    assert len(expected) == 5 and {tuple(r) for r in points.collect()} == expected
+    plan = points._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
