@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.session import stage
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False,
                 partition_by: Sequence[str] = ()) -> None:
@@ -53,23 +58,59 @@ def read_side_table(spark: SparkSession, path: str, schema: T.StructType | str,
     return df.select(*keep, *([broken] if broken else [])) if keep else df
 
 
-def write_in_order(df: DataFrame, path: str, order: Sequence[Column]) -> None:
-    """Writes delimited text files that follow one another in ``order`` by name, replacing earlier files.
+def _sortable(names: Sequence[str]) -> Column:
+    """All text columns in one text, which sorts as they do one after another, by code point and with null and empty text first.
 
-    Each task sorts and writes one range of the rows. Where many rows are equal, their position among the input
-    spreads them over several ranges.
+    Each ends in character 0. Characters 0 and 1 inside values are written as 1, 2 and 1, 3.
     """
-    place = "_".join([*df.columns, "place"])  # a name that no column has
-    numbered = df.withColumn(place, F.monotonically_increasing_id())
-    numbered.orderBy(*order, place).drop(place).write.mode("overwrite").options(header=True, quoteAll=True, **QUOTING).csv(path)
+    inside = lambda c: F.replace(F.replace(c, F.lit("\x01"), F.lit("\x01\x03")), F.lit("\x00"), F.lit("\x01\x02"))
+    return F.concat_ws("\x00", *(F.coalesce(inside(F.col(name)), F.lit("")) for name in names))
+
+
+def _values(row: Column, names: Sequence[str]) -> list[Column]:
+    """The columns that ``_sortable`` put together; empty text is null."""
+    inside = lambda c: F.replace(F.replace(c, F.lit("\x01\x02"), F.lit("\x00")), F.lit("\x01\x03"), F.lit("\x01"))
+    return [F.nullif(inside(F.get(row, i)), F.lit("")).alias(name) for i, name in enumerate(names)]
+
+
+def write_in_order(df: DataFrame, path: str, first: Column) -> None:
+    """Writes text columns as delimited files that follow one another by name, replacing earlier files. Empty text becomes null.
+
+    Rows are in order of ``first``, then of their columns from left to right, null first. Each task sorts and writes one
+    range of the rows. Where many rows are equal, their position among the input spreads them over several ranges.
+    Rows travel as one text each, which takes less room than their columns.
+    """
+    names = df.columns
+    rows = df.select(first.alias("first"), _sortable(names).alias("row"), F.monotonically_increasing_id().alias("place"))
+    ordered = rows.orderBy(F.col("first").asc_nulls_first(), "row", "place").select(F.split("row", "\x00").alias("row"))
+    # A lone null would be an empty line, which readers pass over.
+    ordered.select(*_values(F.col("row"), names)).write.mode("overwrite").options(header=True, quoteAll=len(names) == 1, **QUOTING).csv(path, lineSep="\n")
+
+
+def _number_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Puts the place of each row within its file, from 1, before the other columns. The first column names the file."""
+    last, seen = None, 0
+    for batch in batches:
+        runs = pc.run_end_encode(batch.column(0))
+        places, start = [], 0
+        for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            seen = seen if file == last else 0
+            places.append(np.arange(seen + 1, seen + 1 + end - start))
+            last, seen, start = file, seen + end - start, end
+        if places:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(places)), *batch.columns], names=[f"{batch.schema.names[0]}_place", *batch.schema.names])
 
 
 def read_in_order(spark: SparkSession, path: str, schema: T.StructType, number: str = "line_no") -> DataFrame:
-    """The rows of files written by ``write_in_order``, numbered from 1 through all files by name. Empty text is null."""
-    file, place = (f"{'_'.join(schema.names)}_{x}" for x in ("file", "place"))
-    rows = read_side_table(spark, path, schema).select(
-        *(F.nullif(name, F.lit("")).alias(name) for name in schema.names), F.col("_metadata.file_name").alias(file), F.monotonically_increasing_id().alias(place))
-    sizes = rows.groupBy(file).count()
+    """The rows of files written by ``write_in_order``, numbered from 1 through all files by name. Empty text is null.
+
+    One task reads a file from start to end, so rows are numbered while they are read, and only the sizes of the files
+    are needed besides.
+    """
+    file = "_".join([*schema.names, "file"])  # a name that no column has
+    place = f"{file}_place"
+    rows = read_side_table(spark, path, schema).select(F.col("_metadata.file_name").alias(file), *(F.nullif(name, F.lit("")).alias(name) for name in schema.names))
     before = F.coalesce(F.sum("count").over(Window.orderBy(file).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    within = F.row_number().over(Window.partitionBy(file).orderBy(place))
-    return rows.join(sizes.select(file, before.alias(number)), file).withColumn(number, F.col(number) + within).select(number, *schema.names)
+    starts = stage(rows.groupBy(file).count().select(file, before.alias(number)), "file_starts")
+    placed = rows.mapInArrow(_number_by_file, T.StructType([T.StructField(place, T.LongType()), *rows.schema]))
+    return placed.join(F.broadcast(starts), file).select((F.col(number) + F.col(place)).alias(number), *schema.names)

@@ -3,12 +3,13 @@
 import random
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.operators.names import near_names, plain_name
 from blotter.plans import records, transit
 from blotter.schema import COMPLAINT_COLUMNS
 from blotter.sources.complaints import RAW_SCHEMA, table
-from blotter.sources.sinks import read_side_table
+from blotter.sources.sinks import read_in_order, read_side_table, write_in_order
 
 
 def test_broken_records_are_set_aside(spark, tmp_path):
@@ -48,6 +49,18 @@ def test_export_is_in_order(spark, odd, tmp_path):
         assert [tuple(r)[1:] for r in found] == expected
 
 
+def test_rows_written_in_order_keep_every_character(spark, tmp_path):
+    """Made-up values with the characters that mark ends and breaks."""
+    values = [None, "\x00", "\x01", "\x01\x02", "\x01\x03", "\x02", "a", "a\x00", "a\x00b", "a\x01", "a\x02", "a b", "ab", "\r", "x\r", '"', '""', ",", "\n", " ", "#", "é", "\U0001f600", "\uffee"]
+    rows = [(a, b) for a in values for b in values]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "ab"])
+    write_in_order(spark.createDataFrame(rows, schema).repartition(5), str(tmp_path), F.lit(1))
+    found = read_in_order(spark, str(tmp_path), schema)
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()  # rows are numbered where they are read
+    expected = sorted(rows, key=lambda r: [(v or "").encode() for v in r])
+    assert [tuple(r) for r in found.orderBy("line_no").collect()] == [(i, *r) for i, r in enumerate(expected, 1)]
+
+
 def edits_between(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
