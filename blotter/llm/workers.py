@@ -1,27 +1,5 @@
 """Makes this package importable in Python workers, however the session was started."""
 
-from __future__ import annotations
+from blotter.session import ship_package
 
-import os
-import shutil
-import tempfile
-
-from pyspark.sql import SparkSession
-
-_shipped: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Adds the package to the session's Python files, once per application.
-
-    Code that runs in workers then keeps module-level caches between tasks, which functions sent by
-    value cannot.
-    """
-    context = spark.sparkContext
-    if context.applicationId in _shipped:
-        return
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    if os.path.isdir(package):
-        target = os.path.join(tempfile.mkdtemp(prefix="package-"), os.path.basename(package))
-        context.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(package), os.path.basename(package)))
-    _shipped.add(context.applicationId)
+__all__ = ["ship_package"]

@@ -1,8 +1,11 @@
-"""Session settings the jobs read: checkpoint folder and output folder."""
+"""Session settings the jobs read, checkpoint folder and output folder, and the package's own code in Python workers."""
 
 from __future__ import annotations
 
+import os
 import re
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,3 +68,22 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Adds the package to the session's Python files, once per application.
+
+    Code that runs in workers then keeps module-level caches between tasks, which functions sent by
+    value cannot.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    if os.path.isdir(package):
+        target = os.path.join(tempfile.mkdtemp(prefix="package-"), os.path.basename(package))
+        context.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(package), os.path.basename(package)))
+    _shipped.add(context.applicationId)

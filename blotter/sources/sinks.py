@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.session import stage
+from blotter.sources.text_records import read_records
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False,
@@ -36,26 +33,29 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", single_file: boo
 QUOTING = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def _values_of(record: str, schema: T.StructType, **options: object) -> Column:
+    """The values of a record's text, one column each. As a generator, it parses a record once, whatever a query does with them."""
+    return F.inline(F.array(F.from_csv(record, schema.toDDL(), {"multiLine": "true", "lineSep": "\n", **{k: str(v) for k, v in (QUOTING | options).items()}})))
+
+
 def read_side_table(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = True,
                     keep: Sequence[str] | None = None, broken: str | None = None) -> DataFrame:
     """Reads delimited text (covariates, saved counts, exports) with an explicit schema.
 
     ``keep`` names the columns to return, dropping junk columns such as an exported row index. Values can hold
-    line breaks, so each file is read by one task. With ``broken``, a record with too few or too many fields has its whole text
-    in that column and nulls in all others; the column is null for the rest. So has one with a value of another type
-    than its column, if the query uses that column.
+    line breaks. Large files are read in parts by several tasks. With ``broken``, a record with too few or too many fields, or with
+    a value of another type than its column, has its whole text in that column and nulls in all others; the column is null for the rest.
     """
     schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     names = schema.names
-    reader = spark.read.options(header=header, multiLine=True, lineSep="\n", **QUOTING)
-    if broken:
-        # Without pruning, the fields of every record are counted, whichever columns a query uses.
-        reader = reader.options(columnNameOfCorruptRecord=broken, columnPruning=False)
-        schema = T.StructType([*schema.fields, T.StructField(broken, T.StringType())])
-    df = reader.schema(schema).csv(path)
-    if broken:
-        df = df.select(*(F.when(F.col(broken).isNull(), F.col(name)).alias(name) for name in names), broken)
-    return df.select(*keep, *([broken] if broken else [])) if keep else df
+    records = read_records(spark, path, header)
+    if not broken:
+        df = records.select(_values_of("record", schema))
+        return df.select(*keep) if keep else df
+    schema = T.StructType([*schema.fields, T.StructField(broken, T.StringType())])
+    df = records.select(_values_of("record", schema, columnNameOfCorruptRecord=broken))
+    df = df.select(*(F.when(F.col(broken).isNull(), F.col(name)).alias(name) for name in names), broken)
+    return df.select(*keep, broken) if keep else df
 
 
 def _sortable(names: Sequence[str]) -> Column:
@@ -87,30 +87,7 @@ def write_in_order(df: DataFrame, path: str, first: Column) -> None:
     ordered.select(*_values(F.col("row"), names)).write.mode("overwrite").options(header=True, quoteAll=len(names) == 1, **QUOTING).csv(path, lineSep="\n")
 
 
-def _number_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Puts the place of each row within its file, from 1, before the other columns. The first column names the file."""
-    last, seen = None, 0
-    for batch in batches:
-        runs = pc.run_end_encode(batch.column(0))
-        places, start = [], 0
-        for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            seen = seen if file == last else 0
-            places.append(np.arange(seen + 1, seen + 1 + end - start))
-            last, seen, start = file, seen + end - start, end
-        if places:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(places)), *batch.columns], names=[f"{batch.schema.names[0]}_place", *batch.schema.names])
-
-
 def read_in_order(spark: SparkSession, path: str, schema: T.StructType, number: str = "line_no") -> DataFrame:
-    """The rows of files written by ``write_in_order``, numbered from 1 through all files by name. Empty text is null.
-
-    One task reads a file from start to end, so rows are numbered while they are read, and only the sizes of the files
-    are needed besides.
-    """
-    file = "_".join([*schema.names, "file"])  # a name that no column has
-    place = f"{file}_place"
-    rows = read_side_table(spark, path, schema).select(F.col("_metadata.file_name").alias(file), *(F.nullif(name, F.lit("")).alias(name) for name in schema.names))
-    before = F.coalesce(F.sum("count").over(Window.orderBy(file).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = stage(rows.groupBy(file).count().select(file, before.alias(number)), "file_starts")
-    placed = rows.mapInArrow(_number_by_file, T.StructType([T.StructField(place, T.LongType()), *rows.schema]))
-    return placed.join(F.broadcast(starts), file).select((F.col(number) + F.col(place)).alias(number), *schema.names)
+    """The rows of files written by ``write_in_order``, numbered from 1 through all files by name. Empty text is null."""
+    rows = read_records(spark, path).select(F.col("record_no").alias(number), _values_of("record", schema))
+    return rows.select(number, *(F.nullif(name, F.lit("")).alias(name) for name in schema.names))

@@ -23,6 +23,27 @@ def test_broken_records_are_set_aside(spark, tmp_path):
     assert sorted(r.k for r in found.select("k", "n").collect() if r.k) == ["two\nlines", "x", "x"]
 
 
+def test_large_files_are_read_in_parts(spark, tmp_path):
+    """Made-up records: values with line breaks, some longer than a part, and quotes inside plain values."""
+    rows = [(str(k), ["plain", 'a "b"\n\n, c', "line\n" * 40, 'in"ch', None][k % 5]) for k in range(300)]
+    text = lambda v: '"' + v.replace('"', '""') + '"' if v and set(v) & set(",\n") else v or ""
+    for name, part in (("a", rows[:200]), ("b", rows[200:])):
+        (tmp_path / f"{name}.csv").write_text("k,t\n" + "".join(f"{k},{text(t)}\n" for k, t in part) + "\n", newline="")
+    settings = {"spark.sql.files.maxPartitionBytes": "100b", "spark.sql.files.openCostInBytes": "1b"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in "kt"])
+        side, numbered = read_side_table(spark, str(tmp_path), schema, broken="bad"), read_in_order(spark, str(tmp_path), schema)
+        assert side.rdd.getNumPartitions() > 50
+        assert sorted(map(tuple, side.collect()), key=repr) == sorted(((*row, None) for row in rows), key=repr)
+        assert [tuple(r) for r in numbered.orderBy("line_no").collect()] == [(i, *row) for i, row in enumerate(rows, 1)]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_complaint_files(spark, tmp_path):
     one = [f"{k}" for k in range(24)]
     (tmp_path / "a.csv").write_text("\n".join([",".join(COMPLAINT_COLUMNS), ",".join(one), ",".join(COMPLAINT_COLUMNS), ",".join(one[:21]), ",".join(one)]))
